@@ -9,6 +9,7 @@ task crosses the shuffle.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -128,11 +129,51 @@ def player_passing_games(plays: DataFrame) -> DataFrame:
 
 
 def all_role_lines(plays: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(rushing, receiving, passing) lines computed from one scan and one shuffle."""
-    lines = role_game_lines(plays, ["rusher", "receiver", "passer"])
+    """(rushing, receiving, passing) lines computed from one scan and one shuffle.
+
+    The three branches prune different columns, so Spark would not reuse the
+    shuffle on its own; the aggregated lines (one row per player-game and role)
+    are persisted instead.
+    """
+    lines = (role_game_lines(plays, ["rusher", "receiver", "passer"])
+             .persist(StorageLevel.MEMORY_AND_DISK))
     return _rushing(lines), _receiving(lines), _passing(lines)
 
 
+def scrimmage_yards(plays: DataFrame) -> DataFrame:
+    """Rushing line, receiving yards and total scrimmage yards per player and game.
+
+    Rushing and receiving lines are fully outer-joined on game and player id;
+    identity comes from the rushing side, else the receiving side.
+    ``total_yards`` is NULL unless the player has both. Sorted by rush
+    attempts ascending, NULL first.
+    """
+    lines = role_game_lines(plays, ["rusher", "receiver"]).persist(StorageLevel.MEMORY_AND_DISK)
+    u = _prefixed(_rushing(lines), "u_")
+    c = _prefixed(_receiving(lines).select("game_id", "player_id", "player_name", "team",
+                                           "season", "game_rec_yards"), "c_")
+    j = u.join(c, (F.col("u_game_id") == F.col("c_game_id"))
+               & (F.col("u_player_id") == F.col("c_player_id")), "full")
+    ident = [F.coalesce(F.col("u_" + k), F.col("c_" + k)).alias(k)
+             for k in ["player_name", "player_id", "game_id", "team", "season"]]
+    return (j.select(*ident,
+                     *[F.col("u_" + m).alias(m) for m in ["game_rush_tds", "game_rush_yards",
+                                                           "game_rush_attempts",
+                                                           "avg_play_rush_epa"]],
+                     F.col("c_game_rec_yards").alias("game_rec_yards"),
+                     (F.col("u_game_rush_yards") + F.col("c_game_rec_yards")).alias("total_yards"))
+            .orderBy(F.asc_nulls_first("game_rush_attempts")))
+
+
+def role_yardage_counts(plays: DataFrame, roles: list[str] | None = None) -> DataFrame:
+    """Per role, player and game (grouped without week): plays carrying a yardage
+    value and the yards. ``roles`` defaults to all three."""
+    chosen = roles or ["receiver", "rusher", "passer"]
+    keys = ["game_id", "player_id", "player_name", "team", "season"]
+    return role_game_lines(plays, chosen, group_keys=keys).select(
+        "role", *keys, "plays_with_yards", "yards")
+
+
 def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select([F.col(c).alias(prefix + c) for c in df.columns])
 

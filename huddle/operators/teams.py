@@ -10,6 +10,7 @@ keeps the mean as a sum and a count until the end.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -146,7 +147,10 @@ def team_game_stats(plays: DataFrame) -> DataFrame:
     aggregate is left-joined on game and team (or opponent); unmatched measures
     stay NULL, NULL keys match nothing, and several matches multiply the row.
     """
-    totals = team_play_totals(plays)
+    # Seven branches read these totals with different columns, which defeats
+    # exchange reuse; persisting the (per team-game, so small) totals keeps the
+    # plays to a single scan.
+    totals = team_play_totals(plays).persist(StorageLevel.MEMORY_AND_DISK)
     passing = team_passing_from_totals(totals)
     rushing = team_rushing_from_totals(totals)
     fumbles = team_fumbles_from_totals(totals)

@@ -8,8 +8,9 @@ data write first and return the stored result read back).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from huddle.operators import players, teams
+from huddle.operators import analytics, approx, games, players, quality, staging, teams
 from huddle.sources.feeds import Feeds
 
 
@@ -58,3 +59,198 @@ def player_game_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = Feeds(spark, data_dir)
     plays = feeds.plays()
     return players.player_game_kpis(plays, feeds.rosters(), teams.team_game_stats(plays))
+
+
+def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return player_game_kpis(spark, data_dir)
+
+
+def _latest_season(df: DataFrame) -> int | None:
+    row = df.agg(F.max("season").alias("s")).first()
+    return None if row is None or row["s"] is None else int(row["s"])
+
+
+# ------------------------------------------------------------------- staging
+
+def stage_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    view = staging.publish_view(staging.stage_plays(Feeds(spark, data_dir).plays()), "stg_plays")
+    return view.select([F.col(f"`{c}`") for c in staging.STAGED_PLAY_OUTPUT])
+
+
+def stage_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging.publish_view(staging.stage_rosters(Feeds(spark, data_dir).rosters()),
+                                "stg_rosters")
+
+
+def stage_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging.publish_view(staging.stage_injuries(Feeds(spark, data_dir).injuries()),
+                                "stg_injuries")
+
+
+def game_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging.game_index(Feeds(spark, data_dir).plays())
+
+
+# ------------------------------------------------------------------- quality
+
+def dedupe_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.play_output(quality.dedupe_plays(Feeds(spark, data_dir).plays()))
+
+
+def latest_injury_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.latest_injury_status(Feeds(spark, data_dir).injuries())
+
+
+def injury_counts_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.injury_counts_by_unit(Feeds(spark, data_dir).injuries())
+
+
+def player_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.player_directory(Feeds(spark, data_dir).rosters())
+
+
+def roster_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.roster_duplicate_audit(Feeds(spark, data_dir).rosters())
+
+
+def players_missing_from_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    feeds = Feeds(spark, data_dir)
+    return quality.players_missing_from_roster(feeds.plays(), feeds.rosters())
+
+
+def reconcile_game_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    feeds = Feeds(spark, data_dir)
+    return quality.reconcile_game_scores(feeds.schedules(), feeds.plays())
+
+
+def late_play_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_play_audit(Feeds(spark, data_dir).plays())
+
+
+# --------------------------------------------------------------------- games
+
+def drive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return games.drive_summary(Feeds(spark, data_dir).plays())
+
+
+def team_play_tendencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return games.team_play_tendencies(Feeds(spark, data_dir).plays())
+
+
+def venue_scoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    feeds = Feeds(spark, data_dir)
+    return games.venue_scoring_summary(feeds.plays(), feeds.venues())
+
+
+def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return games.season_standings(Feeds(spark, data_dir).schedules())
+
+
+# ------------------------------------------------------------ player reports
+
+def scrimmage_yards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return players.scrimmage_yards(Feeds(spark, data_dir).plays())
+
+
+def role_yardage_counts(spark: SparkSession, data_dir: str, role: str | None = None
+                        ) -> DataFrame:
+    return players.role_yardage_counts(Feeds(spark, data_dir).plays(),
+                                       [role] if role else None)
+
+
+def receiver_game_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.receiver_game_facts(player_receiving_games(spark, data_dir))
+
+
+def top_receiver_games(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    return analytics.top_receiver_games(player_receiving_games(spark, data_dir), k)
+
+
+def top_fantasy_games(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    return analytics.top_fantasy_games(_facts(spark, data_dir), k)
+
+
+def slice_player_facts(spark: SparkSession, data_dir: str, season: int | None = None,
+                       week: int | None = None, position: str | None = None,
+                       player_id: str | None = None) -> DataFrame:
+    """Dashboard slice; without a season the latest season in the plays is used."""
+    if season is None:
+        season = _latest_season(Feeds(spark, data_dir).plays().where(F.col("season_type") == "REG"))
+    return analytics.slice_facts(_facts(spark, data_dir), season, week, position, player_id)
+
+
+DEFAULT_NAME_FRAGMENT = "ar"
+
+
+def find_player(spark: SparkSession, data_dir: str, text: str = DEFAULT_NAME_FRAGMENT
+                ) -> DataFrame:
+    return analytics.find_player(_facts(spark, data_dir), text)
+
+
+def player_weekly_points(spark: SparkSession, data_dir: str, player_id: str | None = None
+                         ) -> DataFrame:
+    """One player's weekly points; without an id, the season's top scorer is shown."""
+    facts = _facts(spark, data_dir)
+    if player_id is None:
+        top = (facts.where(F.col("player_id").isNotNull()).groupBy("player_id")
+               .agg(F.sum("fantasy_points_ppr").alias("p"))
+               .orderBy(F.desc("p"), F.asc("player_id")).first())
+        player_id = top["player_id"] if top else ""
+    return analytics.player_weekly_points(facts, player_id)
+
+
+def points_by_week_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.points_by_week_position(_facts(spark, data_dir))
+
+
+def points_distribution(spark: SparkSession, data_dir: str, by: str = "position",
+                        width: float = 5.0) -> DataFrame:
+    return analytics.points_distribution(_facts(spark, data_dir), by, width)
+
+
+def points_vs_target_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.points_vs_target_share(_facts(spark, data_dir))
+
+
+def target_points_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.target_points_correlation(points_vs_target_share(spark, data_dir))
+
+
+def weekly_position_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.weekly_position_rankings(_facts(spark, data_dir))
+
+
+def points_allowed_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.points_allowed_by_position(_facts(spark, data_dir))
+
+
+def rolling_target_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.rolling_target_share(_facts(spark, data_dir))
+
+
+def week_over_week_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.week_over_week_points(_facts(spark, data_dir))
+
+
+def player_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.player_season_totals(_facts(spark, data_dir))
+
+
+# ---------------------------------------------------------------- estimates
+
+def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_players(Feeds(spark, data_dir).plays())
+
+
+def approx_points_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_points_quantiles(_facts(spark, data_dir))
+
+
+def approx_top_targeted_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.top_targeted_receivers(Feeds(spark, data_dir).plays())
+
+
+def sample_plays_by_season(spark: SparkSession, data_dir: str, fraction: float = 0.01,
+                           seed: int = 7) -> DataFrame:
+    sample = approx.sample_plays_by_season(Feeds(spark, data_dir).plays(), fraction, seed)
+    return quality.play_output(sample)
