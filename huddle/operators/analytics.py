@@ -100,7 +100,9 @@ def weekly_position_rankings(kpis: DataFrame) -> DataFrame:
     weekly = (kpis.where(F.col("player_id").isNotNull())
               .groupBy("season", "week", "position", "player_id")
               .agg(F.sum("fantasy_points_ppr").alias("points")))
-    w = Window.partitionBy("season", "week", "position").orderBy(F.desc("points"))
+    # Totals are sums of fractions added in no fixed order; comparing them at
+    # 1e-9 keeps mathematically equal totals tied.
+    w = Window.partitionBy("season", "week", "position").orderBy(F.desc(F.round("points", 9)))
     return weekly.withColumn("rank", F.rank().over(w).cast("int"))
 
 
