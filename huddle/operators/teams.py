@@ -151,6 +151,11 @@ def team_game_stats(plays: DataFrame) -> DataFrame:
     # exchange reuse; persisting the (per team-game, so small) totals keeps the
     # plays to a single scan.
     totals = team_play_totals(plays).persist(StorageLevel.MEMORY_AND_DISK)
+    return team_game_stats_from_totals(totals)
+
+
+def team_game_stats_from_totals(totals: DataFrame) -> DataFrame:
+    """The team game table from per (game, offence, defence, season, week) totals."""
     passing = team_passing_from_totals(totals)
     rushing = team_rushing_from_totals(totals)
     fumbles = team_fumbles_from_totals(totals)

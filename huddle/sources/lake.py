@@ -72,11 +72,20 @@ def read_lake(spark: SparkSession, lake: str, dataset: str) -> DataFrame:
             .select([F.col(f"`{f.name}`") for f in SCHEMAS[dataset].fields]))
 
 
+def _fs(spark: SparkSession, path: str):
+    """Hadoop file system and path object for ``path`` (works for any scheme)."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jvm_path = _fs(spark, path)
+    return bool(fs.exists(jvm_path))
+
+
 def lake_seasons(spark: SparkSession, lake: str, dataset: str) -> list[int]:
     """Seasons with a partition folder in the lake (an empty list for a new lake)."""
-    path = dataset_path(lake, dataset)
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jvm_path = _fs(spark, dataset_path(lake, dataset))
     if not fs.exists(jvm_path):
         return []
     seasons = []
