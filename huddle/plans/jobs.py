@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.operators import analytics, approx, games, players, quality, staging, teams
+from huddle.operators import (analytics, approx, games, players, quality, ratings, staging,
+                              teams)
 from huddle.sources.feeds import Feeds
 
 
@@ -254,3 +255,17 @@ def sample_plays_by_season(spark: SparkSession, data_dir: str, fraction: float =
                            seed: int = 7) -> DataFrame:
     sample = approx.sample_plays_by_season(Feeds(spark, data_dir).plays(), fraction, seed)
     return quality.play_output(sample)
+
+
+# ------------------------------------------------------------------- ratings
+
+def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings.team_elo_ratings(Feeds(spark, data_dir).schedules())
+
+
+def team_power_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings.team_power_rank(Feeds(spark, data_dir).schedules())
+
+
+def team_srs_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings.team_srs_ratings(Feeds(spark, data_dir).schedules())

@@ -56,3 +56,29 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared folder for one job run."""
     return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED_CONF = "spark.huddle.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per session).
+
+    Jobs that run pandas functions on executors need the package there. When it
+    is already installed on the cluster this is a no-op; otherwise a zip of the
+    package is written to the shared folder and added with ``addPyFile``.
+    """
+    if spark.conf.get(_SHIPPED_CONF, "false") == "true":
+        return
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="huddle-pkg-"), "huddle.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("huddle", os.path.relpath(full, root)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set(_SHIPPED_CONF, "true")
