@@ -184,3 +184,39 @@ def receiver_game_facts(receiving: DataFrame) -> DataFrame:
         .alias("season_avg_rec_yards"),
         F.sum("game_targets").over(by_team_game).alias("team_targets"))
         .withColumn("target_share", ratio("game_targets", "team_targets")))
+
+
+def injured_teammate_target_share(kpis: DataFrame, injuries: DataFrame) -> DataFrame:
+    """How a receiver's target share moves in weeks a leading teammate is ruled out.
+
+    The leader of a (season, team, position) is the player with the most
+    regular-season targets there (ties to the smaller id). A week counts as
+    "leader out" when the latest injury report for the leader, team and week
+    says 'Out'. For every other receiver of that team and position, the mean
+    target share is reported for games with the leader available and games
+    with the leader out, with the change between them.
+    """
+    games = (kpis.where(F.col("player_id").isNotNull() & F.col("rec_target_share").isNotNull()
+                        & F.col("team").isNotNull())
+             .select("player_id", "season", "week", "team", "position", "game_id",
+                     "game_targets", "rec_target_share").distinct())
+    totals = games.groupBy("season", "team", "position", "player_id").agg(
+        F.sum("game_targets").alias("season_targets"))
+    lead_order = Window.partitionBy("season", "team", "position").orderBy(
+        F.desc("season_targets"), F.asc("player_id"))
+    leaders = (totals.withColumn("_r", F.row_number().over(lead_order)).where("_r = 1")
+               .select("season", "team", "position", F.col("player_id").alias("leader_id")))
+    from huddle.operators.quality import latest_injury_status
+    out = (latest_injury_status(injuries).where(F.col("report_status") == "Out")
+           .select("season", "team", "week", F.col("gsis_id").alias("leader_id"))
+           .withColumn("leader_out", F.lit(True)))
+    rows = (games.join(leaders, ["season", "team", "position"])
+            .where(F.col("player_id") != F.col("leader_id"))
+            .join(out, ["season", "team", "week", "leader_id"], "left")
+            .withColumn("leader_out", F.coalesce("leader_out", F.lit(False))))
+    return (rows.groupBy("season", "team", "position", "player_id", "leader_id").agg(
+        F.count(F.when(~F.col("leader_out"), 1)).alias("games_with_leader"),
+        F.avg(F.when(~F.col("leader_out"), F.col("rec_target_share"))).alias("share_with_leader"),
+        F.count(F.when(F.col("leader_out"), 1)).alias("games_leader_out"),
+        F.avg(F.when(F.col("leader_out"), F.col("rec_target_share"))).alias("share_leader_out"))
+        .withColumn("share_change", F.col("share_leader_out") - F.col("share_with_leader")))

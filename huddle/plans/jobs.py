@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.operators import (analytics, approx, games, players, quality, ratings, staging,
-                              teams)
+from huddle.operators import (analytics, approx, games, models, players, quality, ratings,
+                              staging, teams)
 from huddle.sources.feeds import Feeds
 
 
@@ -269,3 +269,27 @@ def team_power_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_srs_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.team_srs_ratings(Feeds(spark, data_dir).schedules())
+
+
+# ------------------------------------------------------------ models, usage
+
+def injured_teammate_target_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.injured_teammate_target_share(_facts(spark, data_dir),
+                                                   Feeds(spark, data_dir).injuries())
+
+
+def completion_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.completion_probability(Feeds(spark, data_dir).plays())
+
+
+def win_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    feeds = Feeds(spark, data_dir)
+    return models.win_probability(feeds.plays(), feeds.schedules())
+
+
+def next_week_points_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.next_week_forecast(_facts(spark, data_dir), Feeds(spark, data_dir).injuries())
+
+
+def player_archetype_clusters(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
+    return models.archetype_clusters(_facts(spark, data_dir), k)
