@@ -135,6 +135,16 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def _table_location(spark: SparkSession, name: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"].rstrip("/") if rows else ""
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    fs, jvm_path = _fs(spark, path)
+    return str(fs.makeQualified(jvm_path)).rstrip("/")
+
+
 def register_lake_tables(spark: SparkSession, lake: str, prefix: str = "lake_") -> DataFrame:
     """Expose each lake dataset as a named, season-partitioned table read in place.
 
@@ -148,6 +158,11 @@ def register_lake_tables(spark: SparkSession, lake: str, prefix: str = "lake_")
         if not lake_seasons(spark, lake, dataset):
             continue
         name = f"{prefix}{dataset}"
+        if spark.catalog.tableExists(name) and _table_location(spark, name) != _qualified(
+                spark, path):
+            # The name points at another lake: re-point it. The table is
+            # external, so dropping it removes only the catalog entry.
+            spark.sql(f"DROP TABLE {name}")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(lake_schema(dataset))}) "
                   f"USING parquet PARTITIONED BY (season) LOCATION '{path}'")
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
