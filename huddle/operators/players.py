@@ -9,12 +9,12 @@ task crosses the shuffle.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from huddle.functions.expressions import fantasy_points_ppr, nan_to_null, ratio
 from huddle.operators.filters import regular_season
+from huddle.session import materialize
 
 # Role -> (id column, name column, flag column, yardage column, second EPA column).
 ROLES = {
@@ -133,10 +133,9 @@ def all_role_lines(plays: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
     The three branches prune different columns, so Spark would not reuse the
     shuffle on its own; the aggregated lines (one row per player-game and role)
-    are persisted instead.
+    are checkpointed instead.
     """
-    lines = (role_game_lines(plays, ["rusher", "receiver", "passer"])
-             .persist(StorageLevel.MEMORY_AND_DISK))
+    lines = materialize(role_game_lines(plays, ["rusher", "receiver", "passer"]))
     return _rushing(lines), _receiving(lines), _passing(lines)
 
 
@@ -148,7 +147,7 @@ def scrimmage_yards(plays: DataFrame) -> DataFrame:
     ``total_yards`` is NULL unless the player has both. Sorted by rush
     attempts ascending, NULL first.
     """
-    lines = role_game_lines(plays, ["rusher", "receiver"]).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = materialize(role_game_lines(plays, ["rusher", "receiver"]))
     u = _prefixed(_rushing(lines), "u_")
     c = _prefixed(_receiving(lines).select("game_id", "player_id", "player_name", "team",
                                            "season", "game_rec_yards"), "c_")

@@ -10,11 +10,11 @@ keeps the mean as a sum and a count until the end.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from huddle.functions.expressions import nan_to_null, ratio
+from huddle.session import materialize
 from huddle.operators.filters import (has_possession, regular_season, scrimmage_pass,
                                       scrimmage_rush)
 
@@ -148,10 +148,9 @@ def team_game_stats(plays: DataFrame) -> DataFrame:
     stay NULL, NULL keys match nothing, and several matches multiply the row.
     """
     # Seven branches read these totals with different columns, which defeats
-    # exchange reuse; persisting the (per team-game, so small) totals keeps the
-    # plays to a single scan.
-    totals = team_play_totals(plays).persist(StorageLevel.MEMORY_AND_DISK)
-    return team_game_stats_from_totals(totals)
+    # exchange reuse. Checkpointing the (per team-game, so small) totals keeps
+    # the plays to a single scan.
+    return team_game_stats_from_totals(materialize(team_play_totals(plays)))
 
 
 def team_game_stats_from_totals(totals: DataFrame) -> DataFrame:
