@@ -4,7 +4,8 @@ All three role lines (rusher, receiver, passer) come from one scan of the plays:
 each play is expanded into at most one row per role it credits, and a single
 grouped aggregation computes every measure. Spark splits that aggregation into
 a map-side partial step and a final step, so only one row per player-game and
-task crosses the shuffle.
+task crosses the shuffle. The fact table's joins between role lines all stay
+within one (game, player), so they are done inside one grouping by that key.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 
 from huddle.functions.expressions import fantasy_points_ppr, nan_to_null, ratio
 from huddle.operators.filters import regular_season
-from huddle.session import materialize
 
 # Role -> (id column, name column, flag column, yardage column, second EPA column).
 ROLES = {
@@ -128,15 +128,89 @@ def player_passing_games(plays: DataFrame) -> DataFrame:
     return _passing(role_game_lines(plays, ["passer"]))
 
 
-def all_role_lines(plays: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(rushing, receiving, passing) lines computed from one scan and one shuffle.
+LINE_FIELDS = ["role", "player_name", "team", "season", "week", "yards", "plays_with_yards",
+               "tds", "n", "completions", "ints", "epa", "epa2", "cpoe", "fumbles_lost"]
 
-    The three branches prune different columns, so Spark would not reuse the
-    shuffle on its own; the aggregated lines (one row per player-game and role)
-    are checkpointed instead.
+
+def player_line_groups(plays: DataFrame, roles: list[str]) -> DataFrame:
+    """One row per (game_id, player_id) with the list of that player's role lines.
+
+    A list holds one entry per role and spelling/team variant of the player in
+    the game, so it stays a handful of entries however large the data grows.
     """
-    lines = materialize(role_game_lines(plays, ["rusher", "receiver", "passer"]))
-    return _rushing(lines), _receiving(lines), _passing(lines)
+    lines = role_game_lines(plays, roles)
+    return lines.groupBy("game_id", "player_id").agg(
+        F.collect_list(F.struct(*[F.col(c) for c in LINE_FIELDS])).alias("lines"))
+
+
+def _role(name: str):
+    return F.filter("lines", lambda x: x["role"] == name)
+
+
+def _or_null(arr: F.Column, null: F.Column) -> F.Column:
+    return F.when(F.size(arr) > 0, arr).otherwise(F.array(null))
+
+
+def _full_match_rows(groups: DataFrame, with_passing: bool) -> DataFrame:
+    """Rows of (rushing FULL JOIN receiving) [FULL JOIN passing on the rushing keys].
+
+    Within one (game, player) the joins reduce to: with a rushing line, every
+    rushing line pairs with every receiving line (or none) and every passing
+    line (or none); without one, receiving and passing lines stand alone.
+    """
+    elem = groups.schema["lines"].dataType.elementType
+    null = F.lit(None).cast(elem)
+    u, c, s = _role("rusher"), _role("receiver"), _role("passer")
+    if not with_passing:
+        s = F.array().cast(groups.schema["lines"].dataType)
+    cn, sn = _or_null(c, null), _or_null(s, null)
+    with_u = F.flatten(F.transform(u, lambda a: F.flatten(F.transform(cn, lambda b: F.transform(
+        sn, lambda d: F.struct(a.alias("u"), b.alias("c"), d.alias("s")))))))
+    without_u = F.concat(
+        F.transform(c, lambda b: F.struct(null.alias("u"), b.alias("c"), null.alias("s"))),
+        F.transform(s, lambda d: F.struct(null.alias("u"), null.alias("c"), d.alias("s"))))
+    combos = F.when(F.size(u) > 0, with_u).otherwise(without_u)
+    return groups.select("game_id", "player_id", F.explode(combos).alias("m"))
+
+
+def _identity(order: list[str]) -> list[F.Column]:
+    out = []
+    for k in IDENTITY:
+        if k in ("game_id", "player_id"):
+            out.append(F.col(k))
+        else:
+            out.append(F.coalesce(*[F.col(f"m.{side}.{k}") for side in order]).alias(k))
+    return out
+
+
+def _measures(side: str, mapping: dict[str, str]) -> list[F.Column]:
+    return [F.col(f"m.{side}.{src}").alias(dst) for dst, src in mapping.items()]
+
+
+RUSH_FROM_LINE = {"game_rush_tds": "tds", "game_rush_yards": "yards", "game_rush_attempts": "n",
+                  "avg_play_rush_epa": "epa", "rush_fumbles_lost": "fumbles_lost"}
+REC_FROM_LINE = {"game_rec_yards": "yards", "game_rec_tds": "tds", "game_recs": "completions",
+                 "game_targets": "n", "avg_play_rec_epa": "epa", "avg_play_rec_yac_epa": "epa2",
+                 "rec_fumbles_lost": "fumbles_lost"}
+PASS_FROM_LINE = {"game_pass_yards": "yards", "game_pass_tds": "tds", "game_pass_attempts": "n",
+                  "game_pass_completions": "completions", "avg_pass_play_epa": "epa",
+                  "avg_air_epa": "epa2", "avg_cpoe": "cpoe", "game_ints": "ints",
+                  "pass_fumbles_lost": "fumbles_lost"}
+
+
+def combined_player_lines(plays: DataFrame) -> DataFrame:
+    """Rushing, receiving and passing lines joined as the fact table defines them.
+
+    Rushing and receiving are fully outer-joined on game and player id;
+    passing is then fully outer-joined on the *rushing* side's game and player
+    id only, so a player who passes and is targeted but never rushes keeps two
+    rows. Identity takes the first non-NULL of rushing, passing, receiving.
+    All three lines come from one scan and the joins happen inside one
+    grouping by (game_id, player_id), with no join shuffles.
+    """
+    rows = _full_match_rows(player_line_groups(plays, ["rusher", "receiver", "passer"]), True)
+    return rows.select(*_identity(["u", "s", "c"]), *_measures("u", RUSH_FROM_LINE),
+                       *_measures("c", REC_FROM_LINE), *_measures("s", PASS_FROM_LINE))
 
 
 def scrimmage_yards(plays: DataFrame) -> DataFrame:
@@ -147,20 +221,15 @@ def scrimmage_yards(plays: DataFrame) -> DataFrame:
     ``total_yards`` is NULL unless the player has both. Sorted by rush
     attempts ascending, NULL first.
     """
-    lines = materialize(role_game_lines(plays, ["rusher", "receiver"]))
-    u = _prefixed(_rushing(lines), "u_")
-    c = _prefixed(_receiving(lines).select("game_id", "player_id", "player_name", "team",
-                                           "season", "game_rec_yards"), "c_")
-    j = u.join(c, (F.col("u_game_id") == F.col("c_game_id"))
-               & (F.col("u_player_id") == F.col("c_player_id")), "full")
-    ident = [F.coalesce(F.col("u_" + k), F.col("c_" + k)).alias(k)
-             for k in ["player_name", "player_id", "game_id", "team", "season"]]
-    return (j.select(*ident,
-                     *[F.col("u_" + m).alias(m) for m in ["game_rush_tds", "game_rush_yards",
-                                                           "game_rush_attempts",
-                                                           "avg_play_rush_epa"]],
-                     F.col("c_game_rec_yards").alias("game_rec_yards"),
-                     (F.col("u_game_rush_yards") + F.col("c_game_rec_yards")).alias("total_yards"))
+    rows = _full_match_rows(player_line_groups(plays, ["rusher", "receiver"]), False)
+    ident = [F.coalesce(F.col("m.u.player_name"), F.col("m.c.player_name")).alias("player_name"),
+             F.col("player_id"), F.col("game_id"),
+             F.coalesce(F.col("m.u.team"), F.col("m.c.team")).alias("team"),
+             F.coalesce(F.col("m.u.season"), F.col("m.c.season")).alias("season")]
+    rush = {k: v for k, v in RUSH_FROM_LINE.items() if k != "rush_fumbles_lost"}
+    return (rows.select(*ident, *_measures("u", rush),
+                        F.col("m.c.yards").alias("game_rec_yards"),
+                        (F.col("m.u.yards") + F.col("m.c.yards")).alias("total_yards"))
             .orderBy(F.asc_nulls_first("game_rush_attempts")))
 
 
@@ -173,10 +242,6 @@ def role_yardage_counts(plays: DataFrame, roles: list[str] | None = None) -> Dat
         "role", *keys, "plays_with_yards", "yards")
 
 
-def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
-    return df.select([F.col(c).alias(prefix + c) for c in df.columns])
-
-
 RUSH_MEASURES = ["game_rush_tds", "game_rush_yards", "game_rush_attempts", "avg_play_rush_epa",
                  "rush_fumbles_lost"]
 REC_MEASURES = ["game_rec_yards", "game_rec_tds", "game_recs", "game_targets", "avg_play_rec_epa",
@@ -189,31 +254,6 @@ KPI_COLUMNS = (["fantasy_points_ppr"] + IDENTITY + RUSH_MEASURES + REC_MEASURES
                + ["position", "opp_team", "rec_target_share", "rush_attempt_share"])
 
 
-def combined_role_lines(rushing: DataFrame, receiving: DataFrame, passing: DataFrame
-                        ) -> DataFrame:
-    """Join the three role lines the way the fact table defines them.
-
-    Rushing and receiving are fully outer-joined on game and player id; passing
-    is then fully outer-joined on the *rushing* side's game and player id only,
-    so a player who passes and is targeted but never rushes keeps two rows.
-    Identity takes the first non-NULL of rushing, passing, receiving. NULL keys
-    never match (plain equality, not null-safe).
-    """
-    u = _prefixed(rushing, "u_")
-    c = _prefixed(receiving, "c_")
-    s = _prefixed(passing, "s_")
-    uc = u.join(c, (F.col("u_game_id") == F.col("c_game_id"))
-                & (F.col("u_player_id") == F.col("c_player_id")), "full")
-    ucs = uc.join(s, (F.col("u_game_id") == F.col("s_game_id"))
-                  & (F.col("u_player_id") == F.col("s_player_id")), "full")
-    identity = [F.coalesce(F.col("u_" + k), F.col("s_" + k), F.col("c_" + k)).alias(k)
-                for k in IDENTITY]
-    measures = ([F.col("u_" + m).alias(m) for m in RUSH_MEASURES]
-                + [F.col("c_" + m).alias(m) for m in REC_MEASURES]
-                + [F.col("s_" + m).alias(m) for m in PASS_MEASURES])
-    return ucs.select(*identity, *measures)
-
-
 def player_game_kpis(plays: DataFrame, rosters: DataFrame, team_games: DataFrame) -> DataFrame:
     """The player fact table: one row per player and regular-season game.
 
@@ -223,8 +263,7 @@ def player_game_kpis(plays: DataFrame, rosters: DataFrame, team_games: DataFrame
     target and rush-attempt shares from the team row of the same game and team,
     and the PPR score. Shares are NULL when an operand is NULL or the divisor 0.
     """
-    rushing, receiving, passing = all_role_lines(plays)
-    players = combined_role_lines(rushing, receiving, passing)
+    players = combined_player_lines(plays)
     roster = rosters.select(F.col("gsis_id").alias("r_gsis_id"),
                             F.col("season").alias("r_season"), "position")
     with_pos = players.join(roster, (F.col("player_id") == F.col("r_gsis_id"))

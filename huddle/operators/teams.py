@@ -5,7 +5,8 @@ row filters and groupings. Instead of four scans, one conditional aggregation
 groups the regular-season plays by (game, offence, defence, season, week) and
 keeps a separate running total per filter; the coarser groupings are then
 re-aggregated from that small result, which is exact for sums and counts and
-keeps the mean as a sum and a count until the end.
+keeps the mean as a sum and a count until the end. The team game table then
+matches sides within each game instead of joining whole tables.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from huddle.functions.expressions import nan_to_null, ratio
-from huddle.session import materialize
 from huddle.operators.filters import (has_possession, regular_season, scrimmage_pass,
                                       scrimmage_rush)
 
@@ -127,55 +127,92 @@ TEAM_GAME_COLUMNS = [
 ]
 
 
-def _side(df: DataFrame, alias: str, renames: dict[str, str]) -> DataFrame:
-    cols = [F.col("game_id").alias(f"{alias}_game_id"), F.col("team").alias(f"{alias}_team")]
-    cols += [F.col(src).alias(dst) for src, dst in renames.items()]
-    return df.select(cols)
-
-
-def _left(df: DataFrame, side: DataFrame, alias: str, team_col: str) -> DataFrame:
-    cond = ((F.col("game_id") == F.col(f"{alias}_game_id"))
-            & (F.col(team_col) == F.col(f"{alias}_team")))
-    return df.join(side, cond, "left").drop(f"{alias}_game_id", f"{alias}_team")
-
-
 def team_game_stats(plays: DataFrame) -> DataFrame:
     """Own and opponent offence per team and regular-season game (31 columns).
 
     Driven by the passing rows: a team with no qualifying pass has no row, but
     its rushing still shows in its opponent's ``opp_*`` columns. Each other
-    aggregate is left-joined on game and team (or opponent); unmatched measures
+    aggregate is matched on game and team (or opponent); unmatched measures
     stay NULL, NULL keys match nothing, and several matches multiply the row.
     """
-    # Seven branches read these totals with different columns, which defeats
-    # exchange reuse. Checkpointing the (per team-game, so small) totals keeps
-    # the plays to a single scan.
-    return team_game_stats_from_totals(materialize(team_play_totals(plays)))
+    return team_game_stats_from_totals(team_play_totals(plays))
+
+
+def _game_sides(totals: DataFrame) -> DataFrame:
+    """One row per game holding every (offence, defence) side of it.
+
+    Each side carries its rushing, fumble and pressure sums over the game and
+    the list of its passing rows (one per season and week). Sums skip the
+    NULLs of sides without qualifying plays, so summing every fine row equals
+    summing only the qualifying ones.
+    """
+    pass_row = F.struct("season", "week",
+                        F.col("pass_attempts").alias("team_pass_attempts"),
+                        F.col("pass_tds").alias("team_pass_tds"),
+                        F.col("pass_completions").alias("team_pass_completions"),
+                        F.col("passing_yards").alias("team_passing_yards"),
+                        F.col("ints").alias("team_ints"),
+                        F.col("pass_epa").alias("team_passing_epa_play"))
+    sides = totals.groupBy(*TEAM_KEYS).agg(
+        F.collect_list(F.when(F.col("n_pass") > 0, pass_row)).alias("passes"),
+        (F.sum("n_rush") > 0).alias("has_rush"),
+        F.sum("rush_attempts").alias("team_rush_attempts"),
+        F.sum("rush_tds").alias("team_rush_tds"),
+        F.sum("rushing_yards").alias("team_rushing_yards"),
+        F.try_divide(F.sum("rush_epa_sum"), F.sum("rush_epa_n").cast("double"))
+        .alias("team_rushing_epa_play"),
+        (F.sum("n_poss") > 0).alias("has_poss"),
+        F.sum("fumbles").alias("team_fumbles"),
+        F.sum("fumbles_lost").alias("team_fumbles_lost"),
+        F.sum("sacked").alias("team_sacked"),
+        F.sum("qb_hits").alias("team_qb_hit"))
+    side = F.struct(*[F.col(c) for c in sides.columns if c != "game_id"])
+    return sides.groupBy("game_id").agg(F.collect_list(side).alias("sides"))
+
+
+def _matches(team: F.Column, flag: str) -> F.Column:
+    return F.filter("sides", lambda y: (y["posteam"] == team) & y[flag])
 
 
 def team_game_stats_from_totals(totals: DataFrame) -> DataFrame:
-    """The team game table from per (game, offence, defence, season, week) totals."""
-    passing = team_passing_from_totals(totals)
-    rushing = team_rushing_from_totals(totals)
-    fumbles = team_fumbles_from_totals(totals)
-    pressure = team_pressure_from_totals(totals)
+    """The team game table from per (game, offence, defence, season, week) totals.
 
+    Every match the table makes is between sides of the same game, so the
+    sides are gathered once per game (a handful of small rows) and each
+    left match becomes an ``explode_outer`` over the matching sides: no
+    match gives one row of NULLs, several matches multiply the row, exactly
+    like a left join, without a shuffle per join.
+    """
+    games = _game_sides(totals)
+    own = F.explode(F.flatten(F.transform("sides", lambda x: F.transform(
+        x["passes"], lambda p: F.struct(x["posteam"].alias("team"),
+                                        x["defteam"].alias("opp_team"), p.alias("p"))))))
+    rows = games.select("game_id", "sides", own.alias("o"))
+    team, opp = F.col("o.team"), F.col("o.opp_team")
+    opp_passes = F.flatten(F.transform(F.filter("sides", lambda y: y["posteam"] == opp),
+                                       lambda y: y["passes"]))
+    steps = [("op", opp_passes), ("tr", _matches(team, "has_rush")),
+             ("orr", _matches(opp, "has_rush")), ("tf", _matches(team, "has_poss")),
+             ("tk", _matches(team, "has_poss")), ("ok", _matches(opp, "has_poss"))]
+    for name, arr in steps:
+        rows = rows.select("*", F.explode_outer(arr).alias(name))
     pass_measures = ["team_pass_attempts", "team_pass_tds", "team_pass_completions",
                      "team_passing_yards", "team_ints", "team_passing_epa_play"]
     rush_measures = ["team_rush_attempts", "team_rush_tds", "team_rushing_yards",
                      "team_rushing_epa_play"]
-    out = passing
-    out = _left(out, _side(passing, "op", {m: "opp_" + m for m in pass_measures}), "op", "opp_team")
-    out = _left(out, _side(rushing, "tr", {m: m for m in rush_measures}), "tr", "team")
-    out = _left(out, _side(rushing, "orr", {m: "opp_" + m for m in rush_measures}), "orr",
-                "opp_team")
-    out = _left(out, _side(fumbles, "tf", {"team_fumbles": "team_fumbles",
-                                           "team_fumbles_lost": "team_fumbles_lost"}), "tf", "team")
-    out = _left(out, _side(pressure, "tk", {"team_sacked": "team_sacked",
-                                            "team_qb_hits": "team_qb_hit"}), "tk", "team")
-    out = _left(out, _side(pressure, "ok", {"team_sacked": "opp_team_sacked",
-                                            "team_qb_hits": "opp_team_qb_hit"}), "ok", "opp_team")
-    return out.select(TEAM_GAME_COLUMNS)
+    cols = ([F.col(f"o.p.{m}").alias(m) for m in pass_measures]
+            + [team.alias("team"), opp.alias("opp_team"), F.col("game_id"),
+               F.col("o.p.season").alias("season"), F.col("o.p.week").alias("week")]
+            + [F.col(f"op.{m}").alias("opp_" + m) for m in pass_measures]
+            + [F.col(f"tr.{m}").alias(m) for m in rush_measures]
+            + [F.col(f"orr.{m}").alias("opp_" + m) for m in rush_measures]
+            + [F.col("tf.team_fumbles").alias("team_fumbles"),
+               F.col("tf.team_fumbles_lost").alias("team_fumbles_lost"),
+               F.col("tk.team_sacked").alias("team_sacked"),
+               F.col("tk.team_qb_hit").alias("team_qb_hit"),
+               F.col("ok.team_sacked").alias("opp_team_sacked"),
+               F.col("ok.team_qb_hit").alias("opp_team_qb_hit")])
+    return rows.select(cols)
 
 
 def team_season_summary(team_games: DataFrame) -> DataFrame:
