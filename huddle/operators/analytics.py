@@ -173,19 +173,40 @@ def top_receiver_games(receiving: DataFrame, k: int = 20) -> DataFrame:
     return _ranked_top(receiving, order, k, receiving.columns)
 
 
+def season_avg_rec_yards() -> F.Column:
+    """A receiver's mean receiving yards per game over the season (missing yards as 0)."""
+    return F.avg(F.coalesce(F.col("game_rec_yards"), F.lit(0.0))).over(
+        Window.partitionBy("player_id", "season"))
+
+
+def team_targets_per_game() -> F.Column:
+    """Targets of all the receiver's teammates in the game (the receiver included).
+
+    Unlike team pass attempts this leaves out passes with no intended receiver.
+    """
+    return F.sum("game_targets").over(Window.partitionBy("game_id", "team"))
+
+
 def receiver_game_facts(receiving: DataFrame) -> DataFrame:
     """Receiving lines with season-average yards per game and share of team targets."""
-    by_season = Window.partitionBy("player_id", "season")
-    by_team_game = Window.partitionBy("game_id", "team")
     return (receiving.select(
         "game_id", "player_id", "player_name", "team", "season", "week", "game_rec_yards",
         "game_rec_tds", "game_recs", "game_targets",
-        F.avg(F.coalesce(F.col("game_rec_yards"), F.lit(0.0))).over(by_season)
-        .alias("season_avg_rec_yards"),
-        F.sum("game_targets").over(by_team_game).alias("team_targets"))
+        season_avg_rec_yards().alias("season_avg_rec_yards"),
+        team_targets_per_game().alias("team_targets"))
         .withColumn("target_share", ratio("game_targets", "team_targets")))
 
 
+def order_by_game(df: DataFrame) -> DataFrame:
+    """Rows in ascending game id (a range-partitioned global sort)."""
+    return df.orderBy("game_id")
+
+
+def order_by_points(kpis: DataFrame) -> DataFrame:
+    """Fact rows from the highest PPR score down."""
+    return kpis.orderBy(F.desc("fantasy_points_ppr"))
+
+
 def injured_teammate_target_share(kpis: DataFrame, injuries: DataFrame) -> DataFrame:
     """How a receiver's target share moves in weeks a leading teammate is ruled out.
 

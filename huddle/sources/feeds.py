@@ -39,7 +39,7 @@ def conform(df: DataFrame, schema: T.StructType, clean_nan: bool = False) -> Dat
                 col = nan_to_null(col)
         if source != target:
             if isinstance(source, T.StringType) and isinstance(target, _NUMERIC):
-                col = col.try_cast(T.DoubleType()).cast(target)
+                col = nan_to_null(col.try_cast(T.DoubleType())).cast(target)
             elif isinstance(source, T.NullType):
                 col = F.lit(None).cast(target)
             else:
@@ -52,9 +52,18 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def read_raw(spark: SparkSession, path: str) -> DataFrame:
+    """Read a raw feed file or folder as delivered: Parquet, or CSV with a header
+    row and 'NA' for missing values (every CSV column is read as text and typed
+    by ``conform``)."""
+    if path.endswith(".csv") or path.endswith(".csv.gz"):
+        return spark.read.csv(path, header=True, nullValue="NA", inferSchema=False)
+    return spark.read.parquet(path)
+
+
 def read_feed(spark: SparkSession, data_dir: str, name: str, clean_nan: bool = False) -> DataFrame:
     """Read raw table ``name`` (plays, play_revisions, schedules, rosters, injuries, venues)."""
-    raw = spark.read.parquet(table_path(data_dir, name))
+    raw = read_raw(spark, table_path(data_dir, name))
     return conform(raw, SCHEMAS[name], clean_nan=clean_nan)
 
 

@@ -86,8 +86,23 @@ def changelog_sink(path: str):
     return write
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed to the shared
+    folder) unless the session already chose a provider, so state larger than
+    executor memory does not pressure the JVM heap."""
+    current = spark.conf.get(STATE_STORE_CONF, None)
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    if not current or current == default:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+
+
 def start_changelog(aggregated: DataFrame, path: str, checkpoint: str,
                     available_now: bool = True) -> StreamingQuery:
+    use_rocksdb_state(aggregated.sparkSession)
     writer = (aggregated.writeStream.outputMode("update")
               .foreachBatch(changelog_sink(path))
               .option("checkpointLocation", checkpoint))

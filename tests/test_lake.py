@@ -101,3 +101,18 @@ def test_merge_is_idempotent(spark, small_dir, scratch):
     once = quality.merge_play_revisions(plays, revs)
     twice = quality.merge_play_revisions(once, revs)
     assert spark_rows(once) == spark_rows(twice)
+
+
+def test_csv_feed_with_na_loads_typed(spark, scratch):
+    # A made-up two-row roster feed in CSV form, with 'NA' for missing values.
+    path = os.path.join(scratch, "rosters.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("season,team,gsis_id,years_exp,position\n")
+        fh.write("2020,AAAA,07-0000001,3,WR\n")
+        fh.write("2021,BBBB,NA,NA,NA\n")
+    from huddle.sources.feeds import read_raw
+    raw = read_raw(spark, path)
+    lk.ingest_season(raw, scratch, "rosters", 2021)
+    back = lk.read_lake(spark, scratch, "rosters").collect()
+    assert [(r.season, r.team, r.gsis_id, r.years_exp, r.position) for r in back] == [
+        (2021, "BBBB", None, None, None)]
