@@ -241,3 +241,21 @@ def injured_teammate_target_share(kpis: DataFrame, injuries: DataFrame) -> DataF
         F.count(F.when(F.col("leader_out"), 1)).alias("games_leader_out"),
         F.avg(F.when(F.col("leader_out"), F.col("rec_target_share"))).alias("share_leader_out"))
         .withColumn("share_change", F.col("share_leader_out") - F.col("share_with_leader")))
+
+
+def player_points_consistency(kpis: DataFrame, min_weeks: int = 2) -> DataFrame:
+    """How steady a player's weekly points are over a season.
+
+    Per (player_id, season) with at least ``min_weeks`` weeks: weeks played,
+    mean and sample standard deviation of weekly points, the share of weeks
+    with at least 10 points, and the weakest and best week.
+    """
+    weekly = weekly_points(kpis, by_position=False)
+    return (weekly.groupBy("player_id", "season").agg(
+        F.count(F.lit(1)).alias("weeks"),
+        F.avg("points").alias("mean_points"),
+        F.stddev_samp("points").alias("stddev_points"),
+        F.avg(F.when(F.round("points", 9) >= 10, 1.0).otherwise(0.0)).alias("share_10_plus"),
+        F.min("points").alias("worst_week"),
+        F.max("points").alias("best_week"))
+        .where(F.col("weeks") >= min_weeks))

@@ -293,3 +293,7 @@ def next_week_points_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_archetype_clusters(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
     return models.archetype_clusters(_facts(spark, data_dir), k)
+
+
+def player_points_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.player_points_consistency(_facts(spark, data_dir))

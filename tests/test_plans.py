@@ -36,3 +36,12 @@ def test_fact_plan_has_no_python_or_cartesian(spark, small_dir):
     text = plan_text(kpis)
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     assert "BatchEvalPython" not in text
+
+
+def test_hot_key_queries_combine_before_the_shuffle(spark, small_dir):
+    from huddle.operators import games, quality
+    plays = read_feed(spark, small_dir, "plays")
+    dedupe = plan_text(quality.dedupe_plays(plays))
+    assert "partial_max" in dedupe and "Window" not in dedupe
+    venue = plan_text(games.venue_scoring_summary(plays, read_feed(spark, small_dir, "venues")))
+    assert "keys=[stadium_id" in venue and "partial_count" in venue
