@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from huddle.functions.expressions import ratio
+from huddle.session import checkpointed
 
 FACT_KEY_COLUMNS = ["fantasy_points_ppr", "player_name", "player_id", "game_id", "team",
                     "season", "week", "position"]
@@ -96,14 +97,34 @@ def target_points_correlation(volume: DataFrame) -> DataFrame:
 
 
 def weekly_position_rankings(kpis: DataFrame) -> DataFrame:
-    """Rank players within (season, week, position) by weekly points; ties share a rank."""
-    weekly = (kpis.where(F.col("player_id").isNotNull())
-              .groupBy("season", "week", "position", "player_id")
-              .agg(F.sum("fantasy_points_ppr").alias("points")))
+    """Rank players within (season, week, position) by weekly points; ties share a rank.
+
+    rank = 1 + number of players in the group with strictly more points. A
+    window over a whole group would put the group in one task, and a group
+    (one week's wide receivers, or the players without a roster position) can
+    be a large share of all rows. So the rank is computed from the group's
+    histogram of distinct point values: a running count over the values,
+    bounded by the number of distinct scores rather than players, is joined
+    back to the players on (group, value).
+    """
+    group = ["season", "week", "position"]
     # Totals are sums of fractions added in no fixed order; comparing them at
     # 1e-9 keeps mathematically equal totals tied.
-    w = Window.partitionBy("season", "week", "position").orderBy(F.desc(F.round("points", 9)))
-    return weekly.withColumn("rank", F.rank().over(w).cast("int"))
+    weekly = checkpointed(kpis.where(F.col("player_id").isNotNull())
+                          .groupBy(*group, "player_id")
+                          .agg(F.sum("fantasy_points_ppr").alias("points"))
+                          .withColumn("_v", F.round("points", 9)))
+    hist = weekly.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    above = Window.partitionBy(*group).orderBy(F.desc("_v")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    ranks = hist.select(*[F.col(c).alias("h_" + c) for c in group], F.col("_v").alias("h_v"),
+                        (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int")
+                        .alias("rank"))
+    cond = (F.col("season").eqNullSafe(F.col("h_season"))
+            & F.col("week").eqNullSafe(F.col("h_week"))
+            & F.col("position").eqNullSafe(F.col("h_position"))
+            & F.col("_v").eqNullSafe(F.col("h_v")))
+    return weekly.join(ranks, cond).select(*group, "player_id", "points", "rank")
 
 
 def points_allowed_by_position(kpis: DataFrame) -> DataFrame:

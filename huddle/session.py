@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -54,6 +54,17 @@ def shared_dir(spark: SparkSession) -> str:
     return made
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared folder and cut its lineage.
+
+    For small intermediates read by two branches of one plan that Spark would
+    otherwise compute twice. Being a reliable checkpoint, it survives executor
+    loss and is never mistaken for a later read of changed files.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared folder for one job run."""
     return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
