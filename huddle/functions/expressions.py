@@ -46,6 +46,13 @@ def utc_midnight(date_text: Column | str) -> Column:
     return _strict_date(text, "game_date")
 
 
+def utc_midnight_or_null(date_text: Column | str) -> Column:
+    """Like ``utc_midnight`` but NULL for text that is not a valid date (for audits)."""
+    text = F.col(date_text) if isinstance(date_text, str) else date_text
+    return F.try_to_timestamp(F.concat(text, F.lit("T00:00:00Z")),
+                              F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
+
+
 def calendar_day(date_text: Column | str) -> Column:
     """The calendar date named by 'yyyy-MM-dd' text; invalid text fails the job.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from huddle.functions.expressions import nan_to_null, position_unit, utc_midnight
+from huddle.functions.expressions import nan_to_null, position_unit, utc_midnight_or_null
 from huddle.schemas import PLAY_OUTPUT_COLUMNS, PLAYS
 
 PLAY_KEY = ["game_id", "play_id"]
@@ -80,8 +80,7 @@ def play_failures(plays: DataFrame) -> Column:
                                                | (pos == F.col("away_team")), F.lit(False)))
                 | (de.isNotNull() & F.coalesce(de == pos, F.lit(False))))
     bad_type = ~F.coalesce(F.col("season_type").isin("REG", "POST"), F.lit(False))
-    parsed = F.try_to_timestamp(F.concat(F.col("game_date"), F.lit("T00:00:00Z")),
-                                F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
+    parsed = utc_midnight_or_null("game_date")
     checks = [
         ("missing_key", F.col("game_id").isNull() | F.col("play_id").isNull()),
         ("nan_value", nan_any),
@@ -188,8 +187,12 @@ LATE_HOURS = 48.0
 
 
 def late_play_audit(plays: DataFrame, hours: float = LATE_HOURS) -> DataFrame:
-    """Games with rows delivered more than ``hours`` after game day (midnight UTC)."""
-    kickoff_day = utc_midnight("game_date")
+    """Games with rows delivered more than ``hours`` after game day (midnight UTC).
+
+    A row whose game_date is not a valid date cannot be judged late and is
+    left out (``validate_plays`` reports it).
+    """
+    kickoff_day = utc_midnight_or_null("game_date")
     delay_h = (F.unix_micros("loaded_at") - F.unix_micros(kickoff_day)) / 3.6e9
     return (plays.select("game_id", "season", delay_h.alias("delay"))
             .where(F.col("delay") > hours)
