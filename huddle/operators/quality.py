@@ -54,6 +54,25 @@ def merge_play_revisions(plays: DataFrame, revisions: DataFrame) -> DataFrame:
             .drop("change_type"))
 
 
+def apply_revisions(unique_plays: DataFrame, revisions: DataFrame) -> DataFrame:
+    """``merge_play_revisions`` for plays already reduced to one row per key.
+
+    Only plays whose key appears among the revisions take part in the merge;
+    the rest pass through untouched. The key set is usually small next to the
+    plays, so adaptive execution can broadcast it, and the plays are not
+    re-shuffled as a whole. Keys compare null-safely, exactly as the grouping
+    in the full merge does.
+    """
+    keys = revisions.select(*PLAY_KEY).distinct()
+    cond = (F.col("game_id").eqNullSafe(F.col("_k_game_id"))
+            & F.col("play_id").eqNullSafe(F.col("_k_play_id")))
+    renamed = keys.select(F.col("game_id").alias("_k_game_id"),
+                          F.col("play_id").alias("_k_play_id"))
+    untouched = unique_plays.join(renamed, cond, "left_anti")
+    touched = unique_plays.join(renamed, cond, "left_semi")
+    return untouched.unionByName(merge_play_revisions(touched, revisions))
+
+
 def play_output(df: DataFrame) -> DataFrame:
     return df.select([F.col(f"`{c}`") for c in PLAY_OUTPUT_COLUMNS])
 

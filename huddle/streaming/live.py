@@ -217,7 +217,9 @@ def start_revisions(stream: DataFrame, table: str, checkpoint: str,
 
 
 def store_base_plays(plays: DataFrame, table: str) -> None:
-    lk.store_table(plays, os.path.join(table, "base"))
+    """Store the plays, one row per play (latest version), partitioned by season."""
+    lk.store_table(quality.dedupe_plays(plays), os.path.join(table, "base"),
+                   partition_by="season")
 
 
 def read_revised_plays(spark: SparkSession, table: str) -> DataFrame:
@@ -225,12 +227,15 @@ def read_revised_plays(spark: SparkSession, table: str) -> DataFrame:
 
     The merge keeps the latest version per play whatever order or batching
     the corrections arrived in, and applying a correction twice changes
-    nothing, so the result depends only on the set of rows logged.
+    nothing, so the result depends only on the set of rows logged. Only plays
+    named by a correction are merged; the others are read as stored.
     """
-    base = spark.read.schema(PLAYS).parquet(os.path.join(table, "base"))
+    base_path = os.path.join(table, "base")
+    base = (spark.read.option("basePath", base_path).parquet(base_path)
+            .select([F.col(f"`{f.name}`").cast(f.dataType) for f in PLAYS.fields]))
     rev_path = os.path.join(table, "revisions")
     if lk.path_exists(spark, rev_path):
         revisions = spark.read.schema(PLAY_REVISIONS).parquet(rev_path)
     else:
         revisions = spark.createDataFrame([], PLAY_REVISIONS)
-    return quality.merge_play_revisions(base, revisions)
+    return quality.apply_revisions(base, revisions)
