@@ -49,9 +49,10 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     made = tempfile.mkdtemp(prefix="huddle-work-")
-    spark.conf.set(CHECKPOINT_CONF, made)
+    # The setting itself cannot change on a running session; registering the
+    # checkpoint directory is what later calls (and checkpoint()) read.
     spark.sparkContext.setCheckpointDir(made)
-    return made
+    return spark.sparkContext.getCheckpointDir() or made
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
