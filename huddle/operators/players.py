@@ -278,3 +278,25 @@ def player_game_kpis(plays: DataFrame, rosters: DataFrame, team_games: DataFrame
         "position", "opp_team",
         ratio("game_targets", "team_pass_attempts").alias("rec_target_share"),
         ratio("game_rush_attempts", "team_rush_attempts").alias("rush_attempt_share"))
+
+
+RED_ZONE_YARDS = 20.0
+
+
+def red_zone_usage(plays: DataFrame, line: float = RED_ZONE_YARDS) -> DataFrame:
+    """Per player and regular-season game: targets, carries and pass attempts on
+    plays starting within ``line`` yards of the opponent's goal, and the
+    touchdowns the player scored on them as receiver or rusher.
+
+    Same one-pass role expansion as the game lines; grouped by game, player id
+    and name, team, season and week.
+    """
+    near = plays.where(nan_to_null("yardline_100") <= line)
+    credited = role_plays(near, ["receiver", "rusher", "passer"])
+    role = F.col("role")
+    scored = (role != "passer") & (F.col("td_player_id") == F.col("player_id"))
+    return credited.groupBy(*GAME_KEYS).agg(
+        F.count(F.when(role == "receiver", 1)).alias("rz_targets"),
+        F.count(F.when(role == "rusher", 1)).alias("rz_carries"),
+        F.count(F.when(role == "passer", 1)).alias("rz_pass_attempts"),
+        F.count(F.when(scored, 1)).alias("rz_touchdowns"))

@@ -350,3 +350,8 @@ def player_archetype_clusters(spark: SparkSession, data_dir: str, k: int = 6) ->
 def player_points_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How steady a player's weekly points are over a season."""
     return analytics.player_points_consistency(_facts(spark, data_dir))
+
+
+def red_zone_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Red-zone targets, carries, pass attempts and touchdowns per player and game."""
+    return players.red_zone_usage(Feeds(spark, data_dir).plays())
