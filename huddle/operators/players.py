@@ -46,8 +46,8 @@ def role_plays(plays: DataFrame, roles: list[str], regular_only: bool = True) ->
     entries = F.filter(F.array(*[_role_entry(r) for r in roles]), lambda e: e.isNotNull())
     return (src.select(
         "game_id", F.col("posteam").alias("team"), "season", "week", "td_player_id",
-        "complete_pass", "interception", "fumble_lost",
-        nan_to_null("epa").alias("epa"), nan_to_null("cpoe").alias("cpoe"),
+        *[nan_to_null(c).alias(c) for c in ("complete_pass", "interception", "fumble_lost",
+                                            "epa", "cpoe")],
         F.explode(entries).alias("r"))
         .select("r.role", "game_id", "r.player_id", "r.player_name", "team", "season", "week",
                 "r.yards", "td_player_id", "complete_pass", "interception", "fumble_lost",
