@@ -1,9 +1,9 @@
 """Learned models over plays and facts, trained and scored with Spark ML.
 
-Every model splits its rows into training and held-out sets by a hash of
-``game_id`` (all plays of a game fall on one side, so no game leaks into its
-own evaluation) and returns the held-out rows with their predictions, so the
-caller can measure accuracy on data the model never saw. Training runs on the
+Every model marks one game in five as held out by a hash of ``game_id`` (all
+plays of a game fall on one side, so no game leaks into its own evaluation),
+trains on the other games, and scores every row. The ``held_out`` column lets
+the caller measure accuracy on data the model never saw. Training runs on the
 executors (Spark ML's distributed optimisers); nothing is collected.
 """
 
@@ -35,7 +35,7 @@ def _probability(pred: DataFrame, name: str) -> DataFrame:
 
 def completion_probability(plays: DataFrame) -> DataFrame:
     """Probability a targeted pass is completed, from depth, field position, down
-    and distance; held-out passes with their predicted probability."""
+    and distance; every pass with its predicted probability."""
     rows = (plays.where((F.col("pass") == 1) & F.col("receiver_player_id").isNotNull()
                         & (F.col("play_type") == "pass"))
             .select("game_id", "play_id", "season",
@@ -46,17 +46,18 @@ def completion_probability(plays: DataFrame) -> DataFrame:
                     nan_to_null("complete_pass").alias("label"))
             .dropna(subset=["air_yards", "yardline_100", "down", "ydstogo", "label"])
             .withColumn("down_code", F.least(F.greatest(F.col("down"), F.lit(1.0)), F.lit(4.0)))
-            .withColumn("holdout", is_holdout("game_id")))
+            .withColumn("held_out", is_holdout("game_id")))
     model = Pipeline(stages=[
         OneHotEncoder(inputCols=["down_code"], outputCols=["down_vec"]),
         VectorAssembler(inputCols=["air_yards", "yardline_100", "ydstogo", "down_vec"],
                         outputCol="features"),
         LogisticRegression(labelCol="label", maxIter=50, regParam=1e-4),
-    ]).fit(rows.where(~F.col("holdout")))
-    scored = model.transform(rows.where(F.col("holdout")))
+    ]).fit(rows.where(~F.col("held_out")))
+    scored = model.transform(rows)
     return (_probability(scored, "completion_prob")
             .select("game_id", "play_id", "season", "air_yards", "yardline_100", "down",
-                    "ydstogo", F.col("label").alias("complete_pass"), "completion_prob"))
+                    "ydstogo", F.col("label").alias("complete_pass"), "completion_prob",
+                    "held_out"))
 
 
 def _final_scores(schedules: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def _final_scores(schedules: DataFrame) -> DataFrame:
 def win_probability(plays: DataFrame, schedules: DataFrame) -> DataFrame:
     """The home team's chance of winning from the game state before each play,
     labelled by the published final result (ties and unscored games left out);
-    held-out plays with their predicted probability."""
+    every such play with its predicted probability."""
     home_ball = F.col("posteam_type") == "home"
     sign = F.when(home_ball, F.lit(1.0)).otherwise(F.lit(-1.0))
     remaining = nan_to_null("game_seconds_remaining")
@@ -88,16 +89,16 @@ def win_probability(plays: DataFrame, schedules: DataFrame) -> DataFrame:
              .withColumn("margin_x_time",
                          F.col("home_margin") / F.sqrt(F.col("seconds_left") / 60 + 1)))
     rows = (state.join(_final_scores(schedules), "game_id")
-            .withColumn("holdout", is_holdout("game_id")))
+            .withColumn("held_out", is_holdout("game_id")))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=["home_margin", "seconds_left", "yardline_100",
                                    "home_has_ball", "margin_x_time"], outputCol="features"),
         LogisticRegression(labelCol="home_win", maxIter=100, regParam=1e-4),
-    ]).fit(rows.where(~F.col("holdout")))
-    scored = model.transform(rows.where(F.col("holdout")))
+    ]).fit(rows.where(~F.col("held_out")))
+    scored = model.transform(rows)
     return (_probability(scored, "home_win_prob")
             .select("game_id", "play_id", "season", "home_margin", "seconds_left",
-                    "yardline_100", "home_has_ball", "home_win", "home_win_prob"))
+                    "yardline_100", "home_has_ball", "home_win", "home_win_prob", "held_out"))
 
 
 def weekly_usage(kpis: DataFrame) -> DataFrame:
@@ -119,8 +120,8 @@ def next_week_forecast(kpis: DataFrame, injuries: DataFrame) -> DataFrame:
 
     Features are the player's recent form (mean points over the last three
     weeks played, the season-to-date mean) and usage (targets, rush and pass
-    attempts, shares). A linear model is trained on weeks of training games;
-    held-out rows are returned with the forecast and the naive forecast
+    attempts, shares). A linear model is trained on the players not held out;
+    every player-week is returned with the forecast and the naive forecast
     (last week's points). A player reported 'Out' for the target week is
     forecast 0 points.
     """
@@ -143,19 +144,20 @@ def next_week_forecast(kpis: DataFrame, injuries: DataFrame) -> DataFrame:
                    .withColumn("ruled_out", F.lit(True)))
     rows = (feats.join(out_reports, ["player_id", "season", "next_week"], "left")
             .withColumn("ruled_out", F.coalesce("ruled_out", F.lit(False)))
-            .withColumn("holdout", F.pmod(F.xxhash64("player_id"), F.lit(HOLDOUT_BUCKETS)) == 0))
+            .withColumn("held_out",
+                        F.pmod(F.xxhash64("player_id"), F.lit(HOLDOUT_BUCKETS)) == 0))
     inputs = ["form3", "season_avg", "targets3", "rush3", "pass3", "target_share",
               "rush_share", "points"]
     model = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="features"),
         LinearRegression(labelCol="next_points", regParam=1e-3),
-    ]).fit(rows.where(~F.col("holdout")))
-    scored = model.transform(rows.where(F.col("holdout")))
+    ]).fit(rows.where(~F.col("held_out")))
+    scored = model.transform(rows)
     return scored.select(
         "player_id", "season", "week", "next_week", "points", "next_points", "ruled_out",
         F.when(F.col("ruled_out"), F.lit(0.0)).otherwise(F.col("prediction"))
         .alias("forecast_points"),
-        F.col("points").alias("naive_forecast"))
+        F.col("points").alias("naive_forecast"), "held_out")
 
 
 ARCHETYPE_FEATURES = ["target_share", "rush_share", "rec_yards_pg", "rush_yards_pg",

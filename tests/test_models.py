@@ -28,12 +28,15 @@ def facts(spark, data_dir):
 def test_win_probability_beats_chance_on_held_out_games(spark, mid_dir):
     out = models.win_probability(read_feed(spark, mid_dir, "plays"),
                                  read_feed(spark, mid_dir, "schedules")).toPandas()
+    assert out.held_out.any() and not out.held_out.all()
+    out = out[out.held_out]
     assert len(out) > 100
     assert auc(out.home_win.values, out.home_win_prob.values) > 0.7
 
 
 def test_completion_probability_is_calibrated(spark, mid_dir):
     out = models.completion_probability(read_feed(spark, mid_dir, "plays")).toPandas()
+    out = out[out.held_out]
     y, p = out.complete_pass.values, out.completion_prob.values
     assert abs(p.mean() - y.mean()) < 0.05
     base = y.mean()
@@ -45,6 +48,7 @@ def test_completion_probability_is_calibrated(spark, mid_dir):
 def test_forecast_beats_last_week(spark, mid_dir):
     out = models.next_week_forecast(facts(spark, mid_dir),
                                     read_feed(spark, mid_dir, "injuries")).toPandas()
+    out = out[out.held_out]
     assert len(out) > 50
     mae = np.mean(np.abs(out.forecast_points - out.next_points))
     naive = np.mean(np.abs(out.naive_forecast - out.next_points))
