@@ -73,8 +73,11 @@ def start_ingest(stream: DataFrame, lake: str, checkpoint: str,
 
 
 def read_ingested(spark: SparkSession, lake: str) -> DataFrame:
-    """Committed rows of the streamed plays lake."""
-    return spark.read.parquet(lk.dataset_path(lake, "plays"))
+    """Committed rows of the streamed plays lake, with the fixed column types
+    (partition discovery alone would read ``season`` as int)."""
+    back = spark.read.parquet(lk.dataset_path(lake, "plays"))
+    return back.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name)
+                        for f in PLAYS.fields])
 
 
 # --------------------------------------------------------------- changelog
