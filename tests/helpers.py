@@ -61,9 +61,21 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return list(rel.columns), rows_of(rel.fetchall())
 
 
+DUCK_TYPES = {"BIGINT": "bigint", "DOUBLE": "double", "VARCHAR": "string", "INTEGER": "int",
+              "BOOLEAN": "boolean", "TIMESTAMP WITH TIME ZONE": "timestamp",
+              "TIMESTAMP": "timestamp", "DATE": "date", "DECIMAL(38,9)": "decimal(38,9)",
+              "VARCHAR[]": "array<string>", "HUGEINT": "bigint"}
+
+
+def duck_types(con, sql: str) -> list[str]:
+    return [DUCK_TYPES.get(str(t), str(t)) for t in con.sql(sql).types]
+
+
 def assert_same(df, con, sql: str, name: str = "") -> None:
     cols, expected = duck_rows(con, sql)
     assert list(df.columns) == cols, f"{name}: columns {df.columns} != {cols}"
+    spark_types = [f.dataType.simpleString() for f in df.schema.fields]
+    assert spark_types == duck_types(con, sql), f"{name}: types {spark_types}"
     got = spark_rows(df)
     assert len(got) == len(expected), f"{name}: {len(got)} rows != {len(expected)}"
     for a, b in zip(got, expected):
