@@ -42,16 +42,19 @@ def ingest_plays_season(spark: SparkSession, data_dir: str, season: int | None =
 
 def ingest_rosters_season(spark: SparkSession, data_dir: str, season: int | None = None,
                           lake: str | None = None) -> DataFrame:
+    """Load one season of rosters (default: the latest) and read it back."""
     return _ingest(spark, data_dir, "rosters", season, lake)
 
 
 def ingest_injuries_season(spark: SparkSession, data_dir: str, season: int | None = None,
                            lake: str | None = None) -> DataFrame:
+    """Load one season of injury reports (default: the latest; none before 2009) and read it back."""
     return _ingest(spark, data_dir, "injuries", season, lake)
 
 
 def ingest_schedules_season(spark: SparkSession, data_dir: str, season: int | None = None,
                             lake: str | None = None) -> DataFrame:
+    """Load one season of schedules (default: the latest) and read it back."""
     return _ingest(spark, data_dir, "schedules", season, lake)
 
 
