@@ -236,10 +236,11 @@ def injured_teammate_target_share(kpis: DataFrame, injuries: DataFrame) -> DataF
     "leader out" when the latest injury report for the leader, team and week
     says 'Out'. For every other receiver of that team and position, the mean
     target share is reported for games with the leader available and games
-    with the leader out, with the change between them.
+    with the leader out, with the change between them. Players without a
+    roster position have no position group and are left out.
     """
     games = (kpis.where(F.col("player_id").isNotNull() & F.col("rec_target_share").isNotNull()
-                        & F.col("team").isNotNull())
+                        & F.col("team").isNotNull() & F.col("position").isNotNull())
              .select("player_id", "season", "week", "team", "position", "game_id",
                      "game_targets", "rec_target_share").distinct())
     totals = games.groupBy("season", "team", "position", "player_id").agg(

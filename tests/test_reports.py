@@ -24,7 +24,8 @@ def test_injured_teammate_shares_match_pandas(spark, kpis_and_injuries):
     kpis, injuries = kpis_and_injuries
     got = analytics.injured_teammate_target_share(kpis, injuries).toPandas()
     k = kpis.toPandas()
-    k = k[k.player_id.notna() & k.rec_target_share.notna() & k.team.notna()]
+    k = k[k.player_id.notna() & k.rec_target_share.notna() & k.team.notna()
+          & k.position.notna()]
     k = k[["player_id", "season", "week", "team", "position", "game_id", "game_targets",
            "rec_target_share"]].drop_duplicates()
     status = quality.latest_injury_status(injuries).toPandas()
