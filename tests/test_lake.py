@@ -116,3 +116,33 @@ def test_csv_feed_with_na_loads_typed(spark, scratch):
     back = lk.read_lake(spark, scratch, "rosters").collect()
     assert [(r.season, r.team, r.gsis_id, r.years_exp, r.position) for r in back] == [
         (2021, "BBBB", None, None, None)]
+
+
+def test_day_table_is_replaced_whole(spark, small_dir, scratch):
+    from huddle.operators import staging
+    plays = read_feed(spark, small_dir, "plays")
+    lk.partition_plays_by_day(staging.stage_plays(plays), scratch)
+    fewer = plays.where(F.col("week") == plays.agg(F.min("week")).first()[0])
+    lk.partition_plays_by_day(staging.stage_plays(fewer), scratch)
+    assert spark.read.parquet(scratch).count() == fewer.count()
+
+
+def test_validation_splits_every_row(spark, odd_dir, scratch):
+    out = storage_jobs.validate_plays(spark, odd_dir, path=scratch)
+    clean = spark.read.parquet(os.path.join(scratch, "clean")).count()
+    quarantined = spark.read.parquet(os.path.join(scratch, "quarantine"))
+    assert clean + quarantined.count() == read_feed(spark, odd_dir, "plays").count()
+    assert quarantined.where(F.size("failed_checks") == 0).count() == 0
+    assert out.count() == quarantined.select(F.explode("failed_checks")).count()
+
+
+def test_staged_views_are_published(spark, small_dir):
+    from huddle.plans import jobs
+    jobs.stage_plays(spark, small_dir)
+    jobs.stage_rosters(spark, small_dir)
+    jobs.stage_injuries(spark, small_dir)
+    staged = spark.table("stg_plays")
+    assert "DRIVE" in staged.columns and "game_timestamp" in staged.columns
+    assert len(staged.columns) == 80
+    assert spark.table("stg_rosters").count() == read_feed(spark, small_dir, "rosters").count()
+    assert "off_def" in spark.table("stg_injuries").columns
