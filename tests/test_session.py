@@ -22,3 +22,10 @@ def test_ship_package_runs_once(spark):
     ship_package(spark)
     assert spark.conf.get("spark.huddle.package.shipped") == "true"
     ship_package(spark)
+
+
+def test_command_line_lists_every_job():
+    from huddle.__main__ import available
+    jobs = available()
+    assert "player_game_kpis" in jobs and "refresh_season" in jobs
+    assert len(jobs) >= 70
