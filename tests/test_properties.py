@@ -120,3 +120,59 @@ def test_facts_ignore_partitioning_and_post_season(spark, rows, parts):
     regular = plays.where("season_type = 'REG'")
     assert spark_rows(players.player_game_kpis(regular, rosters,
                                                teams.team_game_stats(regular))) == base
+
+
+STAMPS = ["2021-09-12 20:00:00", "2021-09-13 08:00:00", "2021-09-20 08:00:00"]
+
+
+@st.composite
+def versioned_plays(draw):
+    """Made-up plays and corrections with tied delivery times, deletes and repeats."""
+    import datetime as dt
+    keys = [("G1", 1.0), ("G1", 2.0), ("G2", 1.0), ("G2", 3.0)]
+
+    def version(key, extra):
+        row = {"game_id": key[0], "play_id": key[1], "season": 2021, "week": 1,
+               "season_type": "REG", "home_team": "AAAA", "away_team": "BBBB",
+               "game_date": "2021-09-12", "old_game_id": 1, "stadium_id": "S1",
+               "loaded_at": dt.datetime.fromisoformat(draw(st.sampled_from(STAMPS))),
+               "yards_gained": draw(st.sampled_from([None, 1.0, 5.0, float("nan")])),
+               "posteam": draw(st.sampled_from(["AAAA", "BBBB", None])),
+               "desc": draw(st.sampled_from(["run", "pass", None]))}
+        row.update(extra)
+        return row
+
+    plays = [version(draw(st.sampled_from(keys)), {}) for _ in range(draw(st.integers(1, 8)))]
+    plays += [dict(plays[0])] * draw(st.integers(0, 2))
+    revs = [version(draw(st.sampled_from(keys + [("G3", 9.0)])),
+                    {"change_type": draw(st.sampled_from(["update", "delete", "insert"]))})
+            for _ in range(draw(st.integers(0, 8)))]
+    return plays, revs
+
+
+@SETTINGS
+@given(data=versioned_plays())
+def test_dedupe_and_merge_match_sql_on_ties(spark, data):
+    from huddle.operators import quality
+    from huddle.schemas import PLAY_REVISIONS
+    rows, rev_rows = data
+    plays = make_plays(spark, rows)
+    names = [f.name for f in PLAY_REVISIONS.fields]
+    revs = spark.createDataFrame([tuple(r.get(n) for n in names) for r in rev_rows],
+                                 PLAY_REVISIONS)
+    folder = tempfile.mkdtemp(prefix="props-", dir=spark.conf.get("spark.checkpoint.dir"))
+    plays.coalesce(1).write.parquet(os.path.join(folder, "plays.parquet"))
+    revs.coalesce(1).write.parquet(os.path.join(folder, "play_revisions.parquet"))
+    con = duckdb.connect()
+    con.sql("SET TimeZone = 'UTC'")
+    for t in ("plays", "play_revisions"):
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet/*.parquet')")
+    for name, frame in (("dedupe_plays", quality.play_output(quality.dedupe_plays(plays))),
+                        ("merge_play_revisions",
+                         quality.play_output(quality.merge_play_revisions(plays, revs)))):
+        cols, expected = duck_rows(con, sql.statement(name))
+        assert list(frame.columns) == cols
+        assert spark_rows(frame) == expected, name
+    unique = quality.dedupe_plays(plays)
+    assert spark_rows(quality.play_output(quality.apply_revisions(unique, revs))) == \
+        spark_rows(quality.play_output(quality.merge_play_revisions(plays, revs)))
