@@ -29,3 +29,17 @@ def test_command_line_lists_every_job():
     jobs = available()
     assert "player_game_kpis" in jobs and "refresh_season" in jobs
     assert len(jobs) >= 70
+
+
+def test_command_line_run_writes_a_result(spark, small_dir, scratch):
+    import os
+    import subprocess
+    import sys
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    out = os.path.join(scratch, "standings")
+    env = dict(os.environ, PYTHONPATH=root + os.pathsep + os.environ.get("PYTHONPATH", ""))
+    done = subprocess.run([sys.executable, "-m", "huddle", "run", "season_standings",
+                           "--data", small_dir, "--out", out], env=env, cwd=root,
+                          capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert spark.read.parquet(out).count() > 0
