@@ -176,3 +176,37 @@ def test_dedupe_and_merge_match_sql_on_ties(spark, data):
     unique = quality.dedupe_plays(plays)
     assert spark_rows(quality.play_output(quality.apply_revisions(unique, revs))) == \
         spark_rows(quality.play_output(quality.merge_play_revisions(plays, revs)))
+
+
+PLAY_QUERIES = ["team_passing_games", "team_rushing_games", "team_fumble_games",
+                "team_pressure_games", "player_receiving_games", "player_rushing_games",
+                "player_passing_games", "drive_summary", "team_play_tendencies",
+                "role_yardage_counts", "scrimmage_yards", "red_zone_usage", "game_index",
+                "points_vs_target_share", "weekly_position_rankings", "week_over_week_points",
+                "top_fantasy_games", "team_season_summary"]
+
+
+@settings(max_examples=4, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow,
+                                 HealthCheck.data_too_large])
+@given(rows=play_sets(), yardlines=st.lists(st.sampled_from([5.0, 15.0, 35.0, None]),
+                                            min_size=50, max_size=50),
+       downs=st.lists(st.sampled_from([1.0, 2.0, 3.0, None]), min_size=50, max_size=50))
+def test_play_queries_match_sql_on_random_plays(spark, rows, yardlines, downs):
+    from huddle.plans import jobs
+    for i, r in enumerate(rows):
+        r.update(yardline_100=yardlines[i % 50], down=downs[i % 50],
+                 drive=float(i % 3) if i % 4 else None, touchdown=float(i % 2),
+                 td_team=r["posteam"], yards_gained=r.get("rushing_yards"))
+    folder = tempfile.mkdtemp(prefix="props-", dir=spark.conf.get("spark.checkpoint.dir"))
+    make_plays(spark, rows).coalesce(1).write.parquet(os.path.join(folder, "plays.parquet"))
+    roster(spark).coalesce(1).write.parquet(os.path.join(folder, "rosters.parquet"))
+    con = duckdb.connect()
+    con.sql("SET TimeZone = 'UTC'")
+    for t in ("plays", "rosters"):
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet/*.parquet')")
+    for name in PLAY_QUERIES:
+        frame = getattr(jobs, name)(spark, folder)
+        cols, expected = duck_rows(con, sql.statement(name))
+        assert list(frame.columns) == cols, name
+        assert spark_rows(frame) == expected, name
