@@ -90,3 +90,20 @@ def test_revisions_in_any_batching_equal_merge(spark, small_dir, scratch):
     merged = quality.play_output(quality.merge_play_revisions(
         read_feed(spark, small_dir, "plays"), revs))
     assert spark_rows(out) == spark_rows(merged)
+
+
+def test_hourly_volume_after_restart_equals_one_run(spark, small_dir, scratch):
+    plays = read_feed(spark, small_dir, "plays")
+    paths = split_feed(spark, plays, os.path.join(scratch, "staged"), 3)
+    landing = os.path.join(scratch, "landing")
+    land(paths, landing, 1)
+    work = os.path.join(scratch, "w1")
+    stream_jobs.hourly_play_volume(spark, small_dir, work=work, source=landing)
+    land(paths, landing, 3)
+    resumed = stream_jobs.hourly_play_volume(spark, small_dir, work=work, source=landing)
+    again = stream_jobs.hourly_play_volume(spark, small_dir, work=work, source=landing)
+    fresh = stream_jobs.hourly_play_volume(spark, small_dir, work=os.path.join(scratch, "w2"),
+                                           source=landing)
+    assert spark_rows(resumed) == spark_rows(fresh) == spark_rows(again)
+    timed = plays.where(F.col("time_of_day").try_cast("timestamp").isNotNull()).count()
+    assert resumed.agg(F.sum("plays")).first()[0] == timed
