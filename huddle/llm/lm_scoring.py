@@ -74,7 +74,8 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
                 if len(found) > 300_000:
                     yield told()
                     found = Counter()
-        yield told()
+        if found:
+            yield told()
 
     counted = docs.select(F.col(text_col).alias("text")).mapInPandas(count, "word string, symbol int, times long")
     return counted.groupBy("word", "symbol").agg(F.sum("times").alias("times"))
