@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -134,6 +135,12 @@ class TokenCounter:
             self.known, self.chars = {}, 0
 
 
+@lru_cache(1)
+def token_counter(definition: str) -> TokenCounter:
+    """One for all tasks of a worker, so that what it remembers serves them all."""
+    return TokenCounter(definition)
+
+
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512, text_col: str = "text") -> DataFrame:
     """``docs`` with ``n_bytes`` in UTF-8, ``n_tokens`` and ``over_limit``, whether those exceed ``limit``.
 
@@ -142,7 +149,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512, text_col: st
     sent = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        counter = TokenCounter(sent.value)
+        counter = token_counter(sent.value)
         for texts in batches:
             texts = [t or "" for t in texts]
             tokens = np.array(counter(texts), np.int64)
