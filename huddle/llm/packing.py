@@ -9,7 +9,8 @@ fills sequences whose lengths are powers of two, so that no sequence needs paddi
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -34,22 +35,39 @@ class WordTokenizer:
     def __init__(self, definition: str, most_chars: int = 1 << 23):
         from tokenizers import Tokenizer
 
-        self.encode = Tokenizer.from_str(definition).encode_batch_fast
+        self.encode = Tokenizer.from_str(definition).encode
         self.most_chars, self.chars, self.known = most_chars, 0, {}
 
-    def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
+    def __call__(self, texts: Iterable[str], batch_chars: int = 1 << 22) -> Iterator[np.ndarray]:
+        waiting, chars = [], 0
         for text in texts:
-            parts = []
-            for piece in pieces(text):
-                words = piece.replace("\n", " ").split(" ")
-                if new := list(set(words).difference(self.known)):
-                    for word, found in zip(new, self.encode(new, add_special_tokens=False)):
-                        self.known[word] = np.array(found.ids, "<u4").tobytes()
-                        self.chars += len(word)
-                parts.append(b"".join(map(self.known.__getitem__, words)))
-                if self.chars > self.most_chars:
-                    self.known, self.chars = {}, 0
-            yield np.frombuffer(b"".join(parts), "<u4")
+            waiting.append([p.replace("\n", " ").split(" ") for p in pieces(text)])
+            chars += len(text)
+            if chars > batch_chars:
+                yield from self._ids(waiting)
+                waiting, chars = [], 0
+        yield from self._ids(waiting)
+
+    def _ids(self, texts: list[list[list[str]]]) -> Iterator[np.ndarray]:
+        if self.chars > self.most_chars:
+            self.known, self.chars = {}, 0
+        new = {w for t in texts for words in t for w in words}.difference(self.known)
+        # a stop or comma behind a letter is always a token of its own
+        marked = {w for w in new if w[-1:] in (".", ",") and w[-2:-1].isalpha()}
+        if bare := list((new - marked).union(*((w[:-1], w[-1]) for w in marked)).difference(self.known)):
+            found = self.encode(bare, is_pretokenized=True, add_special_tokens=False)
+            ids, ends = np.array(found.ids, "<u4").tobytes(), np.bincount(found.word_ids, minlength=len(bare)).cumsum() * 4
+            self.known.update(zip(bare, map(ids.__getitem__, map(slice, [0, *ends.tolist()], ends.tolist()))))
+        self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in marked)
+        self.chars += sum(map(len, new))
+        for text in texts:
+            yield np.frombuffer(b"".join([i for words in text for i in map(self.known.__getitem__, words)]), "<u4")
+
+
+@lru_cache(1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """One for all tasks of a worker, so that what it remembers serves them all."""
+    return WordTokenizer(definition)
 
 
 class Bm25Index:
@@ -141,7 +159,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int
     sent = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = WordTokenizer(sent.value), np.array([end_id], "<u4")
+        encode, end = word_tokenizer(sent.value), np.array([end_id], "<u4")
         sequence = TaskContext.get().partitionId() << 40
         ids, held, tokens = [], [], 0
 
