@@ -78,7 +78,7 @@ def pieces(text: str, size: int = 1 << 20) -> Iterator[str]:
 class WordCache(dict):
     """Remembers what ``make`` gives for a word; ``trim`` empties it once it holds too much."""
 
-    def __init__(self, make: Callable, most_chars: int = 1 << 23):
+    def __init__(self, make: Callable, most_chars: int = 1 << 21):
         super().__init__()
         self.make, self.most_chars, self.chars = make, most_chars, 0
 

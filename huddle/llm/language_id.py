@@ -35,35 +35,42 @@ class LanguageModel:
     def __init__(self, counts: dict[str, Counter], longest: int = 5):
         """counts: how often each language has each word."""
         self.languages, self.longest = sorted(counts), longest
-        grams: list[dict[str, Counter]] = [{} for _ in range(longest + 1)]
-        for lang, words in counts.items():
-            for n in range(1, longest + 1):
-                found = grams[n][lang] = Counter()
+        self.words, self.grams = self._logs(counts, 1), [None]
+        for n in range(1, longest + 1):
+            grams = {lang: Counter() for lang in counts}
+            for lang, words in counts.items():
                 for word, times in words.items():
                     for gram in self._grams(word, n):
-                        found[gram] += times
-        self.words = self._logs(counts, 1)
-        self.grams = [None, *(self._logs(g, 3) for g in grams[1:])]
+                        grams[lang][gram] += times
+            self.grams.append(self._logs(grams, 3))
 
     @staticmethod
     def _grams(word: str, n: int) -> list[str]:
         word = f" {word} " if n > 1 else word
         return [word[i:i + n] for i in range(len(word) - n + 1)]
 
-    def _logs(self, counts: dict[str, Counter], least: int) -> dict[str, np.ndarray]:
-        """What a language lacks counts as half an occurrence there."""
+    def _logs(self, counts: dict[str, Counter], least: int) -> tuple[dict[str, int], np.ndarray]:
+        """The row of each known key, and a row of log frequencies for it.
+
+        What a language lacks counts as half an occurrence there.
+        """
         total = [math.log(sum(counts[x].values()) + 1) for x in self.languages]
-        known = {k for c in counts.values() for k, n in c.items() if n >= least}
-        return {k: np.array([math.log(counts[x][k] or 0.5) - t
-                             for x, t in zip(self.languages, total)], np.float32) for k in known}
+        known = sorted({k for c in counts.values() for k, n in c.items() if n >= least})
+        logs = np.empty((len(known), len(self.languages)), np.float32)
+        for i, (lang, of_all) in enumerate(zip(self.languages, total)):
+            times = np.fromiter((counts[lang].get(k, 0.5) for k in known), np.float32, len(known))
+            logs[:, i] = np.log(times) - of_all
+        return dict(zip(known, range(len(known)))), logs
 
     def word_score(self, word: str) -> np.ndarray:
         """Log frequency by language; zeros if not even a character is known."""
-        if (known := self.words.get(word)) is not None:
-            return known
+        rows, logs = self.words
+        if (row := rows.get(word)) is not None:
+            return logs[row]
         for n in range(self.longest, 0, -1):
-            if found := [g for x in self._grams(word, n) if (g := self.grams[n].get(x)) is not None]:
-                return np.mean(found, axis=0)
+            rows, logs = self.grams[n]
+            if found := [g for x in self._grams(word, n) if (g := rows.get(x)) is not None]:
+                return logs[found].mean(axis=0)
         return np.zeros(len(self.languages), np.float32)
 
 

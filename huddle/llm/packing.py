@@ -32,7 +32,7 @@ class WordTokenizer:
     those of its words in turn.
     """
 
-    def __init__(self, definition: str, most_chars: int = 1 << 23):
+    def __init__(self, definition: str, most_chars: int = 1 << 21):
         from tokenizers import Tokenizer
 
         self.encode = Tokenizer.from_str(definition).encode

@@ -104,7 +104,7 @@ class MergeTable:
 class TokenCounter:
     """Counts the tokens of texts, remembering the pre-tokens it has met."""
 
-    def __init__(self, definition: str, most_chars: int = 1 << 23):
+    def __init__(self, definition: str, most_chars: int = 1 << 21):
         self.table, self.find = MergeTable(definition), regex.compile(PRE_TOKENS).findall
         self.special = regex.compile("|".join(map(regex.escape, self.table.special)) or r"(?!)")
         self.most_chars, self.chars, self.known = most_chars, 0, {}
