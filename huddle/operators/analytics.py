@@ -218,16 +218,6 @@ def receiver_game_facts(receiving: DataFrame) -> DataFrame:
         .withColumn("target_share", ratio("game_targets", "team_targets")))
 
 
-def order_by_game(df: DataFrame) -> DataFrame:
-    """Rows in ascending game id (a range-partitioned global sort)."""
-    return df.orderBy("game_id")
-
-
-def order_by_points(kpis: DataFrame) -> DataFrame:
-    """Fact rows from the highest PPR score down."""
-    return kpis.orderBy(F.desc("fantasy_points_ppr"))
-
-
 def injured_teammate_target_share(kpis: DataFrame, injuries: DataFrame) -> DataFrame:
     """How a receiver's target share moves in weeks a leading teammate is ruled out.
 
@@ -265,12 +255,12 @@ def injured_teammate_target_share(kpis: DataFrame, injuries: DataFrame) -> DataF
         .withColumn("share_change", F.col("share_leader_out") - F.col("share_with_leader")))
 
 
-def player_points_consistency(kpis: DataFrame, min_weeks: int = 2) -> DataFrame:
+def player_points_consistency(kpis: DataFrame) -> DataFrame:
     """How steady a player's weekly points are over a season.
 
-    Per (player_id, season) with at least ``min_weeks`` weeks: weeks played,
-    mean and sample standard deviation of weekly points, the share of weeks
-    with at least 10 points, and the weakest and best week.
+    Per (player_id, season): weeks played, mean and sample standard deviation of
+    weekly points (NULL for a single week), the share of weeks with at least 10
+    points, and the weakest and best week.
     """
     weekly = weekly_points(kpis, by_position=False)
     return (weekly.groupBy("player_id", "season").agg(
@@ -279,5 +269,4 @@ def player_points_consistency(kpis: DataFrame, min_weeks: int = 2) -> DataFrame:
         F.stddev_samp("points").alias("stddev_points"),
         F.avg(F.when(F.round("points", 9) >= 10, 1.0).otherwise(0.0)).alias("share_10_plus"),
         F.min("points").alias("worst_week"),
-        F.max("points").alias("best_week"))
-        .where(F.col("weeks") >= min_weeks))
+        F.max("points").alias("best_week")))

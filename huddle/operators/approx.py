@@ -55,9 +55,11 @@ def top_targeted_receivers(plays: DataFrame, share: float = 0.01) -> DataFrame:
                     "season_targets"))
 
 
-def sample_plays_by_season(plays: DataFrame, fraction: float = 0.01, seed: int = 7
-                           ) -> DataFrame:
-    """Bernoulli sample: every row (repeats included) kept independently with
-    probability ``fraction``, so each season gets the same expected fraction.
-    Deterministic for the same input, fraction and seed."""
-    return plays.sample(withReplacement=False, fraction=fraction, seed=seed)
+def sample_rows(scan: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """Every row of the files that ``scan`` reads (repeats included) with probability ``fraction``.
+
+    A hash of the seed, the file's name and the row's place in it decides, so the same files give
+    the same sample however Spark splits them.
+    """
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 30))
+    return scan.where(drawn < int(fraction * (1 << 30)))

@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from huddle.functions.expressions import nan_to_null, ratio
+from huddle.operators.quality import latest_injury_status
 
 HOLDOUT_BUCKETS = 5  # one bucket in five is held out
 
@@ -35,7 +36,9 @@ def _probability(pred: DataFrame, name: str) -> DataFrame:
 
 def completion_probability(plays: DataFrame) -> DataFrame:
     """Probability a targeted pass is completed, from depth, field position, down
-    and distance; every pass with its predicted probability."""
+    and distance; every targeted pass with its predicted probability.
+
+    A missing measure counts as the mean one, a missing down as a case of its own."""
     rows = (plays.where((F.col("pass") == 1) & F.col("receiver_player_id").isNotNull()
                         & (F.col("play_type") == "pass"))
             .select("game_id", "play_id", "season",
@@ -44,15 +47,17 @@ def completion_probability(plays: DataFrame) -> DataFrame:
                     nan_to_null("down").alias("down"),
                     nan_to_null("ydstogo").alias("ydstogo"),
                     nan_to_null("complete_pass").alias("label"))
-            .dropna(subset=["air_yards", "yardline_100", "down", "ydstogo", "label"])
-            .withColumn("down_code", F.least(F.greatest(F.col("down"), F.lit(1.0)), F.lit(4.0)))
+            .withColumn("down_code", F.coalesce(F.least(F.greatest("down", F.lit(1.0)), F.lit(4.0)),
+                                                F.lit(0.0)))
             .withColumn("held_out", is_holdout("game_id")))
+    measures = ["air_yards", "yardline_100", "ydstogo"]
     model = Pipeline(stages=[
-        OneHotEncoder(inputCols=["down_code"], outputCols=["down_vec"]),
-        VectorAssembler(inputCols=["air_yards", "yardline_100", "ydstogo", "down_vec"],
+        OneHotEncoder(inputCols=["down_code"], outputCols=["down_vec"], handleInvalid="keep"),
+        Imputer(inputCols=measures, outputCols=[f"{c}_known" for c in measures]),
+        VectorAssembler(inputCols=[*(f"{c}_known" for c in measures), "down_vec"],
                         outputCol="features"),
         LogisticRegression(labelCol="label", maxIter=50, regParam=1e-4),
-    ]).fit(rows.where(~F.col("held_out")))
+    ]).fit(rows.where(~F.col("held_out") & F.col("label").isNotNull()))
     scored = model.transform(rows)
     return (_probability(scored, "completion_prob")
             .select("game_id", "play_id", "season", "air_yards", "yardline_100", "down",
@@ -73,8 +78,8 @@ def _final_scores(schedules: DataFrame) -> DataFrame:
 
 def win_probability(plays: DataFrame, schedules: DataFrame) -> DataFrame:
     """The home team's chance of winning from the game state before each play,
-    labelled by the published final result (ties and unscored games left out);
-    every such play with its predicted probability."""
+    learned from games with a published winner; every play of known state with its
+    predicted probability. ``home_win`` is NULL for other games."""
     home_ball = F.col("posteam_type") == "home"
     sign = F.when(home_ball, F.lit(1.0)).otherwise(F.lit(-1.0))
     remaining = nan_to_null("game_seconds_remaining")
@@ -88,13 +93,13 @@ def win_probability(plays: DataFrame, schedules: DataFrame) -> DataFrame:
              # The margin matters more as the clock runs down.
              .withColumn("margin_x_time",
                          F.col("home_margin") / F.sqrt(F.col("seconds_left") / 60 + 1)))
-    rows = (state.join(_final_scores(schedules), "game_id")
+    rows = (state.join(_final_scores(schedules), "game_id", "left")
             .withColumn("held_out", is_holdout("game_id")))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=["home_margin", "seconds_left", "yardline_100",
                                    "home_has_ball", "margin_x_time"], outputCol="features"),
         LogisticRegression(labelCol="home_win", maxIter=100, regParam=1e-4),
-    ]).fit(rows.where(~F.col("held_out")))
+    ]).fit(rows.where(~F.col("held_out") & F.col("home_win").isNotNull()))
     scored = model.transform(rows)
     return (_probability(scored, "home_win_prob")
             .select("game_id", "play_id", "season", "home_margin", "seconds_left",
@@ -116,14 +121,15 @@ def weekly_usage(kpis: DataFrame) -> DataFrame:
 
 
 def next_week_forecast(kpis: DataFrame, injuries: DataFrame) -> DataFrame:
-    """Forecast each player's points in the next week they play.
+    """Forecast each player's points in the next week they play, or may play.
 
     Features are the player's recent form (mean points over the last three
     weeks played, the season-to-date mean) and usage (targets, rush and pass
     attempts, shares). A linear model is trained on the players not held out;
     every player-week is returned with the forecast and the naive forecast
-    (last week's points). A player reported 'Out' for the target week is
-    forecast 0 points.
+    (last week's points). For a player's latest week of a season the target is the
+    week after it, whose ``next_points`` are not known (NULL). A player whose latest
+    report for the target week is 'Out' is forecast 0 points.
     """
     weekly = weekly_usage(kpis)
     order = Window.partitionBy("player_id", "season").orderBy("week")
@@ -135,10 +141,9 @@ def next_week_forecast(kpis: DataFrame, injuries: DataFrame) -> DataFrame:
              .withColumn("targets3", F.avg("targets").over(recent))
              .withColumn("rush3", F.avg("rush_attempts").over(recent))
              .withColumn("pass3", F.avg("pass_attempts").over(recent))
-             .withColumn("next_week", F.lead("week").over(order))
-             .withColumn("next_points", F.lead("points").over(order))
-             .where(F.col("next_week").isNotNull()))
-    out_reports = (injuries.where(F.col("report_status") == "Out")
+             .withColumn("next_week", F.coalesce(F.lead("week").over(order), F.col("week") + 1))
+             .withColumn("next_points", F.lead("points").over(order)))
+    out_reports = (latest_injury_status(injuries).where(F.col("report_status") == "Out")
                    .select(F.col("gsis_id").alias("player_id"), "season",
                            F.col("week").alias("next_week")).distinct()
                    .withColumn("ruled_out", F.lit(True)))
@@ -151,7 +156,7 @@ def next_week_forecast(kpis: DataFrame, injuries: DataFrame) -> DataFrame:
     model = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="features"),
         LinearRegression(labelCol="next_points", regParam=1e-3),
-    ]).fit(rows.where(~F.col("held_out")))
+    ]).fit(rows.where(~F.col("held_out") & F.col("next_points").isNotNull()))
     scored = model.transform(rows)
     return scored.select(
         "player_id", "season", "week", "next_week", "points", "next_points", "ruled_out",

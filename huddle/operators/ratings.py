@@ -29,7 +29,7 @@ def decided_games(schedules: DataFrame, regular_only: bool) -> DataFrame:
     return games
 
 
-def connected_groups(edges: DataFrame, scope: list[str], max_rounds: int = 64) -> DataFrame:
+def connected_groups(edges: DataFrame, scope: list[str]) -> DataFrame:
     """Label every node with the smallest node id reachable from it.
 
     ``edges`` has ``scope`` columns plus ``a`` and ``b`` (undirected). Returns
@@ -44,7 +44,7 @@ def connected_groups(edges: DataFrame, scope: list[str], max_rounds: int = 64) -
             .distinct())
     labels = both.select(*scope, F.col("a").alias("team")).distinct() \
         .withColumn("group", F.col("team"))
-    for i in range(max_rounds):
+    while True:
         spread = (both.join(labels.withColumnRenamed("team", "a"), scope + ["a"])
                   .select(*scope, F.col("b").alias("team"), "group"))
         new = (labels.unionByName(spread).groupBy(*scope, "team")
@@ -53,8 +53,7 @@ def connected_groups(edges: DataFrame, scope: list[str], max_rounds: int = 64) -
                    .where(F.col("group") != F.col("old")).limit(1).count())
         labels = new
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def _team_edges(games: DataFrame, scope: list[str]) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huddle.functions.expressions import nan_to_null, position_unit, utc_midnight, without_nan
+from huddle.functions.expressions import position_unit, utc_midnight, without_nan
 from huddle.schemas import ROSTERS
 
 STAGED_PLAY_OUTPUT = [
@@ -43,14 +43,9 @@ def stage_injuries(raw: DataFrame) -> DataFrame:
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` as a session view other jobs read by name; returns the view."""
     df.createOrReplaceTempView(name)
-    spark = SparkSession.getActiveSession() or df.sparkSession
-    return spark.table(name)
+    return df.sparkSession.table(name)
 
 
 def game_index(plays: DataFrame) -> DataFrame:
     """Each (game_id, season, week) once, over all season types."""
     return plays.select("game_id", "season", "week").distinct()
-
-
-def clean_measure(name: str) -> F.Column:
-    return nan_to_null(name).alias(name)

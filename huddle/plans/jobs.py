@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from huddle.operators import (analytics, approx, games, models, players, quality, ratings,
                               staging, teams)
-from huddle.sources.feeds import Feeds
+from huddle.plans.storage_jobs import player_facts
+from huddle.schemas import PLAYS
+from huddle.sources.feeds import Feeds, conform, read_raw
 
 
 # ---------------------------------------------------------------- team lines
@@ -38,8 +40,8 @@ def team_pressure_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_game_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Own and opponent offence per team and regular-season game (31 columns)."""
-    return teams.team_game_stats(Feeds(spark, data_dir).plays())
+    """Own and opponent offence per team and regular-season game, published as ``team_game_stats``."""
+    return staging.publish_view(teams.team_game_stats(Feeds(spark, data_dir).plays()), "team_game_stats")
 
 
 def team_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,14 +67,8 @@ def player_passing_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_game_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The player fact table (lazy; ``storage_jobs.store_player_facts`` stores it)."""
-    feeds = Feeds(spark, data_dir)
-    plays = feeds.plays()
-    return players.player_game_kpis(plays, feeds.rosters(), teams.team_game_stats(plays))
-
-
-def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return player_game_kpis(spark, data_dir)
+    """The player fact table, stored by season and rebuilt when the feeds have changed."""
+    return player_facts(spark, data_dir)
 
 
 def _latest_season(df: DataFrame) -> int | None:
@@ -181,7 +177,7 @@ def scrimmage_yards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def role_yardage_counts(spark: SparkSession, data_dir: str, role: str | None = None
                         ) -> DataFrame:
-    """Per role, player and game (grouped without week): plays carrying a yardage"""
+    """Plays that carry a yardage, and the yards, per role, player and game."""
     return players.role_yardage_counts(Feeds(spark, data_dir).plays(),
                                        [role] if role else None)
 
@@ -198,7 +194,7 @@ def top_receiver_games(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
 
 def top_fantasy_games(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k highest-scoring player games, ranked 1..k."""
-    return analytics.top_fantasy_games(_facts(spark, data_dir), k)
+    return analytics.top_fantasy_games(player_facts(spark, data_dir), k)
 
 
 def slice_player_facts(spark: SparkSession, data_dir: str, season: int | None = None,
@@ -207,7 +203,7 @@ def slice_player_facts(spark: SparkSession, data_dir: str, season: int | None =
     """Dashboard slice; without a season the latest season in the plays is used."""
     if season is None:
         season = _latest_season(Feeds(spark, data_dir).plays().where(F.col("season_type") == "REG"))
-    return analytics.slice_facts(_facts(spark, data_dir), season, week, position, player_id)
+    return analytics.slice_facts(player_facts(spark, data_dir), season, week, position, player_id)
 
 
 DEFAULT_NAME_FRAGMENT = "ar"
@@ -216,13 +212,13 @@ DEFAULT_NAME_FRAGMENT = "ar"
 def find_player(spark: SparkSession, data_dir: str, text: str = DEFAULT_NAME_FRAGMENT
                 ) -> DataFrame:
     """Distinct (player_id, player_name) whose name contains ``text``, ignoring case."""
-    return analytics.find_player(_facts(spark, data_dir), text)
+    return analytics.find_player(player_facts(spark, data_dir), text)
 
 
 def player_weekly_points(spark: SparkSession, data_dir: str, player_id: str | None = None
                          ) -> DataFrame:
     """One player's weekly points; without an id, the season's top scorer is shown."""
-    facts = _facts(spark, data_dir)
+    facts = player_facts(spark, data_dir)
     if player_id is None:
         top = (facts.where(F.col("player_id").isNotNull()).groupBy("player_id")
                .agg(F.sum("fantasy_points_ppr").alias("p"))
@@ -233,18 +229,18 @@ def player_weekly_points(spark: SparkSession, data_dir: str, player_id: str | No
 
 def points_by_week_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points per (season, week, position) plus whole-season rows (week NULL)."""
-    return analytics.points_by_week_position(_facts(spark, data_dir))
+    return analytics.points_by_week_position(player_facts(spark, data_dir))
 
 
 def points_distribution(spark: SparkSession, data_dir: str, by: str = "position",
                         width: float = 5.0) -> DataFrame:
     """Histogram of weekly points per season and position (or player)."""
-    return analytics.points_distribution(_facts(spark, data_dir), by, width)
+    return analytics.points_distribution(player_facts(spark, data_dir), by, width)
 
 
 def points_vs_target_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per player and season: games, total points, targets and mean target share."""
-    return analytics.points_vs_target_share(_facts(spark, data_dir))
+    return analytics.points_vs_target_share(player_facts(spark, data_dir))
 
 
 def target_points_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,27 +250,27 @@ def target_points_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_position_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank players within (season, week, position) by weekly points; ties share a rank."""
-    return analytics.weekly_position_rankings(_facts(spark, data_dir))
+    return analytics.weekly_position_rankings(player_facts(spark, data_dir))
 
 
 def points_allowed_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points each defence allowed to each position per season, with games and per game."""
-    return analytics.points_allowed_by_position(_facts(spark, data_dir))
+    return analytics.points_allowed_by_position(player_facts(spark, data_dir))
 
 
 def rolling_target_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Target share averaged over the current and previous ``games - 1`` games of the season."""
-    return analytics.rolling_target_share(_facts(spark, data_dir))
+    return analytics.rolling_target_share(player_facts(spark, data_dir))
 
 
 def week_over_week_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's weekly points beside the previous week they played, with the change."""
-    return analytics.week_over_week_points(_facts(spark, data_dir))
+    return analytics.week_over_week_points(player_facts(spark, data_dir))
 
 
 def player_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season totals per player: games, points and yardage by role."""
-    return analytics.player_season_totals(_facts(spark, data_dir))
+    return analytics.player_season_totals(player_facts(spark, data_dir))
 
 
 # ---------------------------------------------------------------- estimates
@@ -286,7 +282,7 @@ def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_points_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p50/p90/p99 of weekly points per season and position; n is exact."""
-    return approx.approx_points_quantiles(_facts(spark, data_dir))
+    return approx.approx_points_quantiles(player_facts(spark, data_dir))
 
 
 def approx_top_targeted_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,9 +292,9 @@ def approx_top_targeted_receivers(spark: SparkSession, data_dir: str) -> DataFra
 
 def sample_plays_by_season(spark: SparkSession, data_dir: str, fraction: float = 0.01,
                            seed: int = 7) -> DataFrame:
-    """Bernoulli sample: every row (repeats included) kept independently with"""
-    sample = approx.sample_plays_by_season(Feeds(spark, data_dir).plays(), fraction, seed)
-    return quality.play_output(sample)
+    """The same share of every season's plays, each row drawn on its own; repeatable by its seed."""
+    scan = read_raw(spark, Feeds(spark, data_dir).path("plays"))
+    return quality.play_output(conform(approx.sample_rows(scan, fraction, seed), PLAYS))
 
 
 # ------------------------------------------------------------------- ratings
@@ -322,34 +318,34 @@ def team_srs_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def injured_teammate_target_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a receiver's target share moves in weeks a leading teammate is ruled out."""
-    return analytics.injured_teammate_target_share(_facts(spark, data_dir),
+    return analytics.injured_teammate_target_share(player_facts(spark, data_dir),
                                                    Feeds(spark, data_dir).injuries())
 
 
 def completion_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probability a targeted pass is completed, from depth, field position, down"""
+    """Probability that a targeted pass is completed, from depth, field position, down and distance."""
     return models.completion_probability(Feeds(spark, data_dir).plays())
 
 
 def win_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The home team's chance of winning from the game state before each play,"""
+    """The home team's chance of winning at each play, from the state of the game before it."""
     feeds = Feeds(spark, data_dir)
     return models.win_probability(feeds.plays(), feeds.schedules())
 
 
 def next_week_points_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each player's points in the next week they play."""
-    return models.next_week_forecast(_facts(spark, data_dir), Feeds(spark, data_dir).injuries())
+    """Forecast each player's points in the week after each one they played, the latest included."""
+    return models.next_week_forecast(player_facts(spark, data_dir), Feeds(spark, data_dir).injuries())
 
 
 def player_archetype_clusters(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
-    """Group player-seasons into ``k`` usage archetypes with k-means on"""
-    return models.archetype_clusters(_facts(spark, data_dir), k)
+    """Group player-seasons into ``k`` usage archetypes by their shares, yards and points."""
+    return models.archetype_clusters(player_facts(spark, data_dir), k)
 
 
 def player_points_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How steady a player's weekly points are over a season."""
-    return analytics.player_points_consistency(_facts(spark, data_dir))
+    return analytics.player_points_consistency(player_facts(spark, data_dir))
 
 
 def red_zone_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,13 @@ and, when omitted, a new folder under the session's shared work folder
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.operators import players, quality, staging, teams
-from huddle.session import fresh_path
+from huddle.session import fresh_path, shared_dir
 from huddle.sources import lake as lk
 from huddle.sources.feeds import Feeds, read_feed
 
@@ -29,9 +31,7 @@ def _ingest(spark: SparkSession, data_dir: str, dataset: str, season: int | None
     season = _latest_season(raw) if season is None else season
     lake = lake or fresh_path(spark, "lake")
     lk.ingest_season(raw, lake, dataset, season)
-    if season not in lk.lake_seasons(spark, lake, dataset):
-        return spark.createDataFrame([], raw.schema)
-    return lk.read_lake(spark, lake, dataset).where(F.col("season") == season)
+    return lk.read_lake(spark, lake, dataset, [season])
 
 
 def ingest_plays_season(spark: SparkSession, data_dir: str, season: int | None = None,
@@ -89,14 +89,14 @@ def partition_plays_by_day(spark: SparkSession, data_dir: str, path: str | None
     return back.select([F.col(f"`{c}`") for c in STAGED_DAY_OUTPUT])
 
 
-def merge_play_revisions(spark: SparkSession, data_dir: str, path: str | None = None
+def merge_play_revisions(spark: SparkSession, data_dir: str, lake: str | None = None
                          ) -> DataFrame:
-    """Write plays with the corrections applied and read the merged table back."""
+    """Write plays with the corrections applied, by season, and read the merged table back."""
     feeds = Feeds(spark, data_dir)
-    merged = quality.merge_play_revisions(feeds.plays(), feeds.play_revisions())
-    path = path or fresh_path(spark, "merged_plays")
-    lk.store_table(merged, path)
-    return quality.play_output(spark.read.parquet(path))
+    lake = lake or fresh_path(spark, "merged_plays")
+    lk.write_load(quality.merge_play_revisions(feeds.plays(), feeds.play_revisions()), lake, "plays",
+                  replaces=lk.lake_seasons(spark, lake, "plays"))
+    return quality.play_output(lk.read_lake(spark, lake, "plays"))
 
 
 def validate_plays(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -112,14 +112,34 @@ def facts_from_plays(plays: DataFrame, rosters: DataFrame) -> DataFrame:
     return players.player_game_kpis(plays, rosters, teams.team_game_stats(plays))
 
 
-def store_player_facts(spark: SparkSession, lake: str, rosters: DataFrame, path: str) -> None:
-    """Rebuild the stored player fact table in full from the lake's plays."""
-    facts = facts_from_plays(lk.read_lake(spark, lake, "plays"), rosters)
-    lk.store_table(facts, path, partition_by="season")
+FACTS = "player_game_kpis"
+
+
+def store_facts(facts: DataFrame, lake: str) -> None:
+    """Store the player fact table by season in place of the one that ``lake`` holds."""
+    lk.write_load(facts, lake, FACTS, replaces=lk.lake_seasons(facts.sparkSession, lake, FACTS))
+
+
+def read_player_facts(spark: SparkSession, lake: str) -> DataFrame:
+    return lk.read_lake(spark, lake, FACTS)
+
+
+def player_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored player fact table of a folder of feeds.
+
+    It is rebuilt in full when the plays or rosters have changed since it was stored, so all
+    reports over the same feeds read one table, by season.
+    """
+    feeds = Feeds(spark, data_dir)
+    version = lk.files_version(spark, feeds.path("plays"), feeds.path("rosters"))
+    lake = f"{shared_dir(spark)}/player-facts-{version}"
+    if not lk.lake_seasons(spark, lake, FACTS):
+        store_facts(facts_from_plays(feeds.plays(), feeds.rosters()), lake)
+    return read_player_facts(spark, lake)
 
 
-def refresh_season(spark: SparkSession, lake: str, facts_path: str, rosters: DataFrame,
-                   season: int, snapshot: DataFrame) -> None:
+def refresh_season(spark: SparkSession, lake: str, rosters: DataFrame, season: int,
+                   snapshot: DataFrame) -> None:
     """Replace season ``season`` of the lake's plays and rebuild only that season's facts.
 
     Fact rows never combine different games, so rebuilding one season from its
@@ -128,34 +148,45 @@ def refresh_season(spark: SparkSession, lake: str, facts_path: str, rosters: Dat
     season; rerunning with the same snapshot changes nothing.
     """
     lk.write_season(lk.prepare(snapshot, "plays"), lake, "plays", season)
-    season_plays = lk.read_lake(spark, lake, "plays").where(F.col("season") == season)
-    facts = facts_from_plays(season_plays, rosters).where(F.col("season") == season)
-    facts.drop("season").write.mode("overwrite").parquet(
-        f"{facts_path}/season={int(season)}")
-
-
-def read_player_facts(spark: SparkSession, facts_path: str) -> DataFrame:
-    back = spark.read.option("basePath", facts_path).parquet(facts_path)
-    return back.select([F.col(c).cast("bigint") if c == "season" else F.col(c)
-                        for c in players.KPI_COLUMNS])
+    facts = facts_from_plays(lk.read_lake(spark, lake, "plays", [season]), rosters)
+    lk.write_season(facts, lake, FACTS, season)
 
 
 def refresh_season_job(spark: SparkSession, data_dir: str, season: int | None = None,
-                       work: str | None = None) -> DataFrame:
-    """Load all plays, store the facts, then refresh one season (default: the
-    latest) with a corrected snapshot: that season's plays with the corrections
-    feed applied. Returns the stored facts after the refresh."""
+                       lake: str | None = None) -> DataFrame:
+    """Load all plays, store the facts, then refresh one season (default: the latest) with a
+    corrected snapshot: that season's plays with the corrections feed applied. Returns the stored
+    facts after the refresh."""
     feeds = Feeds(spark, data_dir)
-    work = work or fresh_path(spark, "refresh")
-    lake, facts_path = f"{work}/lake", f"{work}/player_game_kpis"
-    plays = feeds.plays()
+    lake = lake or fresh_path(spark, "refresh")
+    plays, rosters = feeds.plays(), feeds.rosters()
     lk.backfill_seasons(spark, plays, lake, "plays").collect()
-    rosters = feeds.rosters()
-    store_player_facts(spark, lake, rosters, facts_path)
+    store_facts(facts_from_plays(lk.read_lake(spark, lake, "plays"), rosters), lake)
     season = _latest_season(plays) if season is None else season
     corrected = quality.merge_play_revisions(plays.where(F.col("season") == season),
                                              feeds.play_revisions()
                                              .where(F.col("season") == season))
-    refresh_season(spark, lake, facts_path, rosters, season, corrected)
-    return read_player_facts(spark, facts_path)
+    refresh_season(spark, lake, rosters, season, corrected)
+    return read_player_facts(spark, lake)
 
+
+def rebuild_warehouse(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+    """Build the lake, the staged and team views and the player facts: rows per table and season.
+
+    A run that was stopped and is started again on its lake loads what is missing.
+    """
+    feeds = Feeds(spark, data_dir)
+    lake = lake or fresh_path(spark, "warehouse")
+    for dataset in lk.DATASETS:
+        lk.backfill_seasons(spark, read_feed(spark, data_dir, dataset), lake, dataset)
+    tables = {d: lk.read_lake(spark, lake, d) for d in lk.DATASETS}
+    for name, stage in (("plays", staging.stage_plays), ("rosters", staging.stage_rosters),
+                        ("injuries", staging.stage_injuries)):
+        staging.publish_view(stage(tables[name]), f"stg_{name}")
+    tables["team_game_stats"] = staging.publish_view(teams.team_game_stats(tables["plays"]),
+                                                     "team_game_stats")
+    store_facts(facts_from_plays(tables["plays"], tables["rosters"]), lake)
+    tables[FACTS] = read_player_facts(spark, lake)
+    counts = [t.groupBy("season").agg(F.count("*").alias("rows"))
+              .select(F.lit(name).alias("table_name"), "season", "rows") for name, t in tables.items()]
+    return reduce(DataFrame.unionAll, counts)

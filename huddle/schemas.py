@@ -75,7 +75,19 @@ VENUES = _schema(
     "stadium_id string, stadium string, city string, roof string, surface string, "
     "capacity long, opened long, latitude double, longitude double")
 
+# The stored player fact table.
+PLAYER_GAME_KPIS = _schema(
+    "fantasy_points_ppr double, player_name string, player_id string, game_id string, team string, "
+    "season long, week long, game_rush_tds long, game_rush_yards double, game_rush_attempts long, "
+    "avg_play_rush_epa double, rush_fumbles_lost double, game_rec_yards double, game_rec_tds long, "
+    "game_recs double, game_targets long, avg_play_rec_epa double, avg_play_rec_yac_epa double, "
+    "rec_fumbles_lost double, game_pass_yards double, game_pass_tds long, game_pass_attempts long, "
+    "game_pass_completions double, avg_pass_play_epa double, avg_air_epa double, avg_cpoe double, "
+    "game_ints double, pass_fumbles_lost double, position string, opp_team string, "
+    "rec_target_share double, rush_attempt_share double")
+
 SCHEMAS = {
+    "player_game_kpis": PLAYER_GAME_KPIS,
     "plays": PLAYS,
     "play_revisions": PLAY_REVISIONS,
     "schedules": SCHEDULES,

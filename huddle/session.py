@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -39,15 +40,18 @@ def build_session(master: str = "local[*]", app: str = "huddle",
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep state write there. When the session does not
-    name one (a local run or a test), a fresh folder is made and registered as
-    the checkpoint directory so later calls agree.
+    Jobs that cut lineage or keep state write there. When a local session does not
+    name one, a fresh folder is made and registered as the checkpoint directory so
+    later calls agree; on a cluster, whose machines don't share such a folder, that is
+    an error.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all machines of the cluster share")
     made = tempfile.mkdtemp(prefix="huddle-work-")
     # The setting itself cannot change on a running session; registering the
     # checkpoint directory is what later calls (and checkpoint()) read.
@@ -79,7 +83,7 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs that run pandas functions on executors need the package there. When it
     is already installed on the cluster this is a no-op; otherwise a zip of the
-    package is written to the shared folder and added with ``addPyFile``.
+    package is sent to them with ``addPyFile``.
     """
     if spark.conf.get(_SHIPPED_CONF, "false") == "true":
         return

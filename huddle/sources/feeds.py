@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,10 +64,31 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_typed(spark: SparkSession, path: str, schema: T.StructType, clean_nan: bool = False) -> DataFrame:
+    """Read a raw feed whose files may each have types and columns of their own.
+
+    A folder whose files agree is one scan. Otherwise the files with equal types are read together,
+    and the parts are united once each has the types of ``schema``.
+    """
+    raw = read_raw(spark, path)
+    files = raw.inputFiles()
+    if len(files) < 2 or path.endswith((".csv", ".csv.gz")):
+        return conform(raw, schema, clean_nan)
+    try:
+        return conform(spark.read.option("mergeSchema", "true").parquet(path), schema, clean_nan)
+    except (PySparkException, Py4JJavaError) as failed:
+        if "CANNOT_MERGE_SCHEMAS" not in str(failed):
+            raise
+    alike: dict[str, list[str]] = {}
+    for file in files:
+        alike.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
+    parts = [conform(spark.read.parquet(*group), schema, clean_nan) for group in alike.values()]
+    return reduce(DataFrame.unionAll, parts)
+
+
 def read_feed(spark: SparkSession, data_dir: str, name: str, clean_nan: bool = False) -> DataFrame:
     """Read raw table ``name`` (plays, play_revisions, schedules, rosters, injuries, venues)."""
-    raw = read_raw(spark, table_path(data_dir, name))
-    return conform(raw, SCHEMAS[name], clean_nan=clean_nan)
+    return read_typed(spark, table_path(data_dir, name), SCHEMAS[name], clean_nan)
 
 
 class Feeds:
@@ -74,6 +98,9 @@ class Feeds:
         self.spark = spark
         self.data_dir = data_dir
 
+    def path(self, name: str) -> str:
+        return table_path(self.data_dir, name)
+
     def plays(self) -> DataFrame:
         return read_feed(self.spark, self.data_dir, "plays")
 

@@ -1,12 +1,18 @@
-"""The season-partitioned Parquet lake and the tables stored in it.
+"""The season-partitioned Parquet lake.
 
-Layout: ``<lake>/<dataset>/season=<year>/part-*.parquet``. Each dataset keeps
-the fixed column types of ``huddle.schemas``; a season is written as its own
-partition so reloading one season never touches the others.
+Layout: ``<lake>/<dataset>/load=<number>_<kind>/season=<year>/part-*.parquet``. Every write, by a
+batch job or a stream, is a load of its own, and it counts once Spark has marked it complete with
+``_SUCCESS``. So what a stopped job leaves is never read, and a season that is being replaced stays
+readable until its new load is complete. A load either ``adds`` rows or, as ``replaces_2023_2024``
+says, takes the place of all earlier rows of those seasons.
+
+One job at a time may write to a dataset. Replaced loads stay on disk, where a retention job can
+remove them once no reader uses them; nothing here deletes data.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +32,6 @@ def dataset_path(lake: str, dataset: str) -> str:
     return os.path.join(lake, dataset)
 
 
-def season_path(lake: str, dataset: str, season: int) -> str:
-    return os.path.join(dataset_path(lake, dataset), f"season={int(season)}")
-
-
 def lake_schema(dataset: str) -> T.StructType:
     """Stored schema: the feed columns with ``season`` moved last (the partition column)."""
     fields = [f for f in SCHEMAS[dataset].fields if f.name != "season"]
@@ -41,59 +43,102 @@ def prepare(raw: DataFrame, dataset: str) -> DataFrame:
     return conform(raw, SCHEMAS[dataset], clean_nan=dataset in NAN_CLEARED)
 
 
-def write_season(rows: DataFrame, lake: str, dataset: str, season: int) -> None:
-    """Replace season ``season`` of ``dataset`` with ``rows`` (which may be empty).
+def _fs(spark: SparkSession, path: str):
+    """Hadoop file system and path object for ``path`` (works for any scheme)."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm_path
 
-    The rows are written straight into the season's partition folder in
-    overwrite mode, so a rerun with fewer rows leaves only the new rows, an
-    empty input leaves an empty season, and no other season is touched.
-    """
-    body = rows.where(F.col("season") == season).drop("season")
-    body.write.mode("overwrite").parquet(season_path(lake, dataset, season))
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jvm_path = _fs(spark, path)
+    return bool(fs.exists(jvm_path))
 
-def write_seasons(rows: DataFrame, lake: str, dataset: str) -> None:
-    """Write every season present in ``rows`` as its own partition.
 
-    Dynamic partition overwrite replaces exactly the seasons present in the
-    rows and leaves the rest of the dataset as it was. Rows are spread over
-    tasks by (season, play hash) so one large season is written by many tasks.
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, in order; none if it doesn't exist."""
+    fs, jvm_path = _fs(spark, path)
+    if not fs.exists(jvm_path):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(jvm_path) if s.isDirectory())
+
+
+def complete(spark: SparkSession, path: str) -> bool:
+    """Whether the write to ``path`` came to its end."""
+    return path_exists(spark, os.path.join(path, "_SUCCESS"))
+
+
+def files_version(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes when files or folders at ``paths`` do."""
+    told = []
+    for path in paths:
+        fs, jvm_path = _fs(spark, path)
+        status, size = fs.getFileStatus(jvm_path), fs.getContentSummary(jvm_path)
+        told.append((str(status.getPath()), status.getModificationTime(), size.getLength(), size.getFileCount()))
+    return hashlib.sha256(repr(told).encode()).hexdigest()[:16]
+
+
+def season_folders(spark: SparkSession, lake: str, dataset: str) -> dict[int, list[tuple[str, str]]]:
+    """For each season of the dataset the partitions (load, season) that hold its current rows.
+
+    A season that was replaced by nothing has none.
     """
-    spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]), F.lit(64))
-    (rows.repartition("season", spread)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("season").parquet(dataset_path(lake, dataset)))
+    path, current = dataset_path(lake, dataset), {}
+    for load in subfolders(spark, path):
+        if not load.startswith("load=") or not complete(spark, f"{path}/{load}"):
+            continue
+        _, _, replaced = load.partition("_replaces_")
+        current |= {int(season): [] for season in replaced.split("_") if season}
+        for folder in subfolders(spark, f"{path}/{load}"):
+            season = folder.removeprefix("season=")
+            if season.isdigit():
+                current.setdefault(int(season), []).append((load.removeprefix("load="), season))
+    return current
 
 
-def read_lake(spark: SparkSession, lake: str, dataset: str) -> DataFrame:
-    """All seasons of a dataset, with the stored schema (``season`` as bigint)."""
+def lake_seasons(spark: SparkSession, lake: str, dataset: str) -> list[int]:
+    """Seasons that were loaded (an empty list for a new lake)."""
+    return sorted(season_folders(spark, lake, dataset))
+
+
+def write_load(rows: DataFrame, lake: str, dataset: str, replaces: list[int] | None = None,
+               batch: str | None = None) -> None:
+    """Write ``rows`` as one load, which takes effect as a whole.
+
+    With ``replaces`` it takes the place of all rows of those seasons, else it adds to them. Spark
+    splits the rows of a season by size over as many tasks as they need.
+    """
     path = dataset_path(lake, dataset)
-    return (spark.read.schema(lake_schema(dataset)).option("basePath", path).parquet(path)
-            .select([F.col(f"`{f.name}`") for f in SCHEMAS[dataset].fields]))
+    numbers = [int(x[5:13]) for x in subfolders(rows.sparkSession, path) if x.startswith("load=")]
+    kind = "replaces_" + "_".join(map(str, sorted(replaces))) if replaces else f"adds{batch or ''}"
+    (rows.hint("rebalance", F.col("season")).write.partitionBy("season")
+     .parquet(f"{path}/load={max(numbers, default=0) + 1:08d}_{kind}"))
 
 
-def _fs(spark: SparkSession, path: str):
-    """Hadoop file system and path object for ``path`` (works for any scheme)."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm_path
+def add_batch(batch: DataFrame, epoch_id: int, lake: str, dataset: str) -> None:
+    """Add a micro-batch of a stream; one that is delivered again after a restart is left out."""
+    spark = batch.sparkSession
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    name, path = f"_{query}_{epoch_id}", dataset_path(lake, dataset)
+    if not any(x.endswith(name) and complete(spark, f"{path}/{x}") for x in subfolders(spark, path)):
+        write_load(batch, lake, dataset, batch=name)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jvm_path = _fs(spark, path)
-    return bool(fs.exists(jvm_path))
+def write_season(rows: DataFrame, lake: str, dataset: str, season: int) -> None:
+    """Replace season ``season`` of ``dataset`` with those of ``rows`` (which may be empty)."""
+    write_load(rows.where(F.col("season") == season), lake, dataset, replaces=[season])
 
 
-def lake_seasons(spark: SparkSession, lake: str, dataset: str) -> list[int]:
-    """Seasons with a partition folder in the lake (an empty list for a new lake)."""
-    fs, jvm_path = _fs(spark, dataset_path(lake, dataset))
-    if not fs.exists(jvm_path):
-        return []
-    seasons = []
-    for status in fs.listStatus(jvm_path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("season="):
-            seasons.append(int(name.split("=", 1)[1]))
-    return sorted(seasons)
+def read_lake(spark: SparkSession, lake: str, dataset: str, seasons: list[int] | None = None
+              ) -> DataFrame:
+    """All or some seasons of a dataset, with its fixed column types and order."""
+    path, schema = dataset_path(lake, dataset), SCHEMAS[dataset]
+    folders = [f"{path}/load={load}/season={year}"
+               for season, parts in season_folders(spark, lake, dataset).items()
+               if seasons is None or season in seasons for load, year in parts]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(lake_schema(dataset)).option("basePath", path).parquet(*folders)
+            .select([F.col(f"`{f.name}`") for f in schema.fields]))
 
 
 def ingest_season(raw: DataFrame, lake: str, dataset: str, season: int) -> bool:
@@ -104,8 +149,7 @@ def ingest_season(raw: DataFrame, lake: str, dataset: str, season: int) -> bool:
     """
     if season < FIRST_SEASON[dataset]:
         return False
-    rows = prepare(raw.where(F.col("season") == season), dataset)
-    write_season(rows, lake, dataset, season)
+    write_season(prepare(raw, dataset), lake, dataset, season)
     return True
 
 
@@ -113,7 +157,7 @@ def backfill_seasons(spark: SparkSession, raw: DataFrame, lake: str, dataset: st
                      ) -> DataFrame:
     """Load every season of ``raw`` the lake lacks, from the first season on.
 
-    One write covers all missing seasons and commits them together, so a run
+    One load covers all missing seasons and takes effect as a whole, so a run
     stopped part way leaves no half-loaded season; a restart recomputes the
     same missing set and loads it once. Seasons already present are filtered
     out before the scan and never rewritten. Returns (dataset, season, rows)
@@ -125,19 +169,37 @@ def backfill_seasons(spark: SparkSession, raw: DataFrame, lake: str, dataset: st
     todo = [r["season"] for r in wanted.select("season").distinct().collect()]
     if not todo:
         return spark.createDataFrame([], "dataset string, season bigint, rows bigint")
-    write_seasons(prepare(wanted, dataset), lake, dataset)
-    return (read_lake(spark, lake, dataset).where(F.col("season").isin(todo))
-            .groupBy("season").agg(F.count(F.lit(1)).alias("rows"))
+    write_load(prepare(wanted, dataset), lake, dataset, replaces=todo)
+    return (read_lake(spark, lake, dataset, todo).groupBy("season").agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(dataset).alias("dataset"), "season", "rows"))
 
 
+def compact(spark: SparkSession, lake: str, dataset: str) -> DataFrame:
+    """Rewrite every season that several loads make up as one: season, rows, files_before, files_after.
+
+    The rows stay the same, repeats included. A run that was stopped has changed nothing, and the
+    next one does its work. No stream may write to the dataset meanwhile.
+    """
+    def files(seasons: list[int]) -> dict[int, int]:
+        return {s: len(read_lake(spark, lake, dataset, [s]).inputFiles()) for s in seasons}
+
+    seasons = season_folders(spark, lake, dataset)
+    before = files(list(seasons))
+    if many := [s for s, parts in seasons.items() if len(parts) > 1]:
+        write_load(read_lake(spark, lake, dataset, many), lake, dataset, replaces=many)
+    after = files(list(seasons))
+    counted = spark.createDataFrame([(s, before[s], after[s]) for s in seasons],
+                                    "season long, files_before long, files_after long")
+    rows = read_lake(spark, lake, dataset).groupBy("season").agg(F.count("*").alias("rows"))
+    return rows.join(counted, "season").select("season", "rows", "files_before", "files_after")
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def _table_location(spark: SparkSession, name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"].rstrip("/") if rows else ""
+def _about_table(spark: SparkSession, name: str) -> dict[str, str]:
+    return {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
 
 
 def _qualified(spark: SparkSession, path: str) -> str:
@@ -146,53 +208,50 @@ def _qualified(spark: SparkSession, path: str) -> str:
 
 
 def register_lake_tables(spark: SparkSession, lake: str, prefix: str = "lake_") -> DataFrame:
-    """Expose each lake dataset as a named, season-partitioned table read in place.
+    """Expose each lake dataset as a named table read in place, partitioned by load and season.
 
     The tables point at the lake folders (nothing is copied); re-running picks
-    up seasons written since by recovering partitions. Returns the rows each
-    table shows per season.
+    up what was loaded since and leaves out what was replaced. Returns the rows
+    each table shows per season.
     """
-    counts = []
+    out = spark.createDataFrame([], "dataset string, season bigint, rows bigint")
     for dataset in DATASETS:
         path = dataset_path(lake, dataset)
-        if not lake_seasons(spark, lake, dataset):
+        if not (seasons := season_folders(spark, lake, dataset)):
             continue
         name = f"{prefix}{dataset}"
-        if spark.catalog.tableExists(name) and _table_location(spark, name) != _qualified(
-                spark, path):
-            # The name points at another lake: re-point it. The table is
-            # external, so dropping it removes only the catalog entry.
-            spark.sql(f"DROP TABLE {name}")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(lake_schema(dataset))}) "
-                  f"USING parquet PARTITIONED BY (season) LOCATION '{path}'")
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        if spark.catalog.tableExists(name):
+            about = _about_table(spark, name)
+            if about.get("Type") != "EXTERNAL":
+                raise ValueError(f"{name} is a table of its own, not one of a lake")
+            if about["Location"].rstrip("/") != _qualified(spark, path):
+                # it shows another lake; dropping an external table removes only its catalog entry
+                spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(lake_schema(dataset))}, load string) "
+                  f"USING parquet PARTITIONED BY (load, season) LOCATION '{path}'")
+        shown = {r["partition"] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        current = {f"load={load}/season={year}" for parts in seasons.values() for load, year in parts}
+        for change, parts in (("ADD", current - shown), ("DROP", shown - current)):
+            specs = [f"PARTITION (load='{load[5:]}', season={season[7:]})"
+                     for load, season in (p.split("/") for p in sorted(parts))]
+            if specs:
+                spark.sql(f"ALTER TABLE {name} {change} {(', ' if change == 'DROP' else ' ').join(specs)}")
         spark.catalog.refreshTable(name)
-        counts.append(spark.table(name).groupBy("season").agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(dataset).alias("dataset"), "season", "rows"))
-    if not counts:
-        return spark.createDataFrame([], "dataset string, season bigint, rows bigint")
-    out = counts[0]
-    for more in counts[1:]:
-        out = out.unionByName(more)
+        out = out.unionByName(spark.table(name).groupBy("season").agg(F.count(F.lit(1)).alias("rows"))
+                              .select(F.lit(dataset).alias("dataset"), "season", "rows"))
     return out
 
 
-def store_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+def store_table(df: DataFrame, path: str) -> None:
     """Store ``df`` in full at ``path`` (replacing what was there)."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    df.write.mode("overwrite").parquet(path)
 
 
-def partition_plays_by_day(staged: DataFrame, path: str, files_per_day: int = 8) -> None:
+def partition_plays_by_day(staged: DataFrame, path: str) -> None:
     """Store staged plays partitioned by game day, replacing the whole table.
 
-    Rows are spread over up to ``files_per_day`` writers per day with a
-    deterministic hash, so a busy day is not written by a single task and a
-    retried task writes the same rows.
+    Spark splits a busy day by size, so that no single task writes it.
     """
     with_day = staged.withColumn("game_day", calendar_day("game_date"))
-    spread = F.pmod(F.xxhash64("game_id", "play_id", "loaded_at"), F.lit(files_per_day))
-    (with_day.repartition("game_day", spread)
+    (with_day.hint("rebalance", F.col("game_day"))
      .write.mode("overwrite").partitionBy("game_day").parquet(path))

@@ -1,14 +1,13 @@
 """Streaming ingest and live aggregates over the play feed.
 
-Exactly-once is obtained from Spark's own mechanisms:
+Progress is kept in a checkpoint, and what a micro-batch writes is named by its id, so a batch that
+is delivered again after a restart never counts twice:
 
-* Row sinks (ingest, corrections) use the file sink with a checkpoint; its
-  metadata log commits each micro-batch once, and readers only see committed
-  files.
-* Aggregates run in ``update`` mode with state kept in the checkpoint. Each
-  micro-batch's changed rows go to a changelog folder named by the batch id;
-  a replayed batch overwrites its own folder, so a restart never counts a row
-  twice. The current table is the latest changelog row per key.
+* Plays and corrections become loads of the lake (see ``huddle.sources.lake``), which batch jobs
+  share. Corrections also replace the seasons they touch.
+* Aggregates run in ``update`` mode with state kept in the checkpoint. Each micro-batch's changed
+  rows go to a changelog. Now and then the current table is stored as a snapshot, and readers need
+  only the newest snapshot and the batches after it.
 
 No watermark is set: late rows are never dropped, and state stays one entry per
 key (game, team-game, player-game or hour-game), which grows with games rather
@@ -21,6 +20,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from huddle.functions.expressions import nan_to_null
@@ -61,31 +61,39 @@ def drain(query: StreamingQuery) -> None:
 
 # ------------------------------------------------------------------- ingest
 
-def start_ingest(stream: DataFrame, lake: str, checkpoint: str,
-                 available_now: bool = True) -> StreamingQuery:
-    """Append newly delivered plays, typed and NaN-cleared, into season partitions."""
-    rows = lk.prepare(stream, "plays")
-    writer = (rows.writeStream.format("parquet").partitionBy("season")
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(lk.dataset_path(lake, "plays"))
+def start_batches(stream: DataFrame, write, checkpoint: str, available_now: bool = True,
+                  mode: str = "append") -> StreamingQuery:
+    """Call ``write(batch, batch id)`` for every micro-batch."""
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def read_ingested(spark: SparkSession, lake: str) -> DataFrame:
-    """Committed rows of the streamed plays lake, with the fixed column types
-    (partition discovery alone would read ``season`` as int)."""
-    back = spark.read.parquet(lk.dataset_path(lake, "plays"))
-    return back.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name)
-                        for f in PLAYS.fields])
+def start_ingest(stream: DataFrame, lake: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append newly delivered plays, typed and NaN-cleared, to the lake."""
+    return start_batches(lk.prepare(stream, "plays"),
+                         lambda batch, epoch_id: lk.add_batch(batch, epoch_id, lake, "plays"),
+                         checkpoint, available_now)
 
 
 # --------------------------------------------------------------- changelog
 
-def changelog_sink(path: str):
-    """foreachBatch function writing a batch's changed rows under its batch id."""
+def _log_folders(spark: SparkSession, path: str) -> list[str]:
+    """The newest complete snapshot and the batches after it."""
+    known = {kind: [int(x.rpartition("=")[2]) for x in lk.subfolders(spark, f"{path}/kind={kind}")
+                    if lk.complete(spark, f"{path}/kind={kind}/{x}")] for kind in ("snapshot", "batch")}
+    last = max(known["snapshot"], default=-1)
+    return ([f"{path}/kind=snapshot/{EPOCH}={last}"] * (last >= 0)
+            + [f"{path}/kind=batch/{EPOCH}={e}" for e in sorted(known["batch"]) if e > last])
+
+
+def changelog_sink(path: str, keys: list[str], snapshot_every: int = 50):
+    """foreachBatch function that writes a batch's changed rows, and a snapshot now and then."""
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(path, f"{EPOCH}={epoch_id}"))
+        batch.write.mode("overwrite").parquet(f"{path}/kind=batch/{EPOCH}={epoch_id}")
+        if epoch_id % snapshot_every == snapshot_every - 1:
+            to = f"{path}/kind=snapshot/{EPOCH}={epoch_id}"
+            if not lk.complete(batch.sparkSession, to):
+                read_changelog(batch.sparkSession, path, keys, batch.schema).write.mode("overwrite").parquet(to)
     return write
 
 
@@ -103,33 +111,28 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
 
 
-def start_changelog(aggregated: DataFrame, path: str, checkpoint: str,
-                    available_now: bool = True) -> StreamingQuery:
+def start_changelog(aggregated: DataFrame, path: str, keys: list[str], checkpoint: str,
+                    available_now: bool = True, snapshot_every: int = 50) -> StreamingQuery:
     use_rocksdb_state(aggregated.sparkSession)
-    writer = (aggregated.writeStream.outputMode("update")
-              .foreachBatch(changelog_sink(path))
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_batches(aggregated, changelog_sink(path, keys, snapshot_every), checkpoint, available_now,
+                         "update")
 
 
-def read_changelog(spark: SparkSession, path: str, keys: list[str], columns: list[str]
-                   ) -> DataFrame:
+def read_changelog(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """Current table: per key, the row from the latest batch that changed it."""
-    log = spark.read.parquet(path)
-    values = [c for c in columns if c not in keys]
-    latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col(EPOCH))
+    folders = _log_folders(spark, path)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    log = (spark.read.schema(T.StructType([*schema.fields, T.StructField(EPOCH, T.LongType())]))
+           .option("basePath", path).parquet(*folders))
+    values = [c for c in schema.names if c not in keys]
+    latest = F.max_by(F.struct(*values), F.col(EPOCH))
     return (log.groupBy(*keys).agg(latest.alias("_v"))
-            .select(*[F.col(k) if k in keys else F.col(f"_v.{k}").alias(k) for k in columns]))
+            .select(*[F.col(k) if k in keys else F.col(f"_v.{k}").alias(k) for k in schema.names]))
 
 
 # --------------------------------------------------------------- aggregates
 
-SCOREBOARD_COLUMNS = ["game_id", "home_team", "away_team", "home_score", "away_score",
-                      "last_play_id", "plays", "last_loaded_at"]
-
-
 def scoreboard_updates(stream: DataFrame) -> DataFrame:
     """Running score, last play and play count per game."""
     return stream.groupBy("game_id").agg(
@@ -189,7 +192,9 @@ HOURLY_KEYS = ["window_start", "game_id"]
 
 def hourly_updates(stream: DataFrame, late_hours: float = 48.0) -> DataFrame:
     """Per (UTC hour of play time, game): rows and rows delivered late."""
-    event = F.col("time_of_day").try_cast("timestamp")
+    # without a date, Spark would take a time as one of today
+    dated = F.col("time_of_day").rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}")
+    event = F.when(dated, F.col("time_of_day").try_cast("timestamp"))
     late = F.col("loaded_at") > event + F.make_dt_interval(hours=F.lit(int(late_hours)))
     return (stream.where(event.isNotNull())
             .groupBy(F.window(event, "1 hour").start.alias("window_start"), "game_id")
@@ -209,36 +214,21 @@ def team_totals_updates(stream: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------- corrections
 
-def start_revisions(stream: DataFrame, table: str, checkpoint: str,
+def start_revisions(stream: DataFrame, lake: str, checkpoint: str,
                     available_now: bool = True) -> StreamingQuery:
-    """Append incoming corrections, exactly once, to the table's revision log."""
-    writer = (stream.writeStream.format("parquet")
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(os.path.join(table, "revisions"))
-
-
-def store_base_plays(plays: DataFrame, table: str) -> None:
-    """Store the plays, one row per play (latest version), partitioned by season."""
-    lk.store_table(quality.dedupe_plays(plays), os.path.join(table, "base"),
-                   partition_by="season")
-
-
-def read_revised_plays(spark: SparkSession, table: str) -> DataFrame:
-    """The stored plays as of now: base rows with every logged correction applied.
+    """Bring incoming corrections into the lake's plays, which hold one row per play.
 
-    The merge keeps the latest version per play whatever order or batching
-    the corrections arrived in, and applying a correction twice changes
-    nothing, so the result depends only on the set of rows logged. Only plays
-    named by a correction are merged; the others are read as stored.
+    Each batch is first added to the corrections kept in the lake. Then the seasons it names are
+    replaced by a merge of their stored plays with all their corrections so far. So the result
+    depends neither on order nor on batching, and a batch that is applied twice changes nothing.
     """
-    base_path = os.path.join(table, "base")
-    base = (spark.read.option("basePath", base_path).parquet(base_path)
-            .select([F.col(f"`{f.name}`").cast(f.dataType) for f in PLAYS.fields]))
-    rev_path = os.path.join(table, "revisions")
-    if lk.path_exists(spark, rev_path):
-        revisions = spark.read.schema(PLAY_REVISIONS).parquet(rev_path)
-    else:
-        revisions = spark.createDataFrame([], PLAY_REVISIONS)
-    return quality.apply_revisions(base, revisions)
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        lk.add_batch(batch, epoch_id, lake, "play_revisions")
+        seasons = [r["season"] for r in batch.select("season").distinct().collect()]
+        if seasons:
+            merged = quality.apply_revisions(lk.read_lake(spark, lake, "plays", seasons),
+                                             lk.read_lake(spark, lake, "play_revisions", seasons))
+            lk.write_load(merged, lake, "plays", replaces=seasons)
+
+    return start_batches(stream, apply, checkpoint, available_now)

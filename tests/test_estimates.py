@@ -41,9 +41,17 @@ def test_quantiles_within_rank_tolerance(spark, mid_dir):
 
 def test_sample_is_reproducible_and_near_fraction(spark, mid_dir):
     plays = read_feed(spark, mid_dir, "plays")
-    a = approx.sample_plays_by_season(plays, 0.05, 3)
-    b = approx.sample_plays_by_season(plays, 0.05, 3)
-    assert spark_rows(a) == spark_rows(b)
+    scan = spark.read.parquet(f"{mid_dir}/plays.parquet")
+    a = approx.sample_rows(scan, 0.05, 3)
+    once = spark_rows(a)
+    size = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "300k")  # more splits of the same file
+        again = approx.sample_rows(spark.read.parquet(f"{mid_dir}/plays.parquet"), 0.05, 3)
+        assert again.rdd.getNumPartitions() > a.rdd.getNumPartitions() and spark_rows(again) == once
+    finally:
+        spark.conf.set(size, usual)
     n = plays.groupBy("season").count().collect()
     k = {r.season: r["count"] for r in a.groupBy("season").count().collect()}
     for r in n:

@@ -69,20 +69,74 @@ def test_refresh_equals_full_rebuild_and_empty_snapshot(spark, small_dir, scratc
     rosters = read_feed(spark, small_dir, "rosters")
     plays = read_feed(spark, small_dir, "plays")
     season = plays.agg(F.max("season")).first()[0]
-    lake, facts = os.path.join(scratch, "lake"), os.path.join(scratch, "facts")
-    lk.backfill_seasons(spark, plays, lake, "plays").collect()
-    storage_jobs.store_player_facts(spark, lake, rosters, facts)
+    lake = os.path.join(scratch, "lake")
+    earlier = plays.withColumns({"season": F.lit(season - 1), "game_id": F.concat(F.lit("earlier"), "game_id")})
+    lk.backfill_seasons(spark, plays.unionByName(earlier), lake, "plays")
+    storage_jobs.store_facts(storage_jobs.facts_from_plays(lk.read_lake(spark, lake, "plays"), rosters), lake)
+    last_year = spark_rows(storage_jobs.read_player_facts(spark, lake).where(F.col("season") == season - 1))
+    assert last_year
     snapshot = plays.where(F.col("week") != 1)
-    storage_jobs.refresh_season(spark, lake, facts, rosters, season, snapshot)
-    stored = spark_rows(storage_jobs.read_player_facts(spark, facts))
+    storage_jobs.refresh_season(spark, lake, rosters, season, snapshot)
+    stored = spark_rows(storage_jobs.read_player_facts(spark, lake))
     rebuilt = spark_rows(storage_jobs.facts_from_plays(lk.read_lake(spark, lake, "plays"),
                                                        rosters))
     assert stored == rebuilt
-    storage_jobs.refresh_season(spark, lake, facts, rosters, season, snapshot)
-    assert spark_rows(storage_jobs.read_player_facts(spark, facts)) == stored
-    storage_jobs.refresh_season(spark, lake, facts, rosters, season, plays.limit(0))
+    storage_jobs.refresh_season(spark, lake, rosters, season, snapshot)
+    assert spark_rows(storage_jobs.read_player_facts(spark, lake)) == stored
+    storage_jobs.refresh_season(spark, lake, rosters, season, plays.limit(0))
     assert lk.read_lake(spark, lake, "plays").where(F.col("season") == season).count() == 0
-    assert storage_jobs.read_player_facts(spark, facts).count() == 0
+    assert spark_rows(storage_jobs.read_player_facts(spark, lake)) == last_year
+
+
+def test_a_stopped_load_is_not_seen_and_is_repeated(spark, small_dir, scratch):
+    rosters = read_feed(spark, small_dir, "rosters")
+    season = rosters.agg(F.max("season")).first()[0]
+    lk.backfill_seasons(spark, rosters, scratch, "rosters")
+    before = spark_rows(lk.read_lake(spark, scratch, "rosters"))
+    lk.write_season(rosters.limit(3), scratch, "rosters", season)
+    newest = lk.subfolders(spark, f"{scratch}/rosters")[-1]
+    os.remove(f"{scratch}/rosters/{newest}/_SUCCESS")  # as if the job had been stopped before its end
+    assert spark_rows(lk.read_lake(spark, scratch, "rosters")) == before
+    first = lk.subfolders(spark, f"{scratch}/rosters")[0]
+    os.remove(f"{scratch}/rosters/{first}/_SUCCESS")
+    assert lk.lake_seasons(spark, scratch, "rosters") == []
+    lk.backfill_seasons(spark, rosters, scratch, "rosters")
+    assert spark_rows(lk.read_lake(spark, scratch, "rosters")) == before
+
+
+def test_compaction_keeps_rows_and_repeats(spark, small_dir, scratch):
+    rosters = read_feed(spark, small_dir, "rosters")
+    for _ in range(3):
+        lk.write_load(rosters.repartition(4), scratch, "rosters")
+    before = spark_rows(lk.read_lake(spark, scratch, "rosters"))
+    told = lk.compact(spark, scratch, "rosters").collect()
+    assert all(r["files_after"] < r["files_before"] for r in told)
+    assert sum(r["rows"] for r in told) == len(before) == 3 * rosters.count()
+    assert spark_rows(lk.read_lake(spark, scratch, "rosters")) == before
+    again = lk.compact(spark, scratch, "rosters").collect()
+    assert {r["files_before"] for r in again} == {r["files_after"] for r in again}
+
+
+def test_files_with_differing_types_unite(spark, small_dir, scratch):
+    rosters = read_feed(spark, small_dir, "rosters")
+    folder = os.path.join(scratch, "rosters.parquet")
+    part = F.pmod(F.xxhash64("full_name", "team"), F.lit(3))
+    kinds = ("long", "double", "string")
+    for i, kind in enumerate(kinds):
+        changed = rosters.where(part == i).withColumn("years_exp", F.col("years_exp").cast(kind))
+        (changed.withColumn("high_school", F.lit(None).cast("double")) if i else changed.drop("high_school")
+         ).coalesce(1).write.mode("append").parquet(folder)
+    assert spark_rows(read_feed(spark, scratch, "rosters")) == spark_rows(rosters)
+    lk.backfill_seasons(spark, read_feed(spark, scratch, "rosters"), f"{scratch}/lake", "rosters")
+    assert spark_rows(lk.read_lake(spark, f"{scratch}/lake", "rosters")) == spark_rows(rosters)
+
+
+def test_reports_share_the_stored_facts_and_read_one_season(spark, small_dir):
+    from huddle.plans import jobs
+    facts = jobs.player_game_kpis(spark, small_dir)
+    assert set(facts.inputFiles()) == set(jobs.player_season_totals(spark, small_dir).inputFiles())
+    plan = jobs.slice_player_facts(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(season" in plan and "PLAYS" not in plan.upper().split("PLAYER-FACTS")[0]
 
 
 def test_day_partitions_prune_reads(spark, small_dir, scratch):

@@ -31,12 +31,14 @@ def test_win_probability_beats_chance_on_held_out_games(spark, mid_dir):
     assert out.held_out.any() and not out.held_out.all()
     out = out[out.held_out]
     assert len(out) > 100
+    out = out[out.home_win.notna()]
     assert auc(out.home_win.values, out.home_win_prob.values) > 0.7
 
 
 def test_completion_probability_is_calibrated(spark, mid_dir):
     out = models.completion_probability(read_feed(spark, mid_dir, "plays")).toPandas()
-    out = out[out.held_out]
+    assert out.completion_prob.between(0, 1).all()
+    out = out[out.held_out & out.complete_pass.notna()]
     y, p = out.complete_pass.values, out.completion_prob.values
     assert abs(p.mean() - y.mean()) < 0.05
     base = y.mean()
@@ -48,7 +50,10 @@ def test_completion_probability_is_calibrated(spark, mid_dir):
 def test_forecast_beats_last_week(spark, mid_dir):
     out = models.next_week_forecast(facts(spark, mid_dir),
                                     read_feed(spark, mid_dir, "injuries")).toPandas()
-    out = out[out.held_out]
+    latest = out[out.next_points.isna()]
+    assert latest.groupby(["player_id", "season"]).size().eq(1).all() and latest.forecast_points.notna().all()
+    assert len(latest) == len(out[["player_id", "season"]].drop_duplicates())
+    out = out[out.held_out & out.next_points.notna()]
     assert len(out) > 50
     mae = np.mean(np.abs(out.forecast_points - out.next_points))
     naive = np.mean(np.abs(out.naive_forecast - out.next_points))

@@ -51,6 +51,38 @@ def test_ingest_resumes_without_duplicates(spark, small_dir, scratch):
                                            source=landing).count() == plays.count()
 
 
+def test_batch_and_stream_share_the_lake(spark, small_dir, scratch):
+    from huddle.sources import lake as lk
+    plays = read_feed(spark, small_dir, "plays")
+    season = plays.agg(F.max("season")).first()[0]
+    lake = os.path.join(scratch, "lake")
+    lk.ingest_season(plays.withColumn("season", F.lit(season - 1)), lake, "plays", season - 1)
+    streamed = stream_jobs.stream_ingest_plays(spark, small_dir, work=scratch)
+    assert streamed.count() == 2 * plays.count()
+    lk.ingest_season(plays, lake, "plays", season)
+    assert lk.read_lake(spark, lake, "plays").count() == 2 * plays.count()
+
+
+def test_an_empty_feed_gives_empty_tables(spark, small_dir, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    assert stream_jobs.stream_ingest_plays(spark, small_dir, f"{scratch}/a", landing).isEmpty()
+    assert stream_jobs.live_scoreboard(spark, small_dir, f"{scratch}/b", landing).isEmpty()
+
+
+def test_snapshots_bound_what_a_live_table_reads(spark, small_dir, scratch):
+    from huddle.streaming import live
+    plays = read_feed(spark, small_dir, "plays")
+    landing = os.path.join(scratch, "landing")
+    land(split_feed(spark, plays, os.path.join(scratch, "staged"), 7), landing, 7)
+    updates = live.scoreboard_updates(live.play_stream(spark, landing, max_files_per_trigger=1))
+    log = os.path.join(scratch, "log")
+    live.drain(live.start_changelog(updates, log, ["game_id"], f"{scratch}/check", snapshot_every=3))
+    table = live.read_changelog(spark, log, ["game_id"], updates.schema)
+    assert len(live._log_folders(spark, log)) <= 3
+    assert spark_rows(table) == spark_rows(live.scoreboard_updates(plays))
+
+
 def test_live_team_stats_equal_batch_after_restart(spark, small_dir, scratch):
     plays = read_feed(spark, small_dir, "plays")
     paths = split_feed(spark, plays, os.path.join(scratch, "staged"), 3)
