@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from huddle.session import fresh_path, ship_package
+from huddle import session
+from huddle.session import fresh_path
+
+BATCH_CONF, USUAL_ROWS, TEXT_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000", "1000"
 
 #: Number that tells the rows of one table apart, whatever their other columns hold.
 ROW = "__row"
@@ -18,13 +21,24 @@ ROW = "__row"
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?=\s)")
 
 
+def prepare_python(spark: SparkSession) -> None:
+    """Prepare the session for functions that read whole texts in Python.
+
+    Unless it has a limit of its own, Arrow batches get at most ``TEXT_ROWS`` rows: whole texts are
+    long, and a task holds several copies of a batch.
+    """
+    session.ship_package(spark)
+    if spark.conf.get(BATCH_CONF) == USUAL_ROWS:
+        spark.conf.set(BATCH_CONF, TEXT_ROWS)
+
+
 def add_columns(docs: DataFrame, compute: Callable, schema: str, *inputs: str) -> DataFrame:
     """``docs`` with the columns of ``schema`` added, computed from ``inputs`` in Arrow batches.
 
     ``compute`` takes and gives an iterator, so what it sets up serves a whole task. A column of
     ``docs`` that has the name of a new one is replaced.
     """
-    ship_package(docs.sparkSession)
+    prepare_python(docs.sparkSession)
     kind = T._parse_datatype_string(schema)
     new = {name.lower() for name in kind.fieldNames()}
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in new]
@@ -78,7 +92,7 @@ def pieces(text: str, size: int = 1 << 20) -> Iterator[str]:
 class WordCache(dict):
     """Remembers what ``make`` gives for a word; ``trim`` empties it once it holds too much."""
 
-    def __init__(self, make: Callable, most_chars: int = 1 << 21):
+    def __init__(self, make: Callable, most_chars: int = 1 << 22):
         super().__init__()
         self.make, self.most_chars, self.chars = make, most_chars, 0
 

@@ -14,8 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huddle.llm.common import ROW, drop_rows, numbered
-from huddle.session import ship_package
+from huddle.llm.common import ROW, drop_rows, numbered, prepare_python
 
 _PART = "length long, hash long, text binary, owner string, owner_row long, copies long"
 _OWNED = "text_sha256 string, owner string, owner_row long, group_size long"
@@ -94,7 +93,7 @@ def exact_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc
     empty. Of equal texts the row with the largest id is kept, of rows with that id the first one, so
     that exactly one stays; a null id is smaller than any other. Ids must be whole numbers.
     """
-    ship_package(docs.sparkSession)
+    prepare_python(docs.sparkSession)
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     rows = numbered(docs).select(ROW, F.col(id_col).alias("id"), F.encode(F.translate(F.coalesce(
         F.col(text_col), F.lit("")), upper, lower), "UTF-8").alias("text"))

@@ -117,7 +117,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
             total = sum((known.word_score(w) for w in words), np.zeros(len(known.languages)))
             return (*total.tolist(), len(words))
 
-        cache, width = WordCache(chunk_score), len(known.languages) + 1
+        cache, width = WordCache(chunk_score, 1 << 21), len(known.languages) + 1
         for texts in batches:
             out = []
             for text in texts:

@@ -22,8 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huddle.llm.common import WordCache, add_columns, pieces, stored
-from huddle.session import ship_package
+from huddle.llm.common import WordCache, add_columns, pieces, prepare_python, stored
 
 FREQUENT, SHARED = 95, 32
 EDGE = FREQUENT + SHARED  # stands before the first and after the last word
@@ -59,7 +58,7 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     Each task adds up its own words first. The symbol is the one the word shares if it is not frequent.
     """
-    ship_package(docs.sparkSession)
+    prepare_python(docs.sparkSession)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def told() -> pd.DataFrame:

@@ -19,8 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huddle.llm.common import ROW, WordCache, add_columns, drop_rows, numbered, pieces, stored
-from huddle.session import ship_package
+from huddle.llm.common import ROW, WordCache, add_columns, drop_rows, numbered, pieces, prepare_python, stored
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -135,7 +134,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall
     just similar enough.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_python(spark)
     docs = numbered(docs)
     bands, rows = choose_bands(similarity, recall)
     rng = np.random.default_rng(seed)

@@ -18,8 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huddle.llm.common import pieces
-from huddle.session import ship_package
+from huddle.llm.common import pieces, prepare_python
 
 PIECE = ("id string, start long, length long, ids_crc32 long, doc_tokens long, "
          "sequence_id long, offset long")
@@ -32,7 +31,7 @@ class WordTokenizer:
     those of its words in turn.
     """
 
-    def __init__(self, definition: str, most_chars: int = 1 << 21):
+    def __init__(self, definition: str, most_chars: int = 1 << 23):
         from tokenizers import Tokenizer
 
         self.encode = Tokenizer.from_str(definition).encode
@@ -155,7 +154,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int
     or null id are packed like any other. A shard holds about ``shard_tokens`` tokens, or one longer
     document. Shards follow the order of the table, so documents stored together can meet.
     """
-    ship_package(docs.sparkSession)
+    prepare_python(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
