@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,15 @@ def prepare_python(spark: SparkSession) -> None:
         spark.conf.set(BATCH_CONF, TEXT_ROWS)
 
 
+@lru_cache(1)
+def kept(make: Callable, *args):
+    """What ``make(*args)`` gives, kept in a Python worker for all its tasks until it needs another.
+
+    Tools that remember words are large, and workers live on from one operator to the next.
+    """
+    return make(*args)
+
+
 def add_columns(docs: DataFrame, compute: Callable, schema: str, *inputs: str) -> DataFrame:
     """``docs`` with the columns of ``schema`` added, computed from ``inputs`` in Arrow batches.
 

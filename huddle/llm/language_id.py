@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huddle.llm.common import WordCache, add_columns, pieces
+from huddle.llm.common import WordCache, add_columns, kept, pieces
 
 UNKNOWN = "und"
 _RUNS = re.compile(r"[^\W\d_]+")
@@ -117,7 +117,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
             total = sum((known.word_score(w) for w in words), np.zeros(len(known.languages)))
             return (*total.tolist(), len(words))
 
-        cache, width = WordCache(chunk_score, 1 << 21), len(known.languages) + 1
+        cache, width = kept(WordCache, chunk_score, 1 << 21), len(known.languages) + 1
         for texts in batches:
             out = []
             for text in texts:

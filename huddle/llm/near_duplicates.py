@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huddle.llm.common import ROW, WordCache, add_columns, drop_rows, numbered, pieces, prepare_python, stored
+from huddle.llm.common import ROW, WordCache, add_columns, drop_rows, kept, numbered, pieces, prepare_python, stored
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -142,7 +142,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall
     offsets = rng.integers(0, 1 << 32, bands * rows, dtype=np.uint32)
 
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        shingler = Shingler(n)
+        shingler = kept(Shingler, n)
         order = np.arange(1, rows + 1, dtype=np.uint64) * _MIX | np.uint64(1)
         for texts in batches:
             out = []
@@ -176,7 +176,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall
     placed = stored(placed.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")), "placed")
 
     def shingle(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        shingler = Shingler(n)
+        shingler = kept(Shingler, n)
         for texts in batches:
             yield pd.DataFrame({"set": [shingler(t).tobytes() for t in texts]})
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -18,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huddle.llm.common import pieces, prepare_python
+from huddle.llm.common import kept, pieces, prepare_python
 
 PIECE = ("id string, start long, length long, ids_crc32 long, doc_tokens long, "
          "sequence_id long, offset long")
@@ -63,12 +62,6 @@ class WordTokenizer:
             yield np.frombuffer(b"".join([i for words in text for i in map(self.known.__getitem__, words)]), "<u4")
 
 
-@lru_cache(1)
-def word_tokenizer(definition: str) -> WordTokenizer:
-    """One for all tasks of a worker, so that what it remembers serves them all."""
-    return WordTokenizer(definition)
-
-
 class Bm25Index:
     """BM25 weights of each term in each document of a shard, listed by term."""
 
@@ -158,7 +151,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int
     sent = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = word_tokenizer(sent.value), np.array([end_id], "<u4")
+        encode, end = kept(WordTokenizer, sent.value), np.array([end_id], "<u4")
         sequence = TaskContext.get().partitionId() << 40
         ids, held, tokens = [], [], 0
 

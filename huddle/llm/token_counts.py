@@ -9,14 +9,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 
-from huddle.llm.common import add_columns, pieces
+from huddle.llm.common import add_columns, kept, pieces
 
 #: How byte-level BPE cuts a text before merging: contractions, letters, numbers, signs, white space.
 PRE_TOKENS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -135,12 +134,6 @@ class TokenCounter:
             self.known, self.chars = {}, 0
 
 
-@lru_cache(1)
-def token_counter(definition: str) -> TokenCounter:
-    """One for all tasks of a worker, so that what it remembers serves them all."""
-    return TokenCounter(definition)
-
-
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512, text_col: str = "text") -> DataFrame:
     """``docs`` with ``n_bytes`` in UTF-8, ``n_tokens`` and ``over_limit``, whether those exceed ``limit``.
 
@@ -149,7 +142,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512, text_col: st
     sent = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        counter = token_counter(sent.value)
+        counter = kept(TokenCounter, sent.value)
         for texts in batches:
             texts = [t or "" for t in texts]
             tokens = np.array(counter(texts), np.int64)
