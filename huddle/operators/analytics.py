@@ -96,6 +96,23 @@ def target_points_correlation(volume: DataFrame) -> DataFrame:
         F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y)).alias("pearson"))
 
 
+def volume_outliers(volume: DataFrame) -> DataFrame:
+    """Season points of each player against those that a straight line through all players' targets gives.
+
+    ``volume`` is the table of ``points_vs_target_share``. Both new columns are NULL in a season whose
+    players all have the same targets.
+    """
+    rows = volume.where(F.col("targets").isNotNull() & F.col("total_points").isNotNull())
+    x, y = F.col("targets").cast("double"), F.col("total_points")
+    # one row per season, so it is broadcast
+    lines = rows.groupBy("season").agg(F.try_divide(F.covar_pop(x, y), F.var_pop(x)).alias("slope"),
+                                       F.avg(x).alias("mean_targets"), F.avg(y).alias("mean_points"))
+    expected = F.col("mean_points") + F.col("slope") * (x - F.col("mean_targets"))
+    return (rows.join(F.broadcast(lines), "season")
+            .select("player_id", "season", "targets", "total_points", expected.alias("expected_points"),
+                    (y - expected).alias("surplus")))
+
+
 def weekly_position_rankings(kpis: DataFrame) -> DataFrame:
     """Rank players within (season, week, position) by weekly points; ties share a rank.
 

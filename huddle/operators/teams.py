@@ -230,3 +230,49 @@ def team_season_summary(team_games: DataFrame) -> DataFrame:
     pa = F.coalesce(F.col("pass_attempts"), F.lit(0.0))
     ra = F.coalesce(F.col("rush_attempts"), F.lit(0.0))
     return agg.withColumn("pass_rate", ratio(pa, pa + ra))
+
+
+def _final_score(team: str) -> F.Column:
+    """The greatest score that the rows of a game give ``team``, a column of theirs."""
+    return F.greatest(F.max(F.when(F.col("home_team") == F.col(team), nan_to_null("total_home_score"))),
+                      F.max(F.when(F.col("away_team") == F.col(team), nan_to_null("total_away_score"))))
+
+
+def team_scoring_games(unique_plays: DataFrame) -> DataFrame:
+    """Per team and regular-season game: touchdowns by kind, field goals, extra points, final score.
+
+    ``unique_plays`` has one row per play. Both teams of a game have a row, whether they scored or not.
+    """
+    sides = regular_season(unique_plays).withColumn("team", F.explode(F.array_distinct(F.array("home_team", "away_team"))))
+    scored, ball = F.col("td_team") == F.col("team"), F.col("posteam") == F.col("team")
+    by_pass, by_rush = F.col("pass_touchdown") == 1, F.col("rush_touchdown") == 1
+    neither = ~F.coalesce(by_pass, F.lit(False)) & ~F.coalesce(by_rush, F.lit(False))
+    return sides.groupBy("game_id", "season", "week", "team").agg(
+        F.count_if(scored & by_pass).alias("pass_tds"),
+        F.count_if(scored & by_rush).alias("rush_tds"),
+        F.count_if(scored & neither).alias("other_tds"),
+        F.count_if(ball & F.col("field_goal_result").isNotNull()).alias("fg_attempts"),
+        F.count_if(ball & (F.col("field_goal_result") == "made")).alias("fg_made"),
+        F.count_if(ball & F.col("extra_point_result").isNotNull()).alias("xp_attempts"),
+        F.count_if(ball & (F.col("extra_point_result") == "good")).alias("xp_made"),
+        _final_score("team").alias("final_score"))
+
+
+def team_defense_games(unique_plays: DataFrame) -> DataFrame:
+    """Per defence and regular-season game: sacks, hits, takeaways, touchdowns and points allowed.
+
+    ``unique_plays`` has one row per play. The points allowed are the other team's final score.
+    """
+    keys = ["game_id", "season", "week"]
+    plays = regular_season(unique_plays)
+    total = lambda name: F.coalesce(F.sum(nan_to_null(name)), F.lit(0.0))
+    lines = plays.where(F.col("defteam").isNotNull()).groupBy(*keys, F.col("defteam").alias("team")).agg(
+        total("sack").alias("sacks"), total("qb_hit").alias("qb_hits"),
+        total("interception").alias("interceptions"), total("fumble_lost").alias("fumbles_recovered"),
+        F.count_if(F.col("td_team") == F.col("defteam")).alias("defensive_tds"))
+    against = F.explode(F.array(
+        F.struct(F.col("home_team").alias("team"), nan_to_null("total_away_score").alias("points")),
+        F.struct(F.col("away_team").alias("team"), nan_to_null("total_home_score").alias("points"))))
+    allowed = (plays.select(*keys, against.alias("a")).groupBy(*keys, "a.team")
+               .agg(F.max("a.points").alias("points_allowed")))
+    return lines.join(allowed, [*keys, "team"], "left")

@@ -49,6 +49,21 @@ def team_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.team_season_summary(team_game_stats(spark, data_dir))
 
 
+def team_scoring_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each team's points came about per regular-season game."""
+    return teams.team_scoring_games(quality.dedupe_plays(Feeds(spark, data_dir).plays()))
+
+
+def team_defense_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sacks, hits, takeaways, touchdowns and points allowed per defence and regular-season game."""
+    return teams.team_defense_games(quality.dedupe_plays(Feeds(spark, data_dir).plays()))
+
+
+def team_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's regular season game by game, with days of rest and running record."""
+    return games.team_game_log(Feeds(spark, data_dir).schedules())
+
+
 # -------------------------------------------------------------- player lines
 
 def player_receiving_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,6 +263,11 @@ def target_points_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.target_points_correlation(points_vs_target_share(spark, data_dir))
 
 
+def volume_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players who scored more or fewer points in a season than their targets explain."""
+    return analytics.volume_outliers(points_vs_target_share(spark, data_dir))
+
+
 def weekly_position_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank players within (season, week, position) by weekly points; ties share a rank."""
     return analytics.weekly_position_rankings(player_facts(spark, data_dir))

@@ -1,34 +1,3 @@
--- Stored plays after the whole corrections feed has streamed in.
-WITH c AS (
-  SELECT game_id, play_id, old_game_id, home_team, away_team, season_type, week, season, posteam, posteam_type, defteam, yardline_100, game_date, quarter_seconds_remaining, half_seconds_remaining, game_seconds_remaining, qtr, down, "time", ydstogo, "desc", play_type, yards_gained, shotgun, pass_location, run_location, air_yards, yards_after_catch, field_goal_result, extra_point_result, td_team, td_player_name, td_player_id, total_home_score, total_away_score, posteam_score, defteam_score, score_differential, ep, epa, yac_epa, air_epa, incomplete_pass, interception, fumble_lost, qb_hit, rush_attempt, pass_attempt, sack, touchdown, pass_touchdown, rush_touchdown, fumble, complete_pass, penalty, passer_player_id, passer_player_name, passing_yards, receiver_player_id, receiver_player_name, receiving_yards, rusher_player_id, rusher_player_name, rushing_yards, interception_player_id, cp, cpoe, time_of_day, stadium_id, game_stadium, roof, weather, pass, rush, special, first_down, drive, goal_to_go, loaded_at, NULL::VARCHAR AS change_type, 0 AS rev FROM plays
-  UNION ALL
-  SELECT game_id, play_id, old_game_id, home_team, away_team, season_type, week, season, posteam, posteam_type, defteam, yardline_100, game_date, quarter_seconds_remaining, half_seconds_remaining, game_seconds_remaining, qtr, down, "time", ydstogo, "desc", play_type, yards_gained, shotgun, pass_location, run_location, air_yards, yards_after_catch, field_goal_result, extra_point_result, td_team, td_player_name, td_player_id, total_home_score, total_away_score, posteam_score, defteam_score, score_differential, ep, epa, yac_epa, air_epa, incomplete_pass, interception, fumble_lost, qb_hit, rush_attempt, pass_attempt, sack, touchdown, pass_touchdown, rush_touchdown, fumble, complete_pass, penalty, passer_player_id, passer_player_name, passing_yards, receiver_player_id, receiver_player_name, receiving_yards, rusher_player_id, rusher_player_name, rushing_yards, interception_player_id, cp, cpoe, time_of_day, stadium_id, game_stadium, roof, weather, pass, rush, special, first_down, drive, goal_to_go, loaded_at, change_type, 1 AS rev FROM play_revisions),
-ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY game_id, play_id ORDER BY loaded_at DESC, rev DESC,
-    coalesce(change_type = 'delete', false) DESC,
-    game_id DESC NULLS LAST, play_id DESC NULLS LAST, old_game_id DESC NULLS LAST, home_team DESC NULLS LAST,
-    away_team DESC NULLS LAST, season_type DESC NULLS LAST, week DESC NULLS LAST, season DESC NULLS LAST,
-    posteam DESC NULLS LAST, posteam_type DESC NULLS LAST, defteam DESC NULLS LAST, yardline_100 DESC NULLS LAST,
-    game_date DESC NULLS LAST, quarter_seconds_remaining DESC NULLS LAST, half_seconds_remaining DESC NULLS LAST, game_seconds_remaining DESC NULLS LAST,
-    qtr DESC NULLS LAST, down DESC NULLS LAST, "time" DESC NULLS LAST, ydstogo DESC NULLS LAST,
-    "desc" DESC NULLS LAST, play_type DESC NULLS LAST, yards_gained DESC NULLS LAST, shotgun DESC NULLS LAST,
-    pass_location DESC NULLS LAST, run_location DESC NULLS LAST, air_yards DESC NULLS LAST, yards_after_catch DESC NULLS LAST,
-    field_goal_result DESC NULLS LAST, extra_point_result DESC NULLS LAST, td_team DESC NULLS LAST, td_player_name DESC NULLS LAST,
-    td_player_id DESC NULLS LAST, total_home_score DESC NULLS LAST, total_away_score DESC NULLS LAST, posteam_score DESC NULLS LAST,
-    defteam_score DESC NULLS LAST, score_differential DESC NULLS LAST, ep DESC NULLS LAST, epa DESC NULLS LAST,
-    yac_epa DESC NULLS LAST, air_epa DESC NULLS LAST, incomplete_pass DESC NULLS LAST, interception DESC NULLS LAST,
-    fumble_lost DESC NULLS LAST, qb_hit DESC NULLS LAST, rush_attempt DESC NULLS LAST, pass_attempt DESC NULLS LAST,
-    sack DESC NULLS LAST, touchdown DESC NULLS LAST, pass_touchdown DESC NULLS LAST, rush_touchdown DESC NULLS LAST,
-    fumble DESC NULLS LAST, complete_pass DESC NULLS LAST, penalty DESC NULLS LAST, passer_player_id DESC NULLS LAST,
-    passer_player_name DESC NULLS LAST, passing_yards DESC NULLS LAST, receiver_player_id DESC NULLS LAST, receiver_player_name DESC NULLS LAST,
-    receiving_yards DESC NULLS LAST, rusher_player_id DESC NULLS LAST, rusher_player_name DESC NULLS LAST, rushing_yards DESC NULLS LAST,
-    interception_player_id DESC NULLS LAST, cp DESC NULLS LAST, cpoe DESC NULLS LAST, time_of_day DESC NULLS LAST,
-    stadium_id DESC NULLS LAST, game_stadium DESC NULLS LAST, roof DESC NULLS LAST, weather DESC NULLS LAST,
-    pass DESC NULLS LAST, rush DESC NULLS LAST, special DESC NULLS LAST, first_down DESC NULLS LAST,
-    drive DESC NULLS LAST, goal_to_go DESC NULLS LAST, loaded_at DESC NULLS LAST,
-    change_type DESC NULLS LAST) AS rn
-  FROM c)
-SELECT game_id, play_id, old_game_id, season, week, season_type, game_date, stadium_id,
-       posteam, defteam, play_type, "desc", weather, yards_gained, epa, cpoe, passer_player_id,
-       passer_player_name, pass, drive, goal_to_go, loaded_at
-FROM ranked WHERE rn = 1 AND change_type IS DISTINCT FROM 'delete'
+-- uses: merge_play_revisions
+-- The stored plays after the whole corrections feed has streamed in.
+SELECT * FROM merge_play_revisions

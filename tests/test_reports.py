@@ -85,3 +85,25 @@ def test_points_distribution_by_player(spark, kpis_and_injuries):
     expected = weekly.groupby(["season", "player_id", "bin"]).size()
     assert len(got) == len(expected)
     assert got.totals.sum() == len(weekly)
+
+
+def test_volume_outliers_add_up_to_nothing(spark, mid_dir):
+    from huddle.plans import jobs
+    out = jobs.volume_outliers(spark, mid_dir).toPandas()
+    for _, season in out.groupby("season"):
+        slope, start = np.polyfit(season.targets.astype(float), season.total_points, 1)
+        assert np.allclose(season.expected_points, start + slope * season.targets)
+        assert abs(season.surplus.sum()) < 1e-6
+
+
+def test_game_log_is_ordered(spark, mid_dir):
+    from huddle.plans import jobs
+    rows = [(r.game_id, r.team) for r in jobs.team_game_log(spark, mid_dir).collect()]
+    assert rows and rows == sorted(rows)
+
+
+def test_rebuilt_warehouse_counts_every_table_and_repeats(spark, small_dir, scratch):
+    from huddle.plans import storage_jobs
+    first = sorted(map(tuple, storage_jobs.rebuild_warehouse(spark, small_dir, scratch).collect()))
+    assert len({name for name, *_ in first}) == 6
+    assert sorted(map(tuple, storage_jobs.rebuild_warehouse(spark, small_dir, scratch).collect())) == first
