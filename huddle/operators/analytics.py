@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from huddle.functions.expressions import ratio
+from huddle.operators.quality import latest_injury_status
 from huddle.session import checkpointed
 
 FACT_KEY_COLUMNS = ["fantasy_points_ppr", "player_name", "player_id", "game_id", "team",
@@ -256,7 +257,6 @@ def injured_teammate_target_share(kpis: DataFrame, injuries: DataFrame) -> DataF
         F.desc("season_targets"), F.asc("player_id"))
     leaders = (totals.withColumn("_r", F.row_number().over(lead_order)).where("_r = 1")
                .select("season", "team", "position", F.col("player_id").alias("leader_id")))
-    from huddle.operators.quality import latest_injury_status
     out = (latest_injury_status(injuries).where(F.col("report_status") == "Out")
            .select("season", "team", "week", F.col("gsis_id").alias("leader_id"))
            .withColumn("leader_out", F.lit(True)))
@@ -287,3 +287,36 @@ def player_points_consistency(kpis: DataFrame) -> DataFrame:
         F.avg(F.when(F.round("points", 9) >= 10, 1.0).otherwise(0.0)).alias("share_10_plus"),
         F.min("points").alias("worst_week"),
         F.max("points").alias("best_week")))
+
+
+def player_week_points(facts: DataFrame) -> DataFrame:
+    """Fantasy points per player, season and week over all rows of a known player."""
+    return (facts.where(F.col("player_id").isNotNull()).groupBy("player_id", "season", "week")
+            .agg(F.sum("fantasy_points_ppr").alias("points")))
+
+
+SCORING_POSITIONS = ["QB", "RB", "FB", "WR", "TE"]
+
+
+def injury_status_play_rate(injuries: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per position and report status: reports, how many of the players played, their mean points.
+
+    Only the latest regular-season report of a player, team and week counts.
+    """
+    reports = latest_injury_status(injuries.where(F.col("game_type") == "REG")).where(
+        F.col("report_status").isNotNull() & F.col("position").isin(SCORING_POSITIONS))
+    played = player_week_points(facts).withColumnRenamed("player_id", "gsis_id").withColumn("played", F.lit(1))
+    return (reports.join(played, ["gsis_id", "season", "week"], "left").groupBy("position", "report_status")
+            .agg(F.count("*").alias("reports"), F.count("played").alias("played"),
+                 (F.count("played") / F.count("*")).alias("play_rate"), F.avg("points").alias("mean_points")))
+
+
+def changed_week_points(before: DataFrame, after: DataFrame, least: float = 0.001) -> DataFrame:
+    """Players' weeks whose points differ by more than ``least`` between two fact tables, or are only in one."""
+    keys = ["player_id", "season", "week"]
+    side = lambda facts, name: player_week_points(facts).select(
+        *keys, F.col("points").alias(f"points_{name}"), F.lit(True).alias(f"in_{name}"))
+    change = F.coalesce("points_after", F.lit(0.0)) - F.coalesce("points_before", F.lit(0.0))
+    return (side(before, "before").join(side(after, "after"), keys, "full").withColumn("change", change)
+            .where(F.col("in_before").isNull() | F.col("in_after").isNull() | (F.abs("change") > least))
+            .select(*keys, "points_before", "points_after", "change"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.operators import (analytics, approx, games, models, players, quality, ratings,
+from huddle.operators import (analytics, approx, credits, games, identities, models, players, quality, ratings,
                               staging, teams)
 from huddle.plans.storage_jobs import player_facts
 from huddle.schemas import PLAYS
@@ -66,6 +66,20 @@ def team_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -------------------------------------------------------------- player lines
 
+def defensive_player_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tackles, sacks, quarterback hits and interceptions per player and regular-season game."""
+    feeds = Feeds(spark, data_dir)
+    return credits.defensive_player_games(quality.dedupe_plays(feeds.plays()),
+                                          quality.dedupe_plays(feeds.play_credits()))
+
+
+def special_teams_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kicking, punting and return line per player and regular-season game."""
+    feeds = Feeds(spark, data_dir)
+    return credits.special_teams_games(quality.dedupe_plays(feeds.plays()),
+                                       quality.dedupe_plays(feeds.play_credits()))
+
+
 def player_receiving_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receiving line per receiver and regular-season game."""
     return players.player_receiving_games(Feeds(spark, data_dir).plays())
@@ -128,6 +142,16 @@ def latest_injury_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.latest_injury_status(Feeds(spark, data_dir).injuries())
 
 
+def injury_status_play_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often players listed on an injury report still played that week, and what they scored."""
+    return analytics.injury_status_play_rate(Feeds(spark, data_dir).injuries(), player_facts(spark, data_dir))
+
+
+def match_player_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per player with all ids of the roster rows that shared ids connect."""
+    return identities.match_player_ids(Feeds(spark, data_dir).rosters())
+
+
 def injury_counts_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players ruled out per season, week, team and unit (offence, defence, special teams)."""
     return quality.injury_counts_by_unit(Feeds(spark, data_dir).injuries())

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.operators import players, quality, staging, teams
+from huddle.operators import analytics, players, quality, staging, teams
 from huddle.session import fresh_path, shared_dir
 from huddle.sources import lake as lk
 from huddle.sources.feeds import Feeds, read_feed
@@ -170,6 +170,19 @@ def refresh_season_job(spark: SparkSession, data_dir: str, season: int | None =
     return read_player_facts(spark, lake)
 
 
+def apply_stat_corrections(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+    """Store the player facts with the corrections applied; whose weekly fantasy points changed.
+
+    Facts are rebuilt from the merged plays, so applying the same corrections again changes nothing.
+    """
+    feeds = Feeds(spark, data_dir)
+    lake = lake or fresh_path(spark, "corrected")
+    plays, rosters = feeds.plays(), feeds.rosters()
+    store_facts(facts_from_plays(quality.merge_play_revisions(plays, feeds.play_revisions()), rosters), lake)
+    return analytics.changed_week_points(facts_from_plays(quality.dedupe_plays(plays), rosters),
+                                         read_player_facts(spark, lake))
+
+
 def rebuild_warehouse(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
     """Build the lake, the staged and team views and the player facts: rows per table and season.
 

@@ -71,6 +71,14 @@ INJURIES = _schema(
     "report_secondary_injury string, report_status string, practice_primary_injury string, "
     "practice_secondary_injury string, practice_status string, date_modified timestamp")
 
+PLAY_CREDITS = _schema(
+    "game_id string, play_id double, old_game_id long, season long, solo_tackle_1_player_id string, "
+    "solo_tackle_2_player_id string, assist_tackle_1_player_id string, assist_tackle_2_player_id string, "
+    "sack_player_id string, half_sack_1_player_id string, half_sack_2_player_id string, "
+    "qb_hit_1_player_id string, qb_hit_2_player_id string, kicker_player_id string, punter_player_id string, "
+    "kickoff_returner_player_id string, punt_returner_player_id string, kick_distance double, "
+    "return_yards double, touchback double, loaded_at timestamp")
+
 VENUES = _schema(
     "stadium_id string, stadium string, city string, roof string, surface string, "
     "capacity long, opened long, latitude double, longitude double")
@@ -90,6 +98,7 @@ SCHEMAS = {
     "player_game_kpis": PLAYER_GAME_KPIS,
     "plays": PLAYS,
     "play_revisions": PLAY_REVISIONS,
+    "play_credits": PLAY_CREDITS,
     "schedules": SCHEDULES,
     "rosters": ROSTERS,
     "injuries": INJURIES,

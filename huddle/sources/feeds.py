@@ -107,6 +107,9 @@ class Feeds:
     def play_revisions(self) -> DataFrame:
         return read_feed(self.spark, self.data_dir, "play_revisions")
 
+    def play_credits(self) -> DataFrame:
+        return read_feed(self.spark, self.data_dir, "play_credits")
+
     def schedules(self) -> DataFrame:
         return read_feed(self.spark, self.data_dir, "schedules")
 

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["plays", "play_revisions", "schedules", "rosters", "injuries", "venues"]
+TABLES = ["plays", "play_revisions", "play_credits", "schedules", "rosters", "injuries", "venues"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
