@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huddle.llm.common import WordCache, add_columns, kept, pieces
+from huddle.llm.common import add_columns, kept, pieces
 
 UNKNOWN = "und"
 _RUNS = re.compile(r"[^\W\d_]+")
@@ -30,27 +30,28 @@ def _words(chunk: str) -> list[str]:
 
 
 class LanguageModel:
-    """Log frequencies of words and character n-grams in each language."""
+    """Log frequencies of words and character n-grams in each language, a row of ``logs`` for each."""
 
     def __init__(self, counts: dict[str, Counter], longest: int = 5):
         """counts: how often each language has each word."""
         self.languages, self.longest = sorted(counts), longest
-        self.words, self.grams = self._logs(counts, 1), [None]
+        self.logs = np.zeros((0, len(counts)), np.float32)
+        self.words, self.grams = self._add(counts, 1), [None]
         for n in range(1, longest + 1):
             grams = {lang: Counter() for lang in counts}
             for lang, words in counts.items():
                 for word, times in words.items():
                     for gram in self._grams(word, n):
                         grams[lang][gram] += times
-            self.grams.append(self._logs(grams, 3))
+            self.grams.append(self._add(grams, 3))
 
     @staticmethod
     def _grams(word: str, n: int) -> list[str]:
         word = f" {word} " if n > 1 else word
         return [word[i:i + n] for i in range(len(word) - n + 1)]
 
-    def _logs(self, counts: dict[str, Counter], least: int) -> tuple[dict[str, int], np.ndarray]:
-        """The row of each known key, and a row of log frequencies for it.
+    def _add(self, counts: dict[str, Counter], least: int) -> dict[str, int]:
+        """Add a row for each key that some language has ``least`` times: the row of each key.
 
         What a language lacks counts as half an occurrence there.
         """
@@ -60,18 +61,62 @@ class LanguageModel:
         for i, (lang, of_all) in enumerate(zip(self.languages, total)):
             times = np.fromiter((counts[lang].get(k, 0.5) for k in known), np.float32, len(known))
             logs[:, i] = np.log(times) - of_all
-        return dict(zip(known, range(len(known)))), logs
-
-    def word_score(self, word: str) -> np.ndarray:
-        """Log frequency by language; zeros if not even a character is known."""
-        rows, logs = self.words
-        if (row := rows.get(word)) is not None:
-            return logs[row]
+        start = len(self.logs)
+        self.logs = np.concatenate([self.logs, logs])
+        return dict(zip(known, range(start, start + len(known))))
+
+    def rows(self, word: str) -> list[int]:
+        """The rows whose mean is the word's score; none if not even a character is known."""
+        if (row := self.words.get(word)) is not None:
+            return [row]
         for n in range(self.longest, 0, -1):
-            rows, logs = self.grams[n]
-            if found := [g for x in self._grams(word, n) if (g := rows.get(x)) is not None]:
-                return logs[found].mean(axis=0)
-        return np.zeros(len(self.languages), np.float32)
+            known = self.grams[n]
+            if found := [row for x in self._grams(word, n) if (row := known.get(x)) is not None]:
+                return found
+        return []
+
+    def scores(self, chunks: list[str]) -> np.ndarray:
+        """For each chunk the summed scores of its words by language, then its number of words."""
+        rows, sizes, owners, counts = [], [], [], []
+        for i, chunk in enumerate(chunks):
+            words = [chunk] if chunk.isalpha() else _words(chunk)
+            counts.append(len(words))
+            for found in map(self.rows, words):
+                rows += found
+                sizes.append(len(found))
+                owners.append(i)
+        sizes = np.array(sizes, np.int64)
+        owner = np.repeat(np.array(owners, np.int64), sizes)
+        logs = self.logs[np.array(rows, np.int64)] / np.repeat(sizes, sizes)[:, None]
+        return np.column_stack([np.bincount(owner, x, len(chunks)) for x in logs.T] + [np.array(counts, float)])
+
+
+class ChunkScores:
+    """Adds up the scores of the chunks of a text, remembering those of the chunks it has met."""
+
+    def __init__(self, model: LanguageModel, most_chars: int = 1 << 21):
+        self.model, self.most_chars = model, most_chars
+        self.forget()
+
+    def forget(self) -> None:
+        self.rows, self.chars = {}, 0
+        self.table = np.zeros((1024, len(self.model.languages) + 1))
+
+    def __call__(self, text: str | None) -> np.ndarray:
+        total = np.zeros(self.table.shape[1])
+        for piece in pieces(text or ""):
+            chunks = piece.lower().split()
+            if new := list(set(chunks).difference(self.rows)):
+                start, end = len(self.rows), len(self.rows) + len(new)
+                if end > len(self.table):
+                    self.table = np.concatenate([self.table, np.zeros((end, self.table.shape[1]))])
+                self.table[start:end] = self.model.scores(new)
+                self.rows.update(zip(new, range(start, end)))
+                self.chars += sum(map(len, new))
+            total += self.table[np.fromiter(map(self.rows.__getitem__, chunks), np.int64, len(chunks))].sum(axis=0)
+            if self.chars > self.most_chars:
+                self.forget()
+        return total
 
 
 def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -111,22 +156,11 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = sent.value
-
-        def chunk_score(chunk: str) -> tuple:
-            words = _words(chunk)
-            total = sum((known.word_score(w) for w in words), np.zeros(len(known.languages)))
-            return (*total.tolist(), len(words))
-
-        cache, width = kept(WordCache, chunk_score, 1 << 21), len(known.languages) + 1
+        read = kept(ChunkScores, known)
         for texts in batches:
             out = []
-            for text in texts:
-                total = np.zeros(width)
-                for piece in pieces(text or ""):
-                    if scores := list(map(cache.__getitem__, piece.lower().split())):
-                        total += np.array(list(map(sum, zip(*scores))))
-                    cache.trim()
-                if not total[-1] or width == 1:
+            for total in map(read, texts):
+                if not total[-1] or not known.languages:
                     out.append((UNKNOWN, 0.0))
                     continue
                 belief = total[:-1] / total[-1]

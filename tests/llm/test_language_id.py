@@ -18,9 +18,9 @@ def test_held_out_documents_get_their_language(spark, mid_dir, docs):
 def test_unseen_words_fall_back_to_shorter_ngrams():
     model = LanguageModel({"aa": Counter({"schule": 9, "schnee": 9}), "bb": Counter({"rouge": 9, "route": 9})})
     for word, best in (("schulen", 0), ("rou", 1), ("schx", 0), ("zs", 0)):
-        assert word not in model.words[0]
-        assert int(model.word_score(word).argmax()) == best
-    assert not model.word_score("中").any()
+        assert word not in model.words
+        assert int(model.scores([word])[0, :-1].argmax()) == best
+    assert not model.scores(["中"])[0, :-1].any()
 
 
 def test_odd_rows(odd_docs, no_docs):
