@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huddle.llm.common import WordCache, add_columns, pieces
+from huddle.llm.common import WordCache, add_columns, pieces, stored
 
 INSULT, THREAT, TARGET, NEGATION, REPORT, END = "ITYNR."
 
@@ -151,7 +151,8 @@ def learn_insults(texts: DataFrame, most: int = 5000) -> set[str]:
         F.array(F.concat(w, F.lit(" "))),
         F.transform(F.filter(F.array(*map(F.lit, _STEM)), lambda n: n < F.length(w)),
                     lambda n: F.substring(w, F.lit(1), n))))))).alias("key"))
-    counted = keys.groupBy("key").agg(F.sum("toxic").alias("bad"), F.count("*").alias("all")).where("all >= 3")
+    counted = stored(keys.groupBy("key").agg(F.sum("toxic").alias("bad"), F.count("*").alias("all"))
+                     .where("all >= 3"), "key-counts")
     n = texts.agg(F.count("*").alias("all"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("bad")).first()
     if not n["bad"] or n["bad"] == n["all"]:
         return set()
