@@ -8,7 +8,6 @@ the best mean over its words.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -18,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huddle.llm.common import add_columns, kept, pieces
+from huddle.llm.common import add_columns, kept, pieces, stored
 
 UNKNOWN = "und"
 _RUNS = re.compile(r"[^\W\d_]+")
@@ -53,14 +52,16 @@ class LanguageModel:
     def _add(self, counts: dict[str, Counter], least: int) -> dict[str, int]:
         """Add a row for each key that some language has ``least`` times: the row of each key.
 
-        What a language lacks counts as half an occurrence there.
+        What a language lacks has the same share in all of them, half an occurrence in the largest,
+        so that knowing few words is no advantage.
         """
-        total = [math.log(sum(counts[x].values()) + 1) for x in self.languages]
+        total = [max(1, sum(counts[x].values())) for x in self.languages]
+        lacking = 0.5 / max(total, default=1)
         known = sorted({k for c in counts.values() for k, n in c.items() if n >= least})
         logs = np.empty((len(known), len(self.languages)), np.float32)
         for i, (lang, of_all) in enumerate(zip(self.languages, total)):
-            times = np.fromiter((counts[lang].get(k, 0.5) for k in known), np.float32, len(known))
-            logs[:, i] = np.log(times) - of_all
+            times = np.fromiter((counts[lang].get(k, 0) for k in known), np.float64, len(known))
+            logs[:, i] = np.log(np.maximum(times / of_all, lacking))
         start = len(self.logs)
         self.logs = np.concatenate([self.logs, logs])
         return dict(zip(known, range(start, start + len(known))))
@@ -120,29 +121,20 @@ class ChunkScores:
 
 
 def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                       docs_per_language: int = 2000, words_per_language: int = 40_000,
-                       seed: int = 7) -> LanguageModel:
-    """Learn from about ``docs_per_language`` texts of each language, or all if it has fewer.
+                       words_per_language: int = 40_000) -> LanguageModel:
+    """Learn from all texts of each language, each distinct one counted once.
 
-    The texts are chosen by a hash of their content, whatever the order of the rows. Of their
-    words, the ``words_per_language`` most frequent are kept. Rows without text or language are
-    left out.
+    Of their words, the ``words_per_language`` most frequent are kept. Rows without text or language
+    are left out, and a language whose texts have no words is not known.
     """
     texts = (labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-             .where("text is not null and lang is not null"))
-    sizes = {r["lang"]: r["count"] for r in texts.groupBy("lang").count().collect()}
-    if not sizes:
-        return LanguageModel({})
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items()
-                           for x in (lang, min(1.0, docs_per_language / n))])
-    draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 20)) / float(1 << 20)
+             .where("text is not null and lang is not null").distinct())
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word")
-    counted = (texts.where(draw < share[F.col("lang")]).select("lang", word)
-               .groupBy("lang", "word").count())
-    counts: dict[str, Counter] = {lang: Counter() for lang in sizes}
-    for lang in sizes:
+    counted = stored(texts.select("lang", word).groupBy("lang", "word").count(), "language-words")
+    counts = {}
+    for (lang,) in counted.select("lang").distinct().collect():
         top = counted.where(F.col("lang") == lang).orderBy(F.desc("count"), "word")
-        counts[lang].update({r["word"]: r["count"] for r in top.limit(words_per_language).collect()})
+        counts[lang] = Counter({r["word"]: r["count"] for r in top.limit(words_per_language).collect()})
     return LanguageModel(counts)
 
 

@@ -23,6 +23,18 @@ def test_unseen_words_fall_back_to_shorter_ngrams():
     assert not model.scores(["中"])[0, :-1].any()
 
 
+def test_languages_with_few_distinct_texts_take_no_others(spark, docs):
+    """Made-up labels: one language has a single short text, another only copies of one text."""
+    few = [("ein kleiner satz in einer seltenen mundart", "tiny")] + [("salve munde bone", "copies")] * 5000
+    known = docs.select("text", "lang")
+    model = fit_language_model(known.union(spark.createDataFrame(few, known.schema)))
+    assert {"tiny", "copies"} < set(model.languages)
+    told = identify_language(known, model).collect()
+    assert np.mean([r["lang"] == r["lang_pred"] for r in told]) > 0.98
+    told = identify_language(spark.createDataFrame(few[:2], known.schema), model).collect()
+    assert all(r["lang"] == r["lang_pred"] for r in told)
+
+
 def test_odd_rows(odd_docs, no_docs):
     model = fit_language_model(odd_docs)
     told = identify_language(odd_docs, model)
