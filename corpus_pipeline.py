@@ -17,8 +17,14 @@ from huddle.llm.packing import pack_documents
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text has a language; what has no words of any goes."""
-    told = identify_language(docs, fit_language_model(docs))
+    """Documents whose text has a language; what has no words of any goes.
+
+    If no document is labelled, there is no language to choose from, and all texts with a letter stay.
+    """
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    told = identify_language(docs, model)
     return told.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from huddle.llm.common import stored
 
@@ -23,3 +25,10 @@ def test_odd_and_no_rows(spark, odd_docs, no_docs, tmp_path):
     for docs, n in ((odd_docs, "odd"), (no_docs, "none")):
         docs.write.parquet(f"{tmp_path}/{n}/documents.parquet")
         assert (corpus_pipeline.run(spark, f"{tmp_path}/{n}").count() > 0) == (n == "odd")
+
+
+def test_unlabelled_documents_stay_if_they_have_letters(spark, odd_docs):
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    stay = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert stay.columns == odd_docs.columns
+    assert sorted(r["doc_id"] or 0 for r in stay.collect()) == [0, 1, 1, 6, 7, 8, 9]
