@@ -172,12 +172,14 @@ def _symbols(cache: WordCache, text: str | None) -> tuple[np.ndarray, float]:
     return np.array(symbols), sum(within)
 
 
-def fit_network(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 3, part: int = 12,
+def fit_network(docs: DataFrame, vocabulary: Vocabulary, rounds: int | None = None, part: int = 3,
                 text_col: str = "text", seed: int = 19) -> np.ndarray:
     """Weights trained in ``rounds`` rounds, each on another one of ``part`` parts of all texts.
 
-    A hash of the text chooses its part, so what is learned from grows with the corpus.
+    A hash of the text chooses its part. Unless ``rounds`` is given, there is one for each part, so
+    every text is learned from once.
     """
+    rounds = part if rounds is None else rounds
     spark = docs.sparkSession
     weights = first_weights(seed)
     sent = spark.sparkContext.broadcast(vocabulary)

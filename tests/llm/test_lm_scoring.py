@@ -35,6 +35,14 @@ def test_corpus_text_beats_shuffled_text(spark, docs):
     assert (share <= 1).all()
 
 
+def test_every_text_is_learned_from(spark):
+    """Made-up texts, each with a word of its own that only its training can move."""
+    texts = spark.createDataFrame([(f"w{i} w{i}",) for i in range(40)], "text string").coalesce(1)
+    vocabulary = lm.Vocabulary({f"w{i}": i for i in range(40)}, {}, [0.0] * lm.SHARED)
+    moved = lm._split(lm.fit_network(texts, vocabulary))[0] != lm._split(lm.first_weights())[0]
+    assert moved[:40].any(axis=1).all()
+
+
 def test_odd_rows(odd_docs, no_docs):
     for source in (odd_docs, no_docs):
         vocabulary = lm.build_vocabulary(lm.count_words(source))
