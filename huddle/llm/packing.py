@@ -1,7 +1,8 @@
 """Packing documents into training sequences, next to the documents most like them.
 
-Each task cuts its documents into shards and builds an inverted index with BM25 weights over the
-tokens of a shard. The first unplaced document opens a sequence; its nearest unused neighbours fill
+Documents are ordered by the terms they would share with others, wherever they are stored, and cut
+into shards. Each shard gets an inverted index with BM25 weights, where the rarity of a term is that
+in the whole corpus. The first unplaced document opens a sequence; its nearest unused neighbours fill
 it up, and the last of them is cut where the sequence is full. What is left of a shard at its end
 fills sequences whose lengths are powers of two, so that no sequence needs padding.
 """
@@ -17,10 +18,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huddle.llm.common import kept, pieces, prepare_python
+from huddle.llm.common import kept, pieces, prepare_python, stored
 
 PIECE = ("id string, start long, length long, ids_crc32 long, doc_tokens long, "
          "sequence_id long, offset long")
+TOKENS = "id string, row long, tokens binary, terms array<int>, held array<long>"
 
 
 class WordTokenizer:
@@ -62,18 +64,26 @@ class WordTokenizer:
             yield np.frombuffer(b"".join([i for words in text for i in map(self.known.__getitem__, words)]), "<u4")
 
 
+def term_rarity(held: np.ndarray, docs: int) -> np.ndarray:
+    """The BM25 weight of each term by the number of documents that hold it."""
+    return np.log1p((docs - held + 0.5) / (held + 0.5))
+
+
 class Bm25Index:
-    """BM25 weights of each term in each document of a shard, listed by term."""
+    """BM25 weights of each term in each document of a shard, listed by term.
 
-    def __init__(self, docs: list[np.ndarray], k1: float = 1.2, b: float = 0.75, query_terms: int = 32):
+    rarity: that of each term in the whole corpus; in the shard if not given.
+    """
+
+    def __init__(self, docs: list[np.ndarray], k1: float = 1.2, b: float = 0.75, query_terms: int = 32,
+                 rarity: np.ndarray | None = None):
         self.docs, self.query_terms = docs, query_terms
         sizes = np.array([len(d) for d in docs])
         pairs, times = np.unique((np.concatenate(docs).astype(np.int64) << 32)
                                  + np.repeat(np.arange(len(docs)), sizes), return_counts=True)
         term, self.doc = pairs >> 32, pairs & 0xFFFFFFFF
         self.starts = np.searchsorted(term, np.arange(int(term[-1]) + 2))
-        held = np.diff(self.starts)
-        self.rarity = np.log1p((len(docs) - held + 0.5) / (held + 0.5))
+        self.rarity = term_rarity(np.diff(self.starts), len(docs)) if rarity is None else rarity
         length = (1 - b + b * sizes / sizes.mean())[self.doc]
         self.weight = self.rarity[term] * times * (k1 + 1) / (times + k1 * length)
 
@@ -90,7 +100,7 @@ class Bm25Index:
         return best[np.lexsort((best, -score[best]))]
 
 
-def pack_shard(docs: list[np.ndarray], window: int) -> Iterator[list[tuple[int, int, int]]]:
+def pack_shard(docs: list[np.ndarray], window: int, rarity: np.ndarray | None = None) -> Iterator[list[tuple[int, int, int]]]:
     """Sequences, each a list of pieces (document, start, length).
 
     All have ``window`` tokens but for the last, whose lengths are powers of two.
@@ -102,7 +112,7 @@ def pack_shard(docs: list[np.ndarray], window: int) -> Iterator[list[tuple[int,
             yield [(int(i), int(start[i]), window)]
             start[i] += window
     unused = size > start
-    index = Bm25Index(docs)
+    index = Bm25Index(docs, rarity=rarity)
     sequence, room = [], window
     for seed in range(len(docs)):
         if not unused[seed]:
@@ -137,6 +147,54 @@ def pack_shard(docs: list[np.ndarray], window: int) -> Iterator[list[tuple[int,
         yield part
 
 
+def tokenize(docs: DataFrame, tokenizer: str, end_id: int, text_col: str, id_col: str) -> DataFrame:
+    """The tokens of each document, and rows without tokens that say how many documents hold a term."""
+    prepare_python(docs.sparkSession)
+    sent = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encode, end = kept(WordTokenizer, sent.value), np.array([end_id], "<u4")
+        row, held = TaskContext.get().partitionId() << 40, np.zeros(0, np.int64)
+        for batch in batches:
+            found = [np.concatenate([ids, end]) for ids in encode(batch["text"].fillna(""))]
+            new = np.bincount(np.concatenate([end[:0], *map(np.unique, found)]), minlength=len(held))
+            new[:len(held)] += held
+            held = new
+            yield pd.DataFrame({"id": batch["id"], "row": np.arange(row, row + len(found)),
+                                "tokens": [ids.tobytes() for ids in found], "terms": None, "held": None})
+            row += len(found)
+        terms = np.flatnonzero(held)
+        yield pd.DataFrame({"id": [None], "row": [row], "tokens": [None], "terms": [terms], "held": [held[terms]]})
+
+    return docs.select(F.col(id_col).cast("string").alias("id"),
+                       F.col(text_col).alias("text")).mapInPandas(read, TOKENS)
+
+
+def order_by_terms(tokens: DataFrame, held: np.ndarray, rarity: np.ndarray, seed: int = 11) -> DataFrame:
+    """Tokenized documents, dealt and sorted so that those with rare terms in common come together.
+
+    The order is a MinHash weighted by rarity: the more two documents share, the likelier the same
+    term comes first in both, and then the same second one. Terms of a single document don't count.
+    Many documents alike are still dealt to several tasks, by their row.
+    """
+    place = -np.log(1 - np.random.default_rng(seed).random(len(rarity))) / rarity
+    place[held < 2] = np.inf
+    sent = tokens.sparkSession.sparkContext.broadcast(place)
+
+    def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for ids in batch:
+                places = sent.value[np.frombuffer(ids, "<u4")]
+                first = places.min()
+                out.append((first, places.min(where=places > first, initial=np.inf)))
+            yield pd.DataFrame(out, columns=["first", "second"])
+
+    found = F.pandas_udf(find, "first double, second double")("tokens").alias("place")
+    by = ["place.first", "place.second", "row"]
+    return tokens.select("id", "row", "tokens", found).repartitionByRange(*by).sortWithinPartitions(*by)
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int = 2048,
                    shard_tokens: int = 1 << 22, text_col: str = "text",
                    id_col: str = "doc_id") -> DataFrame:
@@ -145,20 +203,26 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int
     tokenizer: the definition of a tokenizer that drops white space (see WordTokenizer). A
     document's tokens are its ids and ``end_id``; a null text has only that. Rows with a repeated
     or null id are packed like any other. A shard holds about ``shard_tokens`` tokens, or one longer
-    document. Shards follow the order of the table, so documents stored together can meet.
+    document. Documents can meet in a sequence if they are in the same shard (see order_by_terms).
     """
-    prepare_python(docs.sparkSession)
-    sent = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    read = stored(tokenize(docs, tokenizer, end_id, text_col, id_col), "tokens")
+    tokens = read.where("tokens is not null")
+    counts = (read.where("tokens is null").select(F.explode(F.arrays_zip("terms", "held")).alias("x"))
+              .groupBy("x.terms").agg(F.sum("x.held").alias("held")).collect())
+    held = np.zeros(max((r["terms"] for r in counts), default=-1) + 1, np.int64)
+    for r in counts:
+        held[r["terms"]] = r["held"]
+    rarity = term_rarity(held, tokens.count())
+    sent = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = kept(WordTokenizer, sent.value), np.array([end_id], "<u4")
         sequence = TaskContext.get().partitionId() << 40
-        ids, held, tokens = [], [], 0
+        ids, held, size = [], [], 0
 
         def packed() -> pd.DataFrame:
             nonlocal sequence
             out = []
-            for pieces_ in pack_shard(held, window):
+            for pieces_ in pack_shard(held, window, sent.value):
                 offset = 0
                 for i, start, length in pieces_:
                     check = zlib.crc32(held[i][start:start + length].tobytes())
@@ -168,17 +232,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int
             return pd.DataFrame(out, columns=[c.split()[0] for c in PIECE.split(", ")])
 
         for batch in batches:
-            for doc, found in zip(batch["id"], encode(batch["text"].fillna(""))):
+            for doc, found in zip(batch["id"], batch["tokens"]):
                 ids.append(doc)
-                held.append(np.concatenate([found, end]))
-                tokens += len(held[-1])
-                if tokens >= shard_tokens:
+                held.append(np.frombuffer(found, "<u4"))
+                size += len(held[-1])
+                if size >= shard_tokens:
                     yield packed()
-                    ids, held, tokens = [], [], 0
+                    ids, held, size = [], [], 0
         if held:
             yield packed()
 
-    packed_ = docs.select(F.col(id_col).cast("string").alias("id"),
-                          F.col(text_col).alias("text")).mapInPandas(pack, PIECE)
+    packed_ = order_by_terms(tokens, held, rarity).select("id", "tokens").mapInPandas(pack, PIECE)
     return packed_.select(F.col("id").cast(docs.schema[id_col].dataType).alias(id_col),
                           *packed_.columns[1:])

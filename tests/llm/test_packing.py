@@ -58,3 +58,16 @@ def test_window_is_filled_with_the_documents_most_alike():
     assert {i % 5 for i in index.neighbours(3, np.ones(40, bool), 7).tolist()} == {3}
     for sequence in pack_shard(docs, 512):
         assert len({i % 5 for i, *_ in sequence}) == 1
+
+
+def test_documents_alike_meet_wherever_they_are_stored(spark):
+    """Made-up texts of 8 topics; each partition has one text of each topic."""
+    rng = np.random.default_rng(1)
+    words = [f"{a}{b}" for a in ("river", "stone", "cloud", "green", "table", "horse", "glass", "paper")
+             for b in ("man", "land", "way", "side", "work", "house", "light", "field")]
+    texts = [(i, " ".join(rng.choice(words[i % 8 * 8:i % 8 * 8 + 8], 100))) for i in range(64)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(texts, 8), "doc_id long, text string")
+    topics = defaultdict(set)
+    for r in pack_documents(docs, DEFINITION, window=1024).collect():
+        topics[r["sequence_id"]].add(r["doc_id"] % 8)
+    assert sum(len(t) for t in topics.values()) < 2 * len(topics), topics
