@@ -1,9 +1,10 @@
 """Fluency of texts by masked pseudo-likelihood.
 
 A small network looks at the words on both sides of a gap and predicts the one in it. Summed over all
-gaps of a text, the log probabilities of its own words say how much it reads like the corpus. Frequent
-words are symbols of their own and the others share a few symbols; how likely a word is among those of
-its symbol follows from counts over the whole corpus.
+gaps of a text, the log probabilities of its own words say how much it reads like the corpus. Thousands
+of words are symbols of their own, and the rarer ones share some symbols; how likely a word is among
+those of its symbol follows from counts over the whole corpus. The symbols are the leaves of a binary
+tree. The network decides at each node on the way to a leaf, so a probability costs few steps.
 
 Training runs where the data are: each task improves the weights on its own texts, and the mean of
 those weights, by words seen, starts the next round. Every round takes another part of all texts.
@@ -24,12 +25,15 @@ from pyspark.sql import functions as F
 
 from huddle.llm.common import WordCache, add_columns, pieces, prepare_python, stored
 
-FREQUENT, SHARED = 95, 32
+DEPTH, SHARED = 14, 256
+FREQUENT = (1 << DEPTH) - SHARED
 EDGE = FREQUENT + SHARED  # stands before the first and after the last word
 SYMBOLS = EDGE + 1
 SIDE = 2  # words seen on each side of a gap
 WIDTH, HIDDEN = 12, 32
-_SHAPES = [(SYMBOLS, WIDTH), (2 * SIDE * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, SYMBOLS), (SYMBOLS,)]
+_SHAPES = [(SYMBOLS, WIDTH), (2 * SIDE * WIDTH, HIDDEN), (HIDDEN,), (1 << DEPTH, HIDDEN + 1)]
+_LEVELS = np.arange(DEPTH)
+BLOCK = 1 << 15  # weights sent in one row
 _CUTS = np.cumsum([math.prod(s) for s in _SHAPES])
 
 
@@ -104,7 +108,7 @@ def _split(weights: np.ndarray) -> list[np.ndarray]:
 
 def first_weights(seed: int = 19) -> np.ndarray:
     rng = np.random.default_rng(seed)
-    scale = [0.3, 1 / math.sqrt(2 * SIDE * WIDTH), 0, 1 / math.sqrt(HIDDEN), 0]
+    scale = [0.3, 1 / math.sqrt(2 * SIDE * WIDTH), 0, 0.1]
     return np.concatenate([rng.standard_normal(math.prod(s)) * x for s, x in zip(_SHAPES, scale)]).astype(np.float32)
 
 
@@ -114,45 +118,59 @@ def windows(symbols: np.ndarray) -> np.ndarray:
     return np.stack([padded[i:i + len(symbols)] for i in range(2 * SIDE + 1) if i != SIDE], axis=1)
 
 
-def _forward(weights: list[np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What the network sees, its hidden layer and the log probability of each symbol."""
-    table, w1, b1, w2, b2 = weights
+def _forward(weights: list[np.ndarray], around: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What the network sees, its hidden layer and a constant, the nodes on the way to each symbol,
+    their weights, the turns taken there (1 or -1) and how strongly the network is for them."""
+    table, w1, b1, nodes = weights
     seen = table[around].reshape(len(around), -1)
-    hidden = np.tanh(seen @ w1 + b1)
-    logits = hidden @ w2 + b2
-    logits -= logits.max(axis=1, keepdims=True)
-    return seen, hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    hidden = np.ones((len(around), HIDDEN + 1), np.float32)
+    hidden[:, :-1] = np.tanh(seen @ w1 + b1)
+    path = (1 << _LEVELS) + (symbols[:, None] >> (DEPTH - _LEVELS))
+    turns = ((symbols[:, None] >> (DEPTH - 1 - _LEVELS) & 1) * 2 - 1).astype(np.float32)
+    met = nodes[path]
+    return seen, hidden, path, met, turns, np.clip((met @ hidden[:, :, None])[:, :, 0] * turns, -60, 60)
 
 
 def log_probabilities(weights: np.ndarray, around: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     """That of each symbol, given those around it."""
     parts = _split(weights)
     return np.concatenate([np.zeros(0, np.float32)] + [
-        _forward(parts, around[i:i + 8192])[2][np.arange(len(symbols[i:i + 8192])), symbols[i:i + 8192]]
-        for i in range(0, len(symbols), 8192)])
+        -np.log(1 + np.exp(-_forward(parts, around[i:i + 1024], symbols[i:i + 1024])[-1])).sum(axis=1)
+        for i in range(0, len(symbols), 1024)])
+
+
+def _step(weights: np.ndarray, square: np.ndarray, slope: np.ndarray, rate: float, at=slice(None)) -> None:
+    """Move the rows ``at`` against their slope, scaled by its recent size."""
+    now = square[at] = 0.95 * square[at] + 0.05 * slope * slope
+    weights[at] -= rate * slope / np.sqrt(now + 1e-8)
+
+
+def _summed(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of the slopes of each row, and the rows that have any."""
+    order = np.argsort(rows.astype(np.uint16), kind="stable")
+    rows = rows[order]
+    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    return np.add.reduceat(slopes[order], starts), rows[starts]
 
 
 def train(weights: np.ndarray, around: np.ndarray, symbols: np.ndarray, rate: float = 0.01,
           batch: int = 512) -> np.ndarray:
     """One pass of RMS-scaled gradient steps over shuffled gaps."""
     weights = weights.copy()
-    square = np.full_like(weights, 1e-6)
+    parts, squares = _split(weights), _split(np.full_like(weights, 1e-6))
+    w1 = parts[1]
     order = np.random.default_rng(len(symbols)).permutation(len(symbols))
     for at in range(0, len(order), batch):
         i = order[at:at + batch]
-        parts = _split(weights)
-        table, w1, _, w2, _ = parts
-        seen, hidden, logs = _forward(parts, around[i])
-        error = np.exp(logs)
-        error[np.arange(len(i)), symbols[i]] -= 1
-        error /= len(i)
-        below = (error @ w2.T) * (1 - hidden * hidden)
-        by_table = np.zeros_like(table)
-        np.add.at(by_table, around[i], (below @ w1.T).reshape(len(i), 2 * SIDE, WIDTH))
-        slope = np.concatenate([x.ravel() for x in (by_table, seen.T @ below, below.sum(axis=0),
-                                                    hidden.T @ error, error.sum(axis=0))])
-        square = 0.95 * square + 0.05 * slope * slope
-        weights -= rate / math.sqrt(1 + at / batch / 50) * slope / np.sqrt(square + 1e-8)
+        seen, hidden, path, met, turns, sure = _forward(parts, around[i], symbols[i])
+        error = -turns / (1 + np.exp(sure)) / len(i)
+        below = (error[:, None] @ met)[:, 0, :-1] * (1 - hidden[:, :-1] ** 2)
+        by_table, words = _summed(around[i].ravel(), (below @ w1.T).reshape(-1, WIDTH))
+        by_node, nodes = _summed(path.ravel(), (error[:, :, None] * hidden[:, None]).reshape(-1, HIDDEN + 1))
+        now = rate / math.sqrt(1 + at / batch / 50)
+        for k, slope, rows in ((0, by_table, words), (1, seen.T @ below, slice(None)),
+                               (2, below.sum(axis=0), slice(None)), (3, by_node, nodes)):
+            _step(parts[k], squares[k], slope, now, rows)
     return weights
 
 
@@ -184,6 +202,11 @@ def fit_network(docs: DataFrame, vocabulary: Vocabulary, rounds: int | None = No
     weights = first_weights(seed)
     sent = spark.sparkContext.broadcast(vocabulary)
     texts = docs.select(F.col(text_col).alias("text")).where("text is not null")
+
+    def mean(block: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"at": block["at"].iloc[:1],
+                             "weights": [np.average(np.stack(block["weights"]), axis=0, weights=block["words"])]})
+
     for i in range(rounds):
         def improve(batches: Iterator[pd.DataFrame], start: np.ndarray = weights) -> Iterator[pd.DataFrame]:
             cache, own, seen = _read(sent.value), start, 0
@@ -194,15 +217,16 @@ def fit_network(docs: DataFrame, vocabulary: Vocabulary, rounds: int | None = No
                     own = train(own, np.concatenate(list(map(windows, some))), np.concatenate(some))
                     seen += sum(map(len, some))
             if seen:
-                yield pd.DataFrame({"words": [seen], "weights": [own.astype(np.float64) * seen]})
+                starts = range(0, len(own), BLOCK)
+                yield pd.DataFrame({"at": starts, "words": seen, "weights": [own[x:x + BLOCK] for x in starts]})
 
         mine = texts.where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(part)) == i % part)
-        found = (mine.mapInPandas(improve, "words long, weights array<double>")
-                 .select("words", F.posexplode("weights").alias("at", "weight"))
-                 .groupBy("at").agg((F.sum("weight") / F.sum("words")).alias("weight")).collect())
-        for r in found:
-            weights[r["at"]] = r["weight"]
+        found = (mine.coalesce(2 * spark.sparkContext.defaultParallelism)
+                 .mapInPandas(improve, "at int, words long, weights array<float>")
+                 .groupBy("at").applyInPandas(mean, "at int, weights array<float>").collect())
         weights = weights.copy()
+        for r in found:
+            weights[r["at"]:r["at"] + BLOCK] = r["weights"]
     return weights
 
 

@@ -43,6 +43,22 @@ def test_every_text_is_learned_from(spark):
     assert moved[:40].any(axis=1).all()
 
 
+def test_rare_words_are_told_apart_by_their_context(spark):
+    """Made-up texts of 150 pairs of words alike in ending and length, none more frequent than others."""
+    rng = np.random.default_rng(3)
+    pairs = [(f"{i}xaa", f"{i}yaa") for i in range(100, 250)]
+    texts = [(" ".join(w for i in rng.integers(0, 150, 30) for w in pairs[i]),) for _ in range(3000)]
+    docs = spark.createDataFrame(texts, "text string").coalesce(2)
+    vocabulary = lm.build_vocabulary(lm.count_words(docs))
+    weights = lm.fit_network(docs, vocabulary)
+    tried = [(" ".join(pairs[i]), " ".join((pairs[i][0], pairs[i - 1][1]))) for i in range(150)]
+    rows = [(i, k, t[k]) for i, t in enumerate(tried) for k in (0, 1)]
+    scored = lm.score_fluency(spark.createDataFrame(rows, "pair int, wrong int, text string"), vocabulary, weights)
+    scores = {(r["pair"], r["wrong"]): r["log_likelihood"] for r in scored.collect()}
+    better = np.mean([scores[i, 0] > scores[i, 1] for i in range(150)])
+    assert better > 0.95
+
+
 def test_odd_rows(odd_docs, no_docs):
     for source in (odd_docs, no_docs):
         vocabulary = lm.build_vocabulary(lm.count_words(source))
