@@ -88,16 +88,24 @@ class Bm25Index:
         self.weight = self.rarity[term] * times * (k1 + 1) / (times + k1 * length)
 
     def neighbours(self, doc: int, unused: np.ndarray, most: int) -> np.ndarray:
-        """Unused documents that share the rarest terms of ``doc``, best first, ties in order."""
-        terms = np.unique(self.docs[doc])
-        terms = terms[np.argsort(-self.rarity[terms], kind="stable")[:self.query_terms]]
-        spans = [slice(self.starts[t], self.starts[t + 1]) for t in terms]
-        score = np.bincount(np.concatenate([self.doc[s] for s in spans]),
-                            np.concatenate([self.weight[s] for s in spans]), len(self.docs)) * unused
-        score[doc] = 0
-        best = np.argpartition(-score, most)[:most] if most < len(score) else np.arange(len(score))
-        best = best[score[best] > 0]
-        return best[np.lexsort((best, -score[best]))]
+        """Unused documents that share the rarest terms of ``doc``, best first, ties in order.
+
+        Terms that only ``doc`` holds are left out. If no unused document has any of the rarest
+        others, the next ones are tried.
+        """
+        terms = np.unique(self.docs[doc]).astype(np.int64)
+        terms = terms[self.starts[terms + 1] - self.starts[terms] > 1]
+        terms = terms[np.argsort(-self.rarity[terms], kind="stable")]
+        for at in range(0, len(terms) if unused.any() else 0, self.query_terms):
+            spans = [slice(self.starts[t], self.starts[t + 1]) for t in terms[at:at + self.query_terms]]
+            score = np.bincount(np.concatenate([self.doc[s] for s in spans]),
+                                np.concatenate([self.weight[s] for s in spans]), len(self.docs)) * unused
+            score[doc] = 0
+            best = np.argpartition(-score, most)[:most] if most < len(score) else np.arange(len(score))
+            best = best[score[best] > 0]
+            if len(best):
+                return best[np.lexsort((best, -score[best]))]
+        return np.zeros(0, np.int64)
 
 
 def pack_shard(docs: list[np.ndarray], window: int, rarity: np.ndarray | None = None) -> Iterator[list[tuple[int, int, int]]]:

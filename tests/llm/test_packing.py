@@ -60,6 +60,15 @@ def test_window_is_filled_with_the_documents_most_alike():
         assert len({i % 5 for i, *_ in sequence}) == 1
 
 
+def test_search_goes_on_past_terms_that_find_nothing():
+    own, shared = np.arange(100, 140), np.arange(200, 240)
+    docs = [np.concatenate(x).astype("<u4") for x in ((own, shared, [5]), (shared, [7]), ([5, 8],), ([5, 9],), ([6],))]
+    index, unused = Bm25Index(docs), np.ones(5, bool)
+    assert index.neighbours(0, unused, 3).tolist() == [1]
+    unused[1] = False
+    assert index.neighbours(0, unused, 3).tolist() == [2, 3]
+
+
 def test_documents_alike_meet_wherever_they_are_stored(spark):
     """Made-up texts of 8 topics; each partition has one text of each topic."""
     rng = np.random.default_rng(1)
