@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.llm import (exact_duplicates, language_id, lm_scoring, mixing, near_duplicates, neighbours,
-                        packing, quality, token_counts, toxicity)
+from huddle.llm import (exact_duplicates, language_id, license_scan, lm_scoring, mixing, near_duplicates, neighbours,
+                        packing, phrases, quality, token_counts, toxicity, vector_codes)
 from huddle.llm.common import read_table, tokenizer_text
 
 
@@ -78,3 +78,19 @@ def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The class of near copies of every document and its number of links."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     return near_duplicates.near_duplicates(docs).select("doc_id", "class_id", "class_size", "links", "kept")
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licenses that every document names, and where."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return license_scan.summarise_licenses(docs).drop("text")
+
+
+def language_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return phrases.collocations(read_table(spark, sf_dir, "documents"))
+
+
+def embedding_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A code of eight bytes for every embedding, with its error."""
+    return vector_codes.compress_vectors(read_table(spark, sf_dir, "embeddings"))
