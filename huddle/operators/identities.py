@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huddle.operators.ratings import connected_groups
+from huddle.operators.graphs import connected
 
 #: Rows that share one of these ids are one player.
 MATCHED = ["gsis_id", "espn_id", "sportradar_id"]
@@ -21,10 +21,10 @@ def match_player_ids(rosters: DataFrame) -> DataFrame:
     rows = rosters.select("season", "full_name", *[F.when(F.col(c).rlike(r"\S"), F.col(c)).alias(c) for c in LISTED])
     ids = F.array_compact(F.array(*[F.concat(F.lit(f"{c} "), F.col(c)) for c in MATCHED]))
     rows = rows.withColumn("ids", ids).where(F.size("ids") > 0).withColumn("a", F.col("ids")[0])
-    players = connected_groups(rows.select("a", F.explode("ids").alias("b")), [])
+    players = connected(rows.select("a", F.explode("ids").alias("b")))
     values = lambda c: F.array_sort(F.collect_set(c)).alias(f"{c}s")
-    return (rows.join(players.withColumnRenamed("team", "a"), "a").groupBy("group").agg(
+    return (rows.join(players.withColumnRenamed("node", "a"), "a").groupBy("root").agg(
         *map(values, LISTED), values("full_name"),
         F.min("season").alias("first_season"), F.max("season").alias("last_season"),
         F.count("*").alias("entries"), F.count_if(F.col("gsis_id").isNull()).alias("entries_without_id"))
-        .drop("group"))
+        .drop("root"))

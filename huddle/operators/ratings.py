@@ -1,8 +1,8 @@
 """Team strength ratings from published schedule results: Elo, PageRank and SRS.
 
 Ratings couple teams only through the games they play, so the work splits by
-connected group of teams (a league): groups are found with a distributed
-label propagation, and each group's ratings are solved in one pandas task.
+connected group of teams (a league): Spark finds the groups, and each group's
+ratings are solved in one pandas task.
 A group's size is bounded by one league's schedule, not by the data set.
 """
 
@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from huddle.functions.expressions import nan_to_null
-from huddle.session import ship_package, shared_dir
+from huddle.operators.graphs import connected
+from huddle.session import ship_package
 
 
 def decided_games(schedules: DataFrame, regular_only: bool) -> DataFrame:
@@ -32,28 +33,12 @@ def decided_games(schedules: DataFrame, regular_only: bool) -> DataFrame:
 def connected_groups(edges: DataFrame, scope: list[str]) -> DataFrame:
     """Label every node with the smallest node id reachable from it.
 
-    ``edges`` has ``scope`` columns plus ``a`` and ``b`` (undirected). Returns
-    ``scope + [team, group]``. Each round takes, for every node, the minimum
-    label among itself and its neighbours; it stops when no label changes. The
-    number of rounds is the diameter of the largest group (a few for a league).
-    Lineage is cut with ``checkpoint`` into the shared work folder.
+    ``edges`` has ``scope`` columns plus ``a`` and ``b`` (undirected), and connects nodes of
+    one scope only. Returns ``scope + [team, group]``.
     """
-    shared_dir(edges.sparkSession)
-    both = (edges.select(*scope, "a", "b")
-            .unionByName(edges.select(*scope, F.col("b").alias("a"), F.col("a").alias("b")))
-            .distinct())
-    labels = both.select(*scope, F.col("a").alias("team")).distinct() \
-        .withColumn("group", F.col("team"))
-    while True:
-        spread = (both.join(labels.withColumnRenamed("team", "a"), scope + ["a"])
-                  .select(*scope, F.col("b").alias("team"), "group"))
-        new = (labels.unionByName(spread).groupBy(*scope, "team")
-               .agg(F.min("group").alias("group"))).checkpoint()
-        changed = (new.join(labels.withColumnRenamed("group", "old"), scope + ["team"])
-                   .where(F.col("group") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels
+    node = lambda c: F.struct(*scope, F.col(c).alias("team")).alias(c)
+    found = connected(edges.select(node("a"), node("b")))
+    return found.select("node.*", F.col("root.team").alias("group"))
 
 
 def _team_edges(games: DataFrame, scope: list[str]) -> DataFrame:

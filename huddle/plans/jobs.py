@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from huddle.operators import (analytics, approx, credits, games, identities, models, players, quality, ratings,
                               staging, teams)
-from huddle.plans.storage_jobs import player_facts
+from huddle.plans.storage_jobs import player_facts, unique_play_credits, unique_plays
 from huddle.schemas import PLAYS
 from huddle.sources.feeds import Feeds, conform, read_raw
 
@@ -51,12 +51,12 @@ def team_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_scoring_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each team's points came about per regular-season game."""
-    return teams.team_scoring_games(quality.dedupe_plays(Feeds(spark, data_dir).plays()))
+    return teams.team_scoring_games(unique_plays(spark, data_dir))
 
 
 def team_defense_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sacks, hits, takeaways, touchdowns and points allowed per defence and regular-season game."""
-    return teams.team_defense_games(quality.dedupe_plays(Feeds(spark, data_dir).plays()))
+    return teams.team_defense_games(unique_plays(spark, data_dir))
 
 
 def team_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,16 +68,12 @@ def team_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def defensive_player_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tackles, sacks, quarterback hits and interceptions per player and regular-season game."""
-    feeds = Feeds(spark, data_dir)
-    return credits.defensive_player_games(quality.dedupe_plays(feeds.plays()),
-                                          quality.dedupe_plays(feeds.play_credits()))
+    return credits.defensive_player_games(unique_plays(spark, data_dir), unique_play_credits(spark, data_dir))
 
 
 def special_teams_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kicking, punting and return line per player and regular-season game."""
-    feeds = Feeds(spark, data_dir)
-    return credits.special_teams_games(quality.dedupe_plays(feeds.plays()),
-                                       quality.dedupe_plays(feeds.play_credits()))
+    return credits.special_teams_games(unique_plays(spark, data_dir), unique_play_credits(spark, data_dir))
 
 
 def player_receiving_games(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ and, when omitted, a new folder under the session's shared work folder
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,11 +92,18 @@ def partition_plays_by_day(spark: SparkSession, data_dir: str, path: str | None
 
 def merge_play_revisions(spark: SparkSession, data_dir: str, lake: str | None = None
                          ) -> DataFrame:
-    """Write plays with the corrections applied, by season, and read the merged table back."""
+    """Write plays with the corrections applied, by season, and read the merged table back.
+
+    In a lake that was merged before, the corrections go into the stored plays, and only the seasons
+    they name are written anew.
+    """
     feeds = Feeds(spark, data_dir)
-    lake = lake or fresh_path(spark, "merged_plays")
-    lk.write_load(quality.merge_play_revisions(feeds.plays(), feeds.play_revisions()), lake, "plays",
-                  replaces=lk.lake_seasons(spark, lake, "plays"))
+    lake, revisions = lake or fresh_path(spark, "merged_plays"), feeds.play_revisions()
+    if not lk.has_load(spark, lake, "plays"):
+        lk.write_load(quality.merge_play_revisions(feeds.plays(), revisions), lake, "plays", replaces=lk.ALL)
+    elif seasons := [r["season"] for r in revisions.select("season").distinct().collect()]:
+        merged = quality.apply_revisions(lk.read_lake(spark, lake, "plays", seasons), revisions)
+        lk.write_load(merged, lake, "plays", replaces=seasons)
     return quality.play_output(lk.read_lake(spark, lake, "plays"))
 
 
@@ -117,25 +125,43 @@ FACTS = "player_game_kpis"
 
 def store_facts(facts: DataFrame, lake: str) -> None:
     """Store the player fact table by season in place of the one that ``lake`` holds."""
-    lk.write_load(facts, lake, FACTS, replaces=lk.lake_seasons(facts.sparkSession, lake, FACTS))
+    lk.write_load(facts, lake, FACTS, replaces=lk.ALL)
 
 
 def read_player_facts(spark: SparkSession, lake: str) -> DataFrame:
     return lk.read_lake(spark, lake, FACTS)
 
 
-def player_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored player fact table of a folder of feeds.
+def shared_table(spark: SparkSession, data_dir: str, dataset: str, sources: list[str],
+                 build: Callable[[Feeds], DataFrame], label: str) -> DataFrame:
+    """A table derived from a folder of feeds, stored by season for all jobs that need it.
 
-    It is rebuilt in full when the plays or rosters have changed since it was stored, so all
-    reports over the same feeds read one table, by season.
+    It is built in full when none is stored for the files that the feeds ``sources`` have now. Jobs that
+    start together may each build it; all of them then read one of these tables.
     """
     feeds = Feeds(spark, data_dir)
-    version = lk.files_version(spark, feeds.path("plays"), feeds.path("rosters"))
-    lake = f"{shared_dir(spark)}/player-facts-{version}"
-    if not lk.lake_seasons(spark, lake, FACTS):
-        store_facts(facts_from_plays(feeds.plays(), feeds.rosters()), lake)
-    return read_player_facts(spark, lake)
+    lake = f"{shared_dir(spark)}/{label}-{lk.files_version(spark, *map(feeds.path, sources))}"
+    if not lk.has_load(spark, lake, dataset):
+        lk.write_load(build(feeds), lake, dataset, replaces=lk.ALL)
+    return lk.read_lake(spark, lake, dataset)
+
+
+def player_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored player fact table of a folder of feeds, which all reports over them read."""
+    return shared_table(spark, data_dir, FACTS, ["plays", "rosters"],
+                        lambda feeds: facts_from_plays(feeds.plays(), feeds.rosters()), "player-facts")
+
+
+def unique_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored latest version of each play."""
+    return shared_table(spark, data_dir, "plays", ["plays"],
+                        lambda feeds: quality.dedupe_plays(feeds.plays()), "unique-plays")
+
+
+def unique_play_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored latest version of each play's credits."""
+    return shared_table(spark, data_dir, "play_credits", ["play_credits"],
+                        lambda feeds: quality.dedupe_plays(feeds.play_credits()), "unique-credits")
 
 
 def refresh_season(spark: SparkSession, lake: str, rosters: DataFrame, season: int,
@@ -173,14 +199,18 @@ def refresh_season_job(spark: SparkSession, data_dir: str, season: int | None =
 def apply_stat_corrections(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
     """Store the player facts with the corrections applied; whose weekly fantasy points changed.
 
-    Facts are rebuilt from the merged plays, so applying the same corrections again changes nothing.
+    Fact rows never combine different games, so only games with corrections are computed anew. The
+    corrections always go into the plays as delivered, so applying them again changes nothing.
     """
     feeds = Feeds(spark, data_dir)
     lake = lake or fresh_path(spark, "corrected")
-    plays, rosters = feeds.plays(), feeds.rosters()
-    store_facts(facts_from_plays(quality.merge_play_revisions(plays, feeds.play_revisions()), rosters), lake)
-    return analytics.changed_week_points(facts_from_plays(quality.dedupe_plays(plays), rosters),
-                                         read_player_facts(spark, lake))
+    plays, revisions, rosters = unique_plays(spark, data_dir), feeds.play_revisions(), feeds.rosters()
+    before = shared_table(spark, data_dir, FACTS, ["plays", "rosters"], lambda _: facts_from_plays(plays, rosters),
+                          "unique-play-facts")
+    games = revisions.select("game_id").distinct()
+    corrected = quality.merge_play_revisions(plays.join(games, "game_id", "left_semi"), revisions)
+    store_facts(before.join(games, "game_id", "left_anti").unionByName(facts_from_plays(corrected, rosters)), lake)
+    return analytics.changed_week_points(before, read_player_facts(spark, lake))
 
 
 def rebuild_warehouse(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:

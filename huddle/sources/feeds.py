@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import reduce
 
+import pandas as pd
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from pyspark.sql import types as T
 
 from huddle.functions.expressions import nan_to_null
 from huddle.schemas import SCHEMAS
+from huddle.session import ship_package
 
 _NUMERIC = (T.DoubleType, T.LongType, T.IntegerType, T.FloatType, T.ShortType, T.ByteType,
             T.DecimalType)
@@ -67,8 +70,8 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
 def read_typed(spark: SparkSession, path: str, schema: T.StructType, clean_nan: bool = False) -> DataFrame:
     """Read a raw feed whose files may each have types and columns of their own.
 
-    A folder whose files agree is one scan. Otherwise the files with equal types are read together,
-    and the parts are united once each has the types of ``schema``.
+    A folder whose files agree is one scan. Otherwise tasks find out which files have equal types. These
+    are read together, and the parts are united once each has the types of ``schema``.
     """
     raw = read_raw(spark, path)
     files = raw.inputFiles()
@@ -79,13 +82,39 @@ def read_typed(spark: SparkSession, path: str, schema: T.StructType, clean_nan:
     except (PySparkException, Py4JJavaError) as failed:
         if "CANNOT_MERGE_SCHEMAS" not in str(failed):
             raise
-    alike: dict[str, list[str]] = {}
-    for file in files:
-        alike.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
-    parts = [conform(spark.read.parquet(*group), schema, clean_nan) for group in alike.values()]
+    parts = [conform(spark.read.parquet(*group), schema, clean_nan) for group in files_by_type(spark, files)]
     return reduce(DataFrame.unionAll, parts)
 
 
+def files_by_type(spark: SparkSession, files: list[str], files_per_task: int = 64) -> list[list[str]]:
+    """Parquet files in groups with the same columns and types.
+
+    Tasks read only the files' footers. A store that they can't open is left to Spark, file by file.
+    """
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pyarrow as pa
+        from pyarrow import fs, parquet
+
+        for batch in batches:
+            kinds = []
+            for file in batch["file"]:
+                try:
+                    store, path = fs.FileSystem.from_uri(file)
+                    with store.open_input_file(path) as source:
+                        kinds.append(str(parquet.read_schema(source).remove_metadata()))
+                except (pa.ArrowException, OSError):
+                    kinds.append(None)
+            yield pd.DataFrame({"file": batch["file"], "kind": kinds})
+
+    ship_package(spark)
+    listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(-(-len(files) // files_per_task))
+    alike: dict[str, list[str]] = {}
+    for row in listed.mapInPandas(read, "file string, kind string").collect():
+        kind = row["kind"] or spark.read.parquet(row["file"]).schema.json()
+        alike.setdefault(kind, []).append(row["file"])
+    return [sorted(group) for group in alike.values()]
+
+
 def read_feed(spark: SparkSession, data_dir: str, name: str, clean_nan: bool = False) -> DataFrame:
     """Read raw table ``name`` (plays, play_revisions, schedules, rosters, injuries, venues)."""
     return read_typed(spark, table_path(data_dir, name), SCHEMAS[name], clean_nan)

@@ -1,19 +1,21 @@
 """The season-partitioned Parquet lake.
 
-Layout: ``<lake>/<dataset>/load=<number>_<kind>/season=<year>/part-*.parquet``. Every write, by a
-batch job or a stream, is a load of its own, and it counts once Spark has marked it complete with
+Layout: ``<lake>/<dataset>/load=<number>_<writer>_<kind>/season=<year>/part-*.parquet``. Every write, by
+a batch job or a stream, is a load of its own, and it counts once Spark has marked it complete with
 ``_SUCCESS``. So what a stopped job leaves is never read, and a season that is being replaced stays
-readable until its new load is complete. A load either ``adds`` rows or, as ``replaces_2023_2024``
-says, takes the place of all earlier rows of those seasons.
+readable until its new load is complete. A load either ``adds`` rows or takes the place of all earlier
+ones, of the seasons that ``replaces_2023_2024`` names or, with ``replaces_all``, of the dataset.
 
-One job at a time may write to a dataset. Replaced loads stay on disk, where a retention job can
-remove them once no reader uses them; nothing here deletes data.
+Jobs that write at the same time never share a folder. If they replace the same rows, the load that
+comes last by name is the one that counts, and the others do no harm. Jobs whose result depends on what
+is stored, such as a compaction or corrections, must have the dataset to themselves. Replaced loads stay
+on disk, where a retention job can remove them once no reader uses them; nothing here deletes data.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,8 @@ from huddle.sources.feeds import conform
 DATASETS = ["plays", "rosters", "schedules", "injuries"]
 # Datasets whose NaN values are cleared on load (the others hold no doubles).
 NAN_CLEARED = {"plays", "schedules"}
+#: Stands for every season where a load says what it replaces.
+ALL = "all"
 
 
 def dataset_path(lake: str, dataset: str) -> str:
@@ -68,13 +72,11 @@ def complete(spark: SparkSession, path: str) -> bool:
 
 
 def files_version(spark: SparkSession, *paths: str) -> str:
-    """A short text that changes when files or folders at ``paths`` do."""
-    told = []
-    for path in paths:
-        fs, jvm_path = _fs(spark, path)
-        status, size = fs.getFileStatus(jvm_path), fs.getContentSummary(jvm_path)
-        told.append((str(status.getPath()), status.getModificationTime(), size.getLength(), size.getFileCount()))
-    return hashlib.sha256(repr(told).encode()).hexdigest()[:16]
+    """A short text that changes when any file at ``paths`` does: its name, time or size."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    told = files.select(F.xxhash64("path", "modificationTime", "length").alias("file"))
+    row = told.agg(F.count("*").alias("n"), F.bit_xor("file").alias("all"), F.bit_xor(F.xxhash64("file")).alias("more")).first()
+    return "".join(f"{(x or 0) & 0xFFFFFFFFFFFFFFFF:x}-" for x in row).rstrip("-")
 
 
 def season_folders(spark: SparkSession, lake: str, dataset: str) -> dict[int, list[tuple[str, str]]]:
@@ -87,7 +89,10 @@ def season_folders(spark: SparkSession, lake: str, dataset: str) -> dict[int, li
         if not load.startswith("load=") or not complete(spark, f"{path}/{load}"):
             continue
         _, _, replaced = load.partition("_replaces_")
-        current |= {int(season): [] for season in replaced.split("_") if season}
+        if replaced == ALL:
+            current = {}
+        else:
+            current |= {int(season): [] for season in replaced.split("_") if season}
         for folder in subfolders(spark, f"{path}/{load}"):
             season = folder.removeprefix("season=")
             if season.isdigit():
@@ -100,18 +105,25 @@ def lake_seasons(spark: SparkSession, lake: str, dataset: str) -> list[int]:
     return sorted(season_folders(spark, lake, dataset))
 
 
-def write_load(rows: DataFrame, lake: str, dataset: str, replaces: list[int] | None = None,
+def has_load(spark: SparkSession, lake: str, dataset: str) -> bool:
+    """Whether any load of the dataset is complete, be it an empty one."""
+    path = dataset_path(lake, dataset)
+    return any(x.startswith("load=") and complete(spark, f"{path}/{x}") for x in subfolders(spark, path))
+
+
+def write_load(rows: DataFrame, lake: str, dataset: str, replaces: list[int] | str | None = None,
                batch: str | None = None) -> None:
     """Write ``rows`` as one load, which takes effect as a whole.
 
-    With ``replaces`` it takes the place of all rows of those seasons, else it adds to them. Spark
-    splits the rows of a season by size over as many tasks as they need.
+    With ``replaces`` it takes the place of all rows of those seasons, or of the dataset if that is
+    ALL; else it adds to them. Spark splits the rows of a season by size over as many tasks as they need.
     """
     path = dataset_path(lake, dataset)
     numbers = [int(x[5:13]) for x in subfolders(rows.sparkSession, path) if x.startswith("load=")]
-    kind = "replaces_" + "_".join(map(str, sorted(replaces))) if replaces else f"adds{batch or ''}"
+    replaced = [replaces] if replaces == ALL else sorted(replaces or [])
+    kind = "replaces_" + "_".join(map(str, replaced)) if replaced else f"adds{batch or ''}"
     (rows.hint("rebalance", F.col("season")).write.partitionBy("season")
-     .parquet(f"{path}/load={max(numbers, default=0) + 1:08d}_{kind}"))
+     .parquet(f"{path}/load={max(numbers, default=0) + 1:08d}_{uuid.uuid4().hex[:8]}_{kind}"))
 
 
 def add_batch(batch: DataFrame, epoch_id: int, lake: str, dataset: str) -> None:

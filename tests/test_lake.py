@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
 from huddle.plans import storage_jobs
 from huddle.sources import lake as lk
-from huddle.sources.feeds import read_feed
+from huddle.sources.feeds import files_by_type, read_feed
 
 from helpers import spark_rows
 
@@ -200,3 +202,65 @@ def test_staged_views_are_published(spark, small_dir):
     assert len(staged.columns) == 80
     assert spark.table("stg_rosters").count() == read_feed(spark, small_dir, "rosters").count()
     assert "off_def" in spark.table("stg_injuries").columns
+
+
+def copied_feeds(small_dir, scratch):
+    for name in ("plays", "rosters", "play_credits", "play_revisions"):
+        shutil.copyfile(f"{small_dir}/{name}.parquet", f"{scratch}/{name}.parquet")
+    return scratch
+
+
+def test_reports_started_together_keep_each_fact_once(spark, small_dir, scratch):
+    from huddle.plans import jobs
+    expected = spark_rows(jobs.player_game_kpis(spark, small_dir))
+    feeds = copied_feeds(small_dir, scratch)
+    reports = [jobs.player_game_kpis, jobs.player_season_totals, jobs.top_fantasy_games, jobs.player_game_kpis]
+    with ThreadPoolExecutor(len(reports)) as pool:
+        first = list(pool.map(lambda report: report(spark, feeds).count(), reports))
+    assert first[0] == first[3] == len(expected)
+    assert spark_rows(jobs.player_game_kpis(spark, feeds)) == expected
+
+
+def test_any_changed_file_renews_the_facts(spark, small_dir, scratch):
+    from huddle.plans import jobs
+    feeds, plays = copied_feeds(small_dir, scratch), read_feed(spark, small_dir, "plays")
+    os.remove(f"{feeds}/plays.parquet")
+    season = plays.agg(F.max("season")).first()[0]
+    folder = f"{feeds}/plays.parquet"
+    plays.where(F.col("season") != season).coalesce(1).write.parquet(folder)
+    plays.where(F.col("season") == season).coalesce(1).write.mode("append").parquet(folder)
+    before = lk.files_version(spark, folder)
+    facts = jobs.player_game_kpis(spark, feeds).count()
+    file = max((os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".parquet")), key=os.path.getmtime)
+    told = os.stat(file)
+    os.utime(file, ns=(told.st_atime_ns, told.st_mtime_ns + 5_000_000))  # as if replaced by one of equal size
+    assert lk.files_version(spark, folder) != before
+    assert jobs.player_game_kpis(spark, feeds).count() == facts
+
+
+def test_loads_that_replace_all_leave_one(spark, small_dir, scratch):
+    rosters = read_feed(spark, small_dir, "rosters")
+    lk.write_load(rosters, scratch, "rosters")
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(lambda _: lk.write_load(rosters, scratch, "rosters", replaces=lk.ALL), range(3)))
+    assert lk.read_lake(spark, scratch, "rosters").count() == rosters.count()
+    lk.write_load(rosters.limit(0), scratch, "rosters", replaces=lk.ALL)
+    assert lk.read_lake(spark, scratch, "rosters").count() == 0 and lk.has_load(spark, scratch, "rosters")
+
+
+def test_corrections_rewrite_only_their_seasons(spark, small_dir, scratch):
+    once = spark_rows(storage_jobs.merge_play_revisions(spark, small_dir, lake=scratch))
+    assert spark_rows(storage_jobs.merge_play_revisions(spark, small_dir, lake=scratch)) == once
+    named = {r[0] for r in read_feed(spark, small_dir, "play_revisions").select("season").distinct().collect()}
+    newest = f"{scratch}/plays/{lk.subfolders(spark, f'{scratch}/plays')[-1]}"
+    assert {int(x.removeprefix("season=")) for x in lk.subfolders(spark, newest)} == named
+
+
+def test_many_mixed_files_are_sorted_by_tasks(spark, scratch):
+    for i, kind in enumerate(("long", "double", "string")):
+        rows = spark.range(0, 12).select(F.col("id").cast(kind).alias("years_exp"), F.lit(f"t{i}").alias("team"))
+        rows.repartition(12).write.mode("append").parquet(f"{scratch}/mixed")
+    files = spark.read.parquet(f"{scratch}/mixed").inputFiles()
+    groups = files_by_type(spark, files, files_per_task=5)
+    assert len(groups) == 3 and sorted(sum(groups, [])) == sorted(files)
+    assert all(len({spark.read.parquet(f).schema.json() for f in g[:3]}) == 1 for g in groups)

@@ -45,3 +45,13 @@ def test_hot_key_queries_combine_before_the_shuffle(spark, small_dir):
     assert "partial_max" in dedupe and "Window" not in dedupe
     venue = plan_text(games.venue_scoring_summary(plays, read_feed(spark, small_dir, "venues")))
     assert "keys=[stadium_id" in venue and "partial_count" in venue
+
+
+def test_reports_on_unique_plays_read_only_their_columns(spark, small_dir):
+    from huddle.plans import jobs
+    for report in (jobs.team_scoring_games, jobs.team_defense_games, jobs.defensive_player_games,
+                   jobs.special_teams_games):
+        text = plan_text(report(spark, small_dir))
+        read = [part.split("\n")[0] for part in text.split("ReadSchema: ")[1:]]
+        assert read and all("weather" not in x and "headshot_url" not in x and "stadium_id" not in x for x in read)
+        assert "partial_max(struct(_o0" not in text and "unique-plays-" in text
