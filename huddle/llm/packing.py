@@ -9,8 +9,10 @@ fills sequences whose lengths are powers of two, so that no sequence needs paddi
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,20 +27,31 @@ PIECE = ("id string, start long, length long, ids_crc32 long, doc_tokens long, "
 TOKENS = "id string, row long, tokens binary, terms array<int>, held array<long>"
 
 
+#: Latin letters, and the signs that may follow them. Each of both is a token or several of its own.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+
+
 class WordTokenizer:
     """Token ids of whole texts by a tokenizer that drops white space, each distinct word encoded once.
 
     Such a tokenizer never joins what stands on both sides of a space, so the ids of a text are
-    those of its words in turn.
+    those of its words in turn. It must also keep letters and signs apart.
     """
 
-    def __init__(self, definition: str, most_chars: int = 1 << 23):
+    def __init__(self, definition: str, most_chars: int = 1 << 22):
         from tokenizers import Tokenizer
 
-        self.encode = Tokenizer.from_str(definition).encode
+        self.tokenizer, self.plain = Tokenizer.from_str(definition), None
+        if suffix := getattr(self.tokenizer.model, "end_of_word_suffix", None):
+            self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
+            self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+            normalizer, letters = self.tokenizer.normalizer, "".join(filter(_PLAIN.fullmatch, map(chr, range(256))))
+            if normalizer and normalizer.normalize_str(letters) == letters.lower():
+                self.plain = Tokenizer.from_str(definition)
+                self.plain.normalizer = None
         self.most_chars, self.chars, self.known = most_chars, 0, {}
 
-    def __call__(self, texts: Iterable[str], batch_chars: int = 1 << 22) -> Iterator[np.ndarray]:
+    def __call__(self, texts: Iterable[str], batch_chars: int = 1 << 20) -> Iterator[np.ndarray]:
         waiting, chars = [], 0
         for text in texts:
             waiting.append([p.replace("\n", " ").split(" ") for p in pieces(text)])
@@ -51,17 +64,39 @@ class WordTokenizer:
     def _ids(self, texts: list[list[list[str]]]) -> Iterator[np.ndarray]:
         if self.chars > self.most_chars:
             self.known, self.chars = {}, 0
-        new = {w for t in texts for words in t for w in words}.difference(self.known)
-        # a stop or comma behind a letter is always a token of its own
-        marked = {w for w in new if w[-1:] in (".", ",") and w[-2:-1].isalpha()}
-        if bare := list((new - marked).union(*((w[:-1], w[-1]) for w in marked)).difference(self.known)):
-            found = self.encode(bare, is_pretokenized=True, add_special_tokens=False)
-            ids, ends = np.array(found.ids, "<u4").tobytes(), np.bincount(found.word_ids, minlength=len(bare)).cumsum() * 4
-            self.known.update(zip(bare, map(ids.__getitem__, map(slice, [0, *ends.tolist()], ends.tolist()))))
-        self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in marked)
+        new = set().union(*chain.from_iterable(texts)).difference(self.known)
+        parts = {w: m.groups() for w in new if (m := _PLAIN.fullmatch(w))}
+        self._learn_letters({letters for letters, _ in parts.values()}.difference(self.known))
+        self._learn(new.difference(parts).union(signs for _, signs in parts.values()).difference(self.known))
+        self.known.update((w, self.known[letters] + self.known[signs]) for w, (letters, signs) in parts.items() if signs)
         self.chars += sum(map(len, new))
         for text in texts:
-            yield np.frombuffer(b"".join([i for words in text for i in map(self.known.__getitem__, words)]), "<u4")
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, chain.from_iterable(text))), "<u4")
+
+    def _keep(self, words: list[str], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        data = ids.astype("<u4").tobytes()
+        self.known.update(zip(words, map(data.__getitem__, map(slice, (4 * starts).tolist(), (4 * ends).tolist()))))
+
+    def _learn(self, words: set[str]) -> None:
+        if words := list(words):
+            found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            ends = np.bincount(found.word_ids, minlength=len(words)).cumsum()
+            self._keep(words, np.array(found.ids), np.concatenate([[0], ends[:-1]]), ends)
+
+    def _learn_letters(self, words: set[str]) -> None:
+        """Encode many words of letters as one text, which is faster than word by word.
+
+        It takes a tokenizer that marks the last token of each word and only lower-cases such words.
+        """
+        if not self.plain:
+            return self._learn(words)
+        words = list(words)
+        for at in range(0, len(words), 4096):
+            some = words[at:at + 4096]
+            text = " ".join(some).lower()
+            ids = np.array(self.plain.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            self._keep(some, ids, np.concatenate([[0], ends[:-1]]), ends)
 
 
 def term_rarity(held: np.ndarray, docs: int) -> np.ndarray:
@@ -79,13 +114,19 @@ class Bm25Index:
                  rarity: np.ndarray | None = None):
         self.docs, self.query_terms = docs, query_terms
         sizes = np.array([len(d) for d in docs])
-        pairs, times = np.unique((np.concatenate(docs).astype(np.int64) << 32)
-                                 + np.repeat(np.arange(len(docs)), sizes), return_counts=True)
-        term, self.doc = pairs >> 32, pairs & 0xFFFFFFFF
-        self.starts = np.searchsorted(term, np.arange(int(term[-1]) + 2))
+        pairs = np.concatenate(docs).astype(np.int64)
+        pairs <<= 32
+        pairs += np.repeat(np.arange(len(docs), dtype=np.int32), sizes)
+        pairs.sort()
+        first = np.flatnonzero(np.diff(pairs, prepend=-1))
+        times = np.diff(first, append=len(pairs)).astype(np.float32)
+        pairs = pairs[first]
+        self.doc = (pairs & 0xFFFFFFFF).astype(np.int32)
+        pairs >>= 32
+        self.starts = np.searchsorted(pairs, np.arange(int(pairs[-1]) + 2))
         self.rarity = term_rarity(np.diff(self.starts), len(docs)) if rarity is None else rarity
-        length = (1 - b + b * sizes / sizes.mean())[self.doc]
-        self.weight = self.rarity[term] * times * (k1 + 1) / (times + k1 * length)
+        length = ((1 - b + b * sizes / sizes.mean()) * k1).astype(np.float32)[self.doc]
+        self.weight = self.rarity.astype(np.float32)[pairs] * times * np.float32(k1 + 1) / (times + length)
 
     def neighbours(self, doc: int, unused: np.ndarray, most: int) -> np.ndarray:
         """Unused documents that share the rarest terms of ``doc``, best first, ties in order.

@@ -5,12 +5,32 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from huddle.llm.common import tokenizer_text
-from huddle.llm.packing import Bm25Index, pack_documents, pack_shard
+from huddle.llm.packing import Bm25Index, WordTokenizer, pack_documents, pack_shard
 
 DEFINITION = tokenizer_text("word_bpe_49k.json")
+TOKENIZER, WORDS = Tokenizer.from_str(DEFINITION), WordTokenizer(DEFINITION)
+
+
+def check_ids(texts):
+    for text, ids in zip(texts, WORDS(texts)):
+        assert ids.tolist() == TOKENIZER.encode(text, add_special_tokens=False).ids, text
+
+
+@settings(deadline=None, max_examples=400)
+@given(st.lists(st.one_of(st.text(max_size=12), st.text("ÀÿßµªİĞıſK'’.,!s t", max_size=12), st.sampled_from(
+    ["VERGİ.", "don't", "it's,", "a\tb", "x\u0301.", "123,45", "<|endoftext|>", "word***", "'ll", "½²", "\u2028"])), max_size=12))
+def test_ids_of_any_text(parts):
+    check_ids([" ".join(parts), "".join(parts), ""])
+
+
+def test_ids_after_letters_of_all_scripts():
+    letters = [c for c in map(chr, range(0x30000)) if c.isalpha()][::7]
+    check_ids(["".join(f"{c}. x{c}, {c}!\n" for c in letters[at:at + 200]) for at in range(0, len(letters), 200)])
 
 
 def check_round_trip(rows, texts):
