@@ -2,8 +2,8 @@
 
 A source whose target exceeds its own size gives every document once or twice over. What is then
 left of its budget is filled with single documents: the documents of each exact length are counted,
-an even share of every length is taken, and a bounded knapsack over the lengths spends the last
-words. Which documents of a length are taken is drawn by a seeded hash.
+and of every length an even share is taken, rounded up or down by a seeded draw. A bounded knapsack
+over the lengths spends the last words. Which documents of a length are taken is drawn by a seeded hash.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from huddle.session import ship_package
 MOST_COPIES = 3
 #: Documents of one source and length are dealt by their hash over so many bins, so that none is hot.
 BINS = 1024
-#: The knapsack spends at most so many words of a budget; longest documents spend what is above.
+#: The knapsack spends about so many words of a budget at most; documents drawn before spend what is above.
 KNAPSACK = 1 << 15
 
 
@@ -46,17 +46,51 @@ def source_targets(sizes: dict[str | None, int], weights: Sequence[float]) -> di
     return targets
 
 
-def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+def draw_shares(lengths: np.ndarray, counts: np.ndarray, budget: int, rng: np.random.Generator,
+                spare: int = 2) -> np.ndarray:
+    """An even share of the documents of each length, with less than ``budget`` words by about ``spare`` long texts.
+
+    Lengths with few documents are drawn as whole ones. A draw walks through the lengths in order, but for
+    neighbours that change places, so short and long documents get their share alike.
+    """
+    goal = max(0, budget - spare * int(lengths.max()))
+    share = counts * (goal / int(lengths @ counts))
+    taken = share.astype(np.int64)
+    order = np.argsort(lengths)
+    order = order[np.argsort(np.arange(len(order)) // 16 + rng.random(len(order)))]
+    steps = np.floor(np.cumsum((share - taken)[order]) + rng.random()).astype(np.int64)
+    taken[order] = np.minimum(counts[order], taken[order] + np.diff(steps, prepend=0))
+    for i in order[taken[order] > 0]:
+        if lengths @ taken <= budget:
+            break
+        taken[i] -= 1
+    return taken
+
+
+def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int = 11) -> np.ndarray:
     """How many documents of each length to take so that their words come to ``budget``, or just below.
 
-    lengths: distinct and above 0.
+    lengths: distinct and above 0. Where few documents are left to choose from, a draw may miss the budget. Then
+    others follow, which leave more and more of it to the knapsack, and the nearest one counts.
     """
-    total = int(lengths @ counts)
-    if budget >= total:
+    if budget >= int(lengths @ counts):
         return counts.copy()
-    taken = (counts * (budget / total)).astype(np.int64)
+    rng, best = np.random.default_rng(seed), None
+    for spare in (2, 2, 3, 4, 6, 8, 12, 16):
+        taken = _fill(lengths, counts, draw_shares(lengths, counts, budget, rng, spare), budget, rng)
+        if best is None or lengths @ taken > lengths @ best:
+            best = taken
+        if lengths @ best == budget:
+            break
+    return best
+
+
+def _fill(lengths: np.ndarray, counts: np.ndarray, taken: np.ndarray, budget: int,
+          rng: np.random.Generator) -> np.ndarray:
+    """``taken`` and more documents, as many words as the budget has room for."""
     left = budget - int(lengths @ taken)
-    for i in np.argsort(-lengths):
+    order = rng.permutation(len(lengths))
+    for i in order:
         if left <= KNAPSACK:
             break
         more = min(int(counts[i] - taken[i]), (left - KNAPSACK) // int(lengths[i]))
@@ -67,7 +101,7 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     reached = np.zeros(left + 1, bool)
     reached[0] = True
     items: list[tuple[int, int]] = []
-    for i in np.argsort(-lengths):
+    for i in order:
         free, times = int(counts[i] - taken[i]), 1
         while free > 0 and not reached[left]:
             times = min(times, free)
@@ -116,10 +150,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), seed: int
     def plan(lengths: pd.DataFrame) -> pd.DataFrame:
         source = lengths["source"].iloc[0]
         source = None if pd.isna(source) else source
-        lengths = lengths[lengths["size"] > 0]
+        lengths = lengths[lengths["size"] > 0].sort_values("size")
         copies = min(MOST_COPIES, int(targets[source] // max(1, whole[source])))
         once_more = fit_budget(lengths["size"].to_numpy(), lengths["docs"].to_numpy(),
-                               round(targets[source] - copies * whole[source]))
+                               round(targets[source] - copies * whole[source]), seed)
         return lengths[["source", "size"]].assign(source_size=whole[source], target=targets[source],
                                                   copies=copies, once_more=once_more)
 

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from huddle.llm.mixing import fit_budget, mix_sources, source_targets, take_mix
+from huddle.llm.mixing import draw_shares, fit_budget, mix_sources, source_targets, take_mix
 
 
 @given(st.lists(st.integers(0, 1000), min_size=1, max_size=8))
@@ -29,11 +29,12 @@ def test_budget_is_met_as_well_as_any_choice_could(documents, budget):
     lengths, counts = np.array(list(documents)), np.array(list(documents.values()))
     taken = fit_budget(lengths, counts, budget)
     assert ((taken >= 0) & (taken <= counts)).all() and lengths @ taken <= budget
-    base = (counts * min(1, budget / (lengths @ counts))).astype(int)
+    base = counts if budget >= lengths @ counts else draw_shares(lengths, counts, budget, np.random.default_rng(11))
+    assert ((base >= 0) & (base <= counts)).all()
     sums = {int(lengths @ base)}
     for length, free in zip(lengths, counts - base):
         sums = {s + int(length) * k for s in sums for k in range(free + 1)}
-    assert lengths @ taken == max(s for s in sums if s <= budget)
+    assert lengths @ taken >= max(s for s in sums if s <= budget or base is counts)
 
 
 def test_large_budget_keeps_the_shares_of_lengths():
@@ -44,6 +45,19 @@ def test_large_budget_keeps_the_shares_of_lengths():
     assert abs(taken[:1500].mean() - taken[1500:].mean()) < 2
 
 
+@pytest.mark.parametrize("share", [0.03, 1 / 3, 0.9])
+def test_short_and_long_documents_are_taken_alike(share):
+    """Made-up lengths, each of a single document."""
+    lengths = np.unique(np.random.default_rng(1).lognormal(6.5, 1, 6000).astype(int) + 1)
+    budget, parts = int(lengths.sum() * share), []
+    for seed in range(30):
+        taken = fit_budget(lengths, np.ones_like(lengths), budget, seed)
+        assert lengths @ taken == budget
+        parts.append([half.mean() for half in np.array_split(taken, 4)])
+    assert np.abs(np.mean(parts, axis=0) - share).max() < 0.02
+    assert (fit_budget(lengths, np.ones_like(lengths), budget, 1) != taken).sum() > 0.3 * min(taken.sum(), (1 - taken).sum())
+
+
 def test_each_source_comes_near_its_target(docs):
     rows = mix_sources(docs).collect()
     texts = {r["doc_id"]: r for r in docs.collect()}
