@@ -5,14 +5,13 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from huddle import session
-from huddle.session import fresh_path
+from huddle.session import stored
 
 BATCH_CONF, USUAL_ROWS, TEXT_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000", "1000"
 
@@ -33,13 +32,20 @@ def prepare_python(spark: SparkSession) -> None:
         spark.conf.set(BATCH_CONF, TEXT_ROWS)
 
 
-@lru_cache(1)
+_KEPT: dict[tuple, object] = {}
+
+
 def kept(make: Callable, *args):
     """What ``make(*args)`` gives, kept in a Python worker for all its tasks until it needs another.
 
-    Tools that remember words are large, and workers live on from one operator to the next.
+    Tools that remember words are large, and workers live on from one operator to the next, so the old
+    tool goes before the new one is made.
     """
-    return make(*args)
+    wanted = (make, *args)
+    if wanted not in _KEPT:
+        _KEPT.clear()
+        _KEPT[wanted] = make(*args)
+    return _KEPT[wanted]
 
 
 def add_columns(docs: DataFrame, compute: Callable, schema: str, *inputs: str) -> DataFrame:
@@ -65,13 +71,6 @@ def numbered(docs: DataFrame) -> DataFrame:
     return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to the shared folder and read back: computed once, of known size."""
-    path = fresh_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def drop_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The numbered table ``docs`` without the rows whose numbers ``dropped`` lists.
 
@@ -102,7 +101,7 @@ def pieces(text: str, size: int = 1 << 20) -> Iterator[str]:
 class WordCache(dict):
     """Remembers what ``make`` gives for a word; ``trim`` empties it once it holds too much."""
 
-    def __init__(self, make: Callable, most_chars: int = 1 << 22):
+    def __init__(self, make: Callable, most_chars: int = 1 << 20):
         super().__init__()
         self.make, self.most_chars, self.chars = make, most_chars, 0
 

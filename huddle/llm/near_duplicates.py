@@ -3,8 +3,8 @@
 MinHash signatures are cut into bands, and texts that agree in a whole band share a bucket. Rows and
 bands follow from the similarity and the wanted recall. Texts connected by buckets form a candidate
 cluster; each cluster compares the full n-gram sets of its texts, and only that decides on a link.
-Texts with one n-gram set count as one throughout, and a large cluster is dealt over blocks, so no task
-has to hold it and no list of pairs is ever made.
+Texts with one n-gram set count as one throughout. A large cluster is dealt over blocks, and only blocks
+with texts in one bucket are compared, so no task has to hold a cluster and no list of pairs is ever made.
 """
 
 from __future__ import annotations
@@ -19,7 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huddle.llm.common import ROW, WordCache, add_columns, drop_rows, kept, numbered, pieces, prepare_python, stored
+from huddle.llm.common import ROW, WordCache, add_columns, drop_rows, kept, numbered, pieces, prepare_python
+from huddle.operators.graphs import connected
+from huddle.session import stored
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -81,25 +83,23 @@ def sign(shingles: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -> np.n
     return out
 
 
-def connected(edges: DataFrame) -> DataFrame:
-    """For each node of the edges (a, b) the smallest node it is connected with: node, root.
+def deal_blocks(clusters: DataFrame, members: DataFrame, steps: int = 2) -> DataFrame:
+    """``clusters`` with ``others``: the blocks whose texts each text has to be compared with.
 
-    Each round takes the smallest root among neighbours and then that root's own root, until nothing
-    changes; all rows stay in Spark.
+    clusters: node, block and blocks, the number of blocks in the node's cluster. members: the buckets of
+    each node. These are the blocks that ``steps`` steps from text to text through common buckets lead to, the
+    node's own among them. So in a long chain of buckets a text meets only those around it, and similar texts
+    without a common bucket still meet if they have a neighbour in common.
     """
-    both = stored(edges.select("a", "b").union(edges.select("b", "a")).where("a != b").distinct(), "edges")
-    roots = stored(both.groupBy("a").agg(F.min("b").alias("b")).select(
-        F.col("a").alias("node"), F.least("a", "b").alias("root")), "roots")
-    while True:
-        heard = (both.join(roots, F.col("b") == F.col("node")).groupBy("a").agg(F.min("root").alias("near")))
-        nearer = roots.join(heard, F.col("node") == F.col("a")).select(
-            "node", F.col("root").alias("old"), F.least("root", "near").alias("near"))
-        above = roots.select(F.col("node").alias("at"), F.col("root").alias("above"))
-        moved = stored(nearer.join(above, F.col("near") == F.col("at"), "left").select(
-            "node", "old", F.least("near", "above").alias("root")), "roots")
-        roots = moved.select("node", "root")
-        if moved.where("old != root").isEmpty():
-            return roots
+    split = members.join(clusters.where("blocks > 1").select("node", F.array("block").alias("others")), "node")
+    places = split.select("node", "bucket")
+    for _ in range(steps):
+        met = split.select("bucket", F.explode("others").alias("other")).groupBy("bucket").agg(
+            F.collect_set("other").alias("met"))
+        others = places.join(met, "bucket").groupBy("node").agg(
+            F.array_distinct(F.flatten(F.collect_list("met"))).alias("others"))
+        split = places.join(others, "node")
+    return clusters.join(others, "node", "left").withColumn("others", F.coalesce("others", F.array("block")))
 
 
 def links_between(left: list[np.ndarray], right: list[np.ndarray] | None,
@@ -168,12 +168,13 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
     near = members.join(leaders, "bucket").select(F.col("node").alias("a"), F.col("leader").alias("b"))
-    clusters = connected(near)
+    clusters = connected(near.where("a != b"))
     size = clusters.join(nodes, "node").groupBy("root").agg(F.sum("shingles").alias("all"))
     blocks = F.ceil(F.col("all") / block_shingles).cast("int")
     placed = clusters.join(size.select("root", blocks.alias("blocks")), "root").join(
         nodes.select("node", "copies", F.col(f"first.{ROW}").alias(ROW)), "node")
-    placed = stored(placed.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")), "placed")
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    placed = stored(deal_blocks(placed, members), "placed")
 
     def shingle(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         shingler = kept(Shingler, n)
@@ -184,8 +185,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall
     texts = docs.select(ROW, F.col(text_col).alias("text")).join(
         stored(placed.select(ROW), "wanted"), ROW, "left_semi")
     sets = add_columns(texts.join(placed, ROW), shingle, "set binary", "text")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = sets.select("root", "node", "copies", "block", "set", other.alias("other")).select(
+    dealt = sets.select("root", "node", "copies", "block", "set", F.explode("others").alias("other")).select(
         "root", "node", "copies", "block", "set", F.least("block", "other").alias("low"),
         F.greatest("block", "other").alias("high"))
 
@@ -212,7 +212,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall
     compared = stored(dealt.groupBy("root", "low", "high").applyInPandas(
         compare, "node long, links long, head long"), "links")
     linked = compared.groupBy("node").agg(F.sum("links").alias("links")).where("links > 0")
-    classes = connected(compared.select(F.col("node").alias("a"), F.col("head").alias("b")))
+    classes = connected(compared.select(F.col("node").alias("a"), F.col("head").alias("b")).where("a != b"))
     told = (nodes.select("node", "content", "first", "copies").join(linked, "node", "left").join(classes, "node", "left")
             .withColumn("root", F.coalesce("root", "node")))
     whole = told.groupBy("root").agg(F.min("first").alias("head"), F.sum("copies").alias("class_size"))

@@ -30,6 +30,8 @@ TOKENS = "id string, row long, tokens binary, terms array<int>, held array<long>
 #: Latin letters, and the signs that may follow them. Each of both is a token or several of its own.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
+_WIDE = re.compile(r"[^\x00-\xff]")
+
 
 class WordTokenizer:
     """Token ids of whole texts by a tokenizer that drops white space, each distinct word encoded once.
@@ -38,7 +40,7 @@ class WordTokenizer:
     those of its words in turn. It must also keep letters and signs apart.
     """
 
-    def __init__(self, definition: str, most_chars: int = 1 << 22):
+    def __init__(self, definition: str, most_chars: int = 1 << 21):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.plain = Tokenizer.from_str(definition), None
@@ -49,11 +51,13 @@ class WordTokenizer:
             if normalizer and normalizer.normalize_str(letters) == letters.lower():
                 self.plain = Tokenizer.from_str(definition)
                 self.plain.normalizer = None
-        self.most_chars, self.chars, self.known = most_chars, 0, {}
+        self.most_chars, self.chars, self.known, self.before = most_chars, 0, {}, {}
 
     def __call__(self, texts: Iterable[str], batch_chars: int = 1 << 20) -> Iterator[np.ndarray]:
         waiting, chars = [], 0
         for text in texts:
+            if self.plain and not _WIDE.search(text):
+                text = text.lower()  # as the tokenizer does, and so fewer words are new
             waiting.append([p.replace("\n", " ").split(" ") for p in pieces(text)])
             chars += len(text)
             if chars > batch_chars:
@@ -63,13 +67,15 @@ class WordTokenizer:
 
     def _ids(self, texts: list[list[list[str]]]) -> Iterator[np.ndarray]:
         if self.chars > self.most_chars:
-            self.known, self.chars = {}, 0
+            self.known, self.before, self.chars = {}, self.known, 0  # words in use come back from there
         new = set().union(*chain.from_iterable(texts)).difference(self.known)
+        self.known.update((w, self.before[w]) for w in new & self.before.keys())
+        self.chars += sum(map(len, new))
+        new.difference_update(self.before)
         parts = {w: m.groups() for w in new if (m := _PLAIN.fullmatch(w))}
         self._learn_letters({letters for letters, _ in parts.values()}.difference(self.known))
         self._learn(new.difference(parts).union(signs for _, signs in parts.values()).difference(self.known))
         self.known.update((w, self.known[letters] + self.known[signs]) for w, (letters, signs) in parts.items() if signs)
-        self.chars += sum(map(len, new))
         for text in texts:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, chain.from_iterable(text))), "<u4")
 

@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from huddle.llm.near_duplicates import Shingler, choose_bands, drop_near_duplicates, near_duplicates
+from huddle.llm.near_duplicates import Shingler, choose_bands, deal_blocks, drop_near_duplicates, near_duplicates
 
 
 def brute_force(rows):
@@ -70,6 +70,21 @@ def test_large_class_over_many_blocks(spark):
     check(spark.createDataFrame(rows, "doc_id long, text string"), block_shingles=2000)
 
 
+def test_long_chain_has_all_its_links(spark):
+    """Made-up texts that each share nearly all words with the next one, and are also linked with the one after."""
+    rows = [(i, " ".join(f"w{j}" for j in range(4 * i, 4 * i + 90))) for i in range(400)]
+    assert check(spark.createDataFrame(rows, "doc_id long, text string"), block_shingles=2000) == 1
+
+
+def test_texts_of_a_chain_meet_few_blocks(spark):
+    """Each node is in a bucket with the one before and in another with the one after."""
+    for nodes in (500, 5000):
+        clusters = spark.range(nodes).selectExpr("id AS node", f"{nodes // 50} AS blocks", f"int(id % {nodes // 50}) AS block")
+        members = clusters.selectExpr("node", "explode(array(node, node + 1)) AS bucket")
+        dealt = deal_blocks(clusters, members).selectExpr("avg(size(others))", "min(array_contains(others, block))").first()
+        assert dealt[0] <= 5 and dealt[1]
+
+
 def test_bands_reach_the_wanted_recall():
     bands, rows = choose_bands(0.8, 0.995)
     assert 1 - (1 - 0.8 ** rows) ** bands >= 0.995 and bands * rows <= 256
