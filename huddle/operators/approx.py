@@ -12,15 +12,12 @@ from huddle.operators.players import ROLES
 def approx_distinct_players(plays: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct passers, receivers and rushers per season.
 
-    Each task keeps a fixed-size sketch per (season, role), so memory does not
+    Each task keeps a fixed-size sketch for each role of a season, so memory does not
     grow with the number of plays or players.
     """
-    ids = F.explode(F.array(*[F.struct(F.lit(role).alias("role"), F.col(spec[0]).alias("id"))
-                              for role, spec in ROLES.items()]))
-    return (plays.where(F.col("season_type") == "REG").select("season", ids.alias("r"))
-            .select("season", "r.role", "r.id").where(F.col("id").isNotNull())
-            .groupBy("season", "role")
-            .agg(F.approx_count_distinct("id", rsd).cast("double").alias("approx_players")))
+    sketched = plays.where(F.col("season_type") == "REG").groupBy("season").agg(
+        *[F.approx_count_distinct(spec[0], rsd).cast("double").alias(role) for role, spec in ROLES.items()])
+    return sketched.unpivot("season", list(ROLES), "role", "approx_players").where("approx_players > 0")
 
 
 def approx_points_quantiles(kpis: DataFrame, accuracy: int = 10000) -> DataFrame:
