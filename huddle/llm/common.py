@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import os
 import re
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,11 +46,20 @@ def kept(make: Callable, *args):
     """
     wanted = (make, *args)
     if wanted not in _KEPT:
-        _KEPT.clear()
+        free_kept()
         _KEPT[wanted] = make(*args)
     return _KEPT[wanted]
 
 
+def free_kept() -> None:
+    """Drop what ``kept`` holds and return the memory to the system; for tasks that need none of it."""
+    if _KEPT:
+        _KEPT.clear()
+        gc.collect()
+    with suppress(OSError, AttributeError):  # not every system's C library can
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def add_columns(docs: DataFrame, compute: Callable, schema: str, *inputs: str) -> DataFrame:
     """``docs`` with the columns of ``schema`` added, computed from ``inputs`` in Arrow batches.
 
@@ -101,7 +113,7 @@ def pieces(text: str, size: int = 1 << 20) -> Iterator[str]:
 class WordCache(dict):
     """Remembers what ``make`` gives for a word; ``trim`` empties it once it holds too much."""
 
-    def __init__(self, make: Callable, most_chars: int = 1 << 20):
+    def __init__(self, make: Callable, most_chars: int = 1 << 22):
         super().__init__()
         self.make, self.most_chars, self.chars = make, most_chars, 0
 

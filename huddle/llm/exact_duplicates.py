@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huddle.llm.common import ROW, drop_rows, numbered, prepare_python
+from huddle.llm.common import ROW, drop_rows, free_kept, numbered, prepare_python
 
 _PART = "length long, hash long, text binary, owner string, owner_row long, copies long"
 _OWNED = "text_sha256 string, owner string, owner_row long, group_size long"
@@ -104,6 +104,7 @@ def exact_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc
                              for t, o, n in found], columns=[c.split()[0] for c in _PART.split(", ")])
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_kept()
         trie = RadixTrie()
         for batch in batches:
             for row, owner, text in zip(batch[ROW], batch["id"], batch["text"]):

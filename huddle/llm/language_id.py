@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from huddle.llm.common import add_columns, kept, pieces, stored
@@ -124,7 +124,8 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
                        words_per_language: int = 40_000) -> LanguageModel:
     """Learn from all texts of each language, each distinct one counted once.
 
-    Of their words, the ``words_per_language`` most frequent are kept. Rows without text or language
+    Of their words, the ``words_per_language`` most frequent are kept, which bounds the model; rarer words are
+    told by their n-grams. Rows without text or language
     are left out, and a language whose texts have no words is not known.
     """
     texts = (labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
@@ -132,9 +133,9 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word")
     counted = stored(texts.select("lang", word).groupBy("lang", "word").count(), "language-words")
     counts = {}
-    for (lang,) in counted.select("lang").distinct().collect():
-        top = counted.where(F.col("lang") == lang).orderBy(F.desc("count"), "word")
-        counts[lang] = Counter({r["word"]: r["count"] for r in top.limit(words_per_language).collect()})
+    best = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    for r in counted.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= words_per_language).collect():
+        counts.setdefault(r["lang"], Counter())[r["word"]] = r["count"]
     return LanguageModel(counts)
 
 

@@ -44,7 +44,7 @@ class Shingler:
 
     def __init__(self, n: int):
         self.n = n
-        self.cache = WordCache(self._hash)
+        self.cache = WordCache(self._hash, 1 << 20)
 
     @staticmethod
     def _hash(chunk: str) -> int:

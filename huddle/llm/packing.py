@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huddle.llm.common import kept, pieces, prepare_python, stored
+from huddle.llm.common import free_kept, kept, pieces, prepare_python, stored
 
 PIECE = ("id string, start long, length long, ids_crc32 long, doc_tokens long, "
          "sequence_id long, offset long")
@@ -271,6 +271,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int
     sent = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_kept()
         sequence = TaskContext.get().partitionId() << 40
         ids, held, size = [], [], 0
 

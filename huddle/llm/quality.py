@@ -100,7 +100,7 @@ def fit_quality_model(docs: DataFrame, ratings: DataFrame, grade_col: str, most_
     """Learn from at most ``most_texts`` rated texts, chosen by a hash of their ids.
 
     Rows without id, grade or text are left out. Of several ratings of one document the lowest
-    counts. There must be two grades at least.
+    counts. If there are fewer than two grades, the model knows only that one, or none.
     """
     rated = (ratings.where(F.col(id_col).isNotNull() & F.col(grade_col).isNotNull())
              .groupBy(F.col(id_col).alias("rated")).agg(F.min(grade_col).cast("double").alias("grade"))
@@ -108,8 +108,9 @@ def fit_quality_model(docs: DataFrame, ratings: DataFrame, grade_col: str, most_
     found = (docs.select(F.col(id_col).alias("rated"), F.col(text_col).alias("text"))
              .where("text is not null").join(F.broadcast(rated), "rated")
              .orderBy("rated", "text").limit(most_texts).collect())
-    if len({r["grade"] for r in found}) < 2:
-        raise ValueError("the ratings of these documents don't hold two grades")
+    grades = np.unique([r["grade"] for r in found])
+    if len(grades) < 2:
+        return GradeModel(grades, np.zeros(SLOTS), np.zeros(0))
     return fit_grades([r["text"] for r in found], [r["grade"] for r in found])
 
 
@@ -118,8 +119,14 @@ def grade_texts(docs: DataFrame, model: GradeModel, reach: float, keep_from: flo
     """``docs`` with ``expected_grade``, ``reach_probability`` and ``kept``.
 
     ``reach_probability`` is that of the grade ``reach`` or a better one, and a text is kept where it
-    is at least ``keep_from``. A null or empty text gets the lowest grade and isn't kept.
+    is at least ``keep_from``. A null or empty text gets the lowest grade and isn't kept. A model that knows a
+    single grade gives it to every text; one that knows none gives null, and keeps nothing.
     """
+    if not len(model.thresholds):
+        known = float(model.grades[0]) if len(model.grades) else None
+        reached = (F.coalesce(F.col(text_col), F.lit("")).rlike(r"\S") & F.lit(known is not None and known >= reach)).cast("double")
+        return docs.withColumns({"expected_grade": F.lit(known).cast("double"), "reach_probability": reached,
+                                 "kept": reached >= max(keep_from, 1e-9)})
     sent = docs.sparkSession.sparkContext.broadcast(model)
     at = int(np.searchsorted(model.grades, reach)) - 1
     if not 0 <= at < len(model.thresholds):

@@ -144,6 +144,9 @@ class ToxicityModel:
 def learn_insults(texts: DataFrame, most: int = 5000) -> set[str]:
     """Words and stems that toxic texts hold far too often for chance, given how many were tried.
 
+    Keys in fewer than 3 texts can't pass that test in practice and aren't tried. Of those that pass, the ``most``
+    telling ones are kept, which bounds the model.
+
     texts: text and toxic (0 or 1). The measure is the likelihood ratio of a key's share of toxic texts.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}]+)")))

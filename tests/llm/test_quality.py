@@ -45,7 +45,9 @@ def test_odd_rows(spark, odd_docs, no_docs):
     assert all(rows[i]["expected_grade"] == 0 and not rows[i]["kept"] for i in (2, 3, 4))
     assert rows[1]["expected_grade"] > rows[6]["expected_grade"]
     assert grade_texts(no_docs, model, 1).count() == 0
-    with pytest.raises(ValueError):
-        fit_quality_model(no_docs, ratings, "grade")
+    none = grade_texts(odd_docs, fit_quality_model(no_docs, ratings, "grade"), 1).collect()
+    assert len(none) == odd_docs.count() and {(r["expected_grade"], r["kept"]) for r in none} == {(None, False)}
+    alike = grade_texts(odd_docs, fit_quality_model(odd_docs, ratings.where("grade = 0"), "grade"), 0).collect()
+    assert {(r["expected_grade"], r["kept"]) for r in alike} == {(0, True), (0, False)}
     with pytest.raises(ValueError):
         grade_texts(odd_docs, model, 0)
