@@ -40,17 +40,15 @@ class WordTokenizer:
     those of its words in turn. It must also keep letters and signs apart.
     """
 
-    def __init__(self, definition: str, most_chars: int = 1 << 21):
+    def __init__(self, definition: str, most_chars: int = 1 << 20):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.plain = Tokenizer.from_str(definition), None
+        self.tokenizer, self.plain = Tokenizer.from_str(definition), False
         if suffix := getattr(self.tokenizer.model, "end_of_word_suffix", None):
             self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
             self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
-            normalizer, letters = self.tokenizer.normalizer, "".join(filter(_PLAIN.fullmatch, map(chr, range(256))))
-            if normalizer and normalizer.normalize_str(letters) == letters.lower():
-                self.plain = Tokenizer.from_str(definition)
-                self.plain.normalizer = None
+            self.normalizer, letters = self.tokenizer.normalizer, "".join(filter(_PLAIN.fullmatch, map(chr, range(256))))
+            self.plain = bool(self.normalizer) and self.normalizer.normalize_str(letters) == letters.lower()
         self.most_chars, self.chars, self.known, self.before = most_chars, 0, {}, {}
 
     def __call__(self, texts: Iterable[str], batch_chars: int = 1 << 20) -> Iterator[np.ndarray]:
@@ -97,12 +95,14 @@ class WordTokenizer:
         if not self.plain:
             return self._learn(words)
         words = list(words)
+        self.tokenizer.normalizer = None
         for at in range(0, len(words), 4096):
             some = words[at:at + 4096]
             text = " ".join(some).lower()
-            ids = np.array(self.plain.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
             ends = np.flatnonzero(self.closes[ids]) + 1
             self._keep(some, ids, np.concatenate([[0], ends[:-1]]), ends)
+        self.tokenizer.normalizer = self.normalizer
 
 
 def term_rarity(held: np.ndarray, docs: int) -> np.ndarray:
@@ -124,7 +124,7 @@ class Bm25Index:
         pairs <<= 32
         pairs += np.repeat(np.arange(len(docs), dtype=np.int32), sizes)
         pairs.sort()
-        first = np.flatnonzero(np.diff(pairs, prepend=-1))
+        first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
         times = np.diff(first, append=len(pairs)).astype(np.float32)
         pairs = pairs[first]
         self.doc = (pairs & 0xFFFFFFFF).astype(np.int32)
