@@ -9,6 +9,7 @@ import re
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,14 +49,21 @@ def kept(make: Callable, *args):
     if wanted not in _KEPT:
         free_kept()
         _KEPT[wanted] = make(*args)
+        trim_memory()
     return _KEPT[wanted]
 
 
 def free_kept() -> None:
-    """Drop what ``kept`` holds and return the memory to the system; for tasks that need none of it."""
+    """Drop what ``kept`` holds; for tasks that need none of it."""
     if _KEPT:
         _KEPT.clear()
         gc.collect()
+    trim_memory()
+
+
+def trim_memory() -> None:
+    """Return freed memory to the system, which a Python worker would otherwise keep as long as it lives."""
+    pa.default_memory_pool().release_unused()
     with suppress(OSError, AttributeError):  # not every system's C library can
         ctypes.CDLL(None).malloc_trim(0)
 

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -170,8 +171,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), seed: int
     ranked = sizes.withColumn("rank", F.row_number().over(in_bin))
     taken = F.col("copies") + (F.col("before") + F.col("rank") <= F.col("once_more")).cast("long")
     # a source's size and target are looked up in a table with a row a source
-    per_source = spark.createDataFrame([(s, whole[s], targets[s]) for s in whole],
-                                       "of string, source_size long, target double")
+    per_source = spark.createDataFrame(pa.table({
+        "of": pa.array(list(whole), pa.string()), "source_size": pa.array(list(whole.values()), pa.int64()),
+        "target": pa.array([targets[s] for s in whole], pa.float64())}))
     joined = ranked.join(places, same(ranked, places, "source", "size", "bin"), "left").select(
         *carried, "id", ranked["source"].alias("source"), ranked["size"].alias("size"),
         F.coalesce(ranked["size"] * taken, F.lit(0)).alias("taken"))
