@@ -64,6 +64,14 @@ def calendar_day(date_text: Column | str) -> Column:
     return F.when(checked.isNotNull(), F.to_date(text, "yyyy-MM-dd"))
 
 
+def moment(text: Column | str) -> Column:
+    """The time that ISO text names, UTC unless it says otherwise; NULL if it is not a date and a time."""
+    text = F.col(text) if isinstance(text, str) else text
+    # without a date, Spark would take a time as one of today
+    dated = text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}")
+    return F.when(dated, text.try_cast("timestamp"))
+
+
 # Position codes by unit. Unlisted codes (and NULL) have no unit; PR counts as
 # offence while KR counts as special teams.
 DEFENCE_POSITIONS = ["LB", "CB", "S", "DT", "DE"]

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from huddle.functions.expressions import nan_to_null, position_unit, utc_midnight_or_null
+from huddle.functions.expressions import moment, nan_to_null, position_unit, utc_midnight_or_null
 from huddle.schemas import PLAY_OUTPUT_COLUMNS, PLAYS
 
 PLAY_KEY = ["game_id", "play_id"]
@@ -135,6 +135,26 @@ def latest_injury_status(injuries: DataFrame) -> DataFrame:
                       "practice_status", "date_modified")
 
 
+def injury_status_at_kickoff(injuries: DataFrame, plays: DataFrame) -> DataFrame:
+    """The last report on each player before a game's first play, and whether its status changed later.
+
+    Games whose plays tell no time are left out, and so are players first reported after kick-off. One
+    grouping finds both the last report before kick-off and the last of all.
+    """
+    game = ["game_id", "season", "week"]
+    games = (plays.groupBy(*game).agg(F.min(moment("time_of_day")).alias("kickoff"),
+                                      F.array_union(F.collect_set("home_team"), F.collect_set("away_team")).alias("teams"))
+             .where(F.col("kickoff").isNotNull()).select(*game, "kickoff", F.explode("teams").alias("team")))
+    report = F.struct(F.col("date_modified").alias("reported_at"), F.struct(*injuries.columns).alias("row"))
+    reports = injuries.where(F.col("gsis_id").isNotNull()).select("season", "week", "team", "gsis_id", report.alias("report"))
+    known = F.when(F.col("report.reported_at") <= F.col("kickoff"), F.col("report"))
+    return (reports.join(games, ["season", "week", "team"]).groupBy(*game, "team", "gsis_id", "kickoff")
+            .agg(F.max(known).alias("known"), F.max("report").alias("last")).where(F.col("known").isNotNull())
+            .select(*game, "team", "gsis_id", "kickoff", "known.row.report_status", "known.row.practice_status",
+                    "known.reported_at",
+                    (~F.col("known.row.report_status").eqNullSafe(F.col("last.row.report_status"))).alias("changed_later")))
+
+
 def injury_counts_by_unit(injuries: DataFrame) -> DataFrame:
     """Players ruled out per season, week, team and unit (offence, defence, special teams)."""
     out = latest_injury_status(injuries).where(F.col("report_status") == "Out")

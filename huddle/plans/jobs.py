@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.operators import (analytics, approx, credits, games, identities, models, players, quality, ratings,
-                              staging, teams)
+from huddle.operators import (analytics, approx, credits, drives, fantasy, games, identities, models, players, quality,
+                              ratings, staging, teams)
 from huddle.plans.storage_jobs import player_facts, unique_play_credits, unique_plays
 from huddle.schemas import PLAYS
 from huddle.sources.feeds import Feeds, conform, read_raw
@@ -391,3 +391,37 @@ def player_points_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 def red_zone_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Red-zone targets, carries, pass attempts and touchdowns per player and game."""
     return players.red_zone_usage(Feeds(spark, data_dir).plays())
+
+
+# ------------------------------------------------- points by play, without repeats
+
+def _point_credits(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
+    return fantasy.play_credits(unique_plays(spark, data_dir), ["game_id", "season", *also])
+
+
+def draft_value_board(spark: SparkSession, data_dir: str, replacement_ranks: dict[str, int] | None = None
+                      ) -> DataFrame:
+    """Players ranked across positions by their season's points beyond those of a freely available player."""
+    return fantasy.draft_value_board(_point_credits(spark, data_dir), player_directory(spark, data_dir),
+                                     replacement_ranks)
+
+
+def teammate_points_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which teammates' points rise and fall together over a season."""
+    return fantasy.teammate_points_correlation(_point_credits(spark, data_dir, "posteam"))
+
+
+def defence_matchup_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points each defence adds to or takes from what its opponents at a position usually score."""
+    return fantasy.defence_matchup_effects(_point_credits(spark, data_dir, "defteam"), player_directory(spark, data_dir))
+
+
+def expected_drive_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points an offence can expect from the rest of its drive, by down, distance and field position."""
+    return drives.expected_drive_points(unique_plays(spark, data_dir))
+
+
+def injury_status_at_kickoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the injury report said about each player at kick-off, and whether it changed afterwards."""
+    feeds = Feeds(spark, data_dir)
+    return quality.injury_status_at_kickoff(feeds.injuries(), feeds.plays())

@@ -8,12 +8,13 @@ and, when omitted, a new folder under the session's shared work folder
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.operators import analytics, players, quality, staging, teams
+from huddle.operators import analytics, deliveries, players, quality, staging, teams
 from huddle.session import fresh_path, shared_dir
 from huddle.sources import lake as lk
 from huddle.sources.feeds import Feeds, read_feed
@@ -132,24 +133,38 @@ def read_player_facts(spark: SparkSession, lake: str) -> DataFrame:
     return lk.read_lake(spark, lake, FACTS)
 
 
+def shared_lake(feeds: Feeds, sources: list[str], label: str) -> str:
+    """The lake for tables derived from the files that the feeds ``sources`` have now."""
+    return f"{shared_dir(feeds.spark)}/{label}-{lk.files_version(feeds.spark, *map(feeds.path, sources))}"
+
+
+def built_once(spark: SparkSession, lake: str, dataset: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The dataset as ``lake`` holds it, built in full if it holds none.
+
+    Jobs that start together may each build it; all of them then read one of these tables.
+    """
+    if not lk.has_load(spark, lake, dataset):
+        lk.write_load(build(), lake, dataset, replaces=lk.ALL)
+    return lk.read_lake(spark, lake, dataset)
+
+
 def shared_table(spark: SparkSession, data_dir: str, dataset: str, sources: list[str],
                  build: Callable[[Feeds], DataFrame], label: str) -> DataFrame:
     """A table derived from a folder of feeds, stored by season for all jobs that need it.
 
-    It is built in full when none is stored for the files that the feeds ``sources`` have now. Jobs that
-    start together may each build it; all of them then read one of these tables.
+    It is built anew whenever a file of the feeds ``sources`` has changed.
     """
     feeds = Feeds(spark, data_dir)
-    lake = f"{shared_dir(spark)}/{label}-{lk.files_version(spark, *map(feeds.path, sources))}"
-    if not lk.has_load(spark, lake, dataset):
-        lk.write_load(build(feeds), lake, dataset, replaces=lk.ALL)
-    return lk.read_lake(spark, lake, dataset)
+    return built_once(spark, shared_lake(feeds, sources, label), dataset, lambda: build(feeds))
+
+
+FACT_SOURCES, FACT_LAKE = ["plays", "rosters"], "player-facts"
 
 
 def player_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored player fact table of a folder of feeds, which all reports over them read."""
-    return shared_table(spark, data_dir, FACTS, ["plays", "rosters"],
-                        lambda feeds: facts_from_plays(feeds.plays(), feeds.rosters()), "player-facts")
+    return shared_table(spark, data_dir, FACTS, FACT_SOURCES,
+                        lambda feeds: facts_from_plays(feeds.plays(), feeds.rosters()), FACT_LAKE)
 
 
 def unique_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,3 +248,47 @@ def rebuild_warehouse(spark: SparkSession, data_dir: str, lake: str | None = Non
     counts = [t.groupBy("season").agg(F.count("*").alias("rows"))
               .select(F.lit(name).alias("table_name"), "season", "rows") for name, t in tables.items()]
     return reduce(DataFrame.unionAll, counts)
+
+
+#: What a stored report is made with, from the player facts, and the column that adds up to their points.
+DASHBOARD = {
+    "points_by_week_position": (analytics.points_by_week_position, "points"),
+    "points_distribution": (analytics.points_distribution, None),
+    "week_over_week_points": (analytics.week_over_week_points, "points"),
+    "points_vs_target_share": (analytics.points_vs_target_share, "total_points"),
+}
+
+
+def refresh_dashboard(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
+    """Publish the player facts and all dashboard reports as named tables: rows and points per table and season.
+
+    The facts are stored once. Then all reports are made from them at the same time, so they agree. They
+    lie in a folder of their own for each state of the feeds: a rerun on the same feeds finds them there,
+    and after a change the names move to the new tables only when all of these are complete.
+    """
+    feeds = Feeds(spark, data_dir)
+    lake = shared_lake(feeds, FACT_SOURCES, FACT_LAKE)
+    facts = built_once(spark, lake, FACTS, lambda: facts_from_plays(feeds.plays(), feeds.rosters()))
+
+    def publish(name: str) -> None:
+        built_once(spark, lake, name, lambda: DASHBOARD[name][0](facts))
+
+    with ThreadPoolExecutor(len(DASHBOARD)) as together:
+        list(together.map(publish, DASHBOARD))
+    lk.register_lake_tables(spark, lake, prefix, [FACTS, *DASHBOARD])
+
+    def told(name: str, points: str | None) -> DataFrame:
+        table = spark.table(f"{prefix}{name}")
+        counted = F.lit(None) if points is None else F.col(points)
+        if "season_total" in table.columns:
+            counted = F.when(~F.col("season_total"), counted)
+        return table.groupBy("season").agg(F.count("*").alias("rows"), F.sum(counted.cast("double")).alias("points")).select(
+            F.lit(name).alias("table_name"), "season", "rows", "points")
+
+    columns = {FACTS: "fantasy_points_ppr", **{name: points for name, (_, points) in DASHBOARD.items()}}
+    return reduce(DataFrame.unionAll, [told(*item) for item in columns.items()])
+
+
+def load_daily_deliveries(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+    """Bring the days' deliveries that ``lake`` lacks into its plays; the log of what each delivery changed."""
+    return deliveries.load_deliveries(Feeds(spark, data_dir).plays(), lake or fresh_path(spark, "deliveries"))

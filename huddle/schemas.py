@@ -14,6 +14,8 @@ _TYPES = {
     "double": T.DoubleType(),
     "long": T.LongType(),
     "timestamp": T.TimestampType(),
+    "date": T.DateType(),
+    "boolean": T.BooleanType(),
 }
 
 
@@ -94,8 +96,24 @@ PLAYER_GAME_KPIS = _schema(
     "game_ints double, pass_fumbles_lost double, position string, opp_team string, "
     "rec_target_share double, rush_attempt_share double")
 
+# How often each day's delivery brought a play.
+PLAY_DELIVERIES = _schema("game_id string, play_id double, season long, load_day date, rows long")
+
+# The stored dashboard reports.
+REPORTS = {
+    "points_by_week_position": _schema(
+        "season long, week long, position string, season_total boolean, points double"),
+    "points_distribution": _schema("season long, grp string, bin_start double, totals long"),
+    "week_over_week_points": _schema(
+        "player_id string, season long, week long, points double, prev_week long, prev_points double, change double"),
+    "points_vs_target_share": _schema(
+        "player_id string, season long, games long, total_points double, targets long, mean_target_share double"),
+}
+
 SCHEMAS = {
+    **REPORTS,
     "player_game_kpis": PLAYER_GAME_KPIS,
+    "play_deliveries": PLAY_DELIVERIES,
     "plays": PLAYS,
     "play_revisions": PLAY_REVISIONS,
     "play_credits": PLAY_CREDITS,

@@ -105,10 +105,15 @@ def lake_seasons(spark: SparkSession, lake: str, dataset: str) -> list[int]:
     return sorted(season_folders(spark, lake, dataset))
 
 
+def last_load(spark: SparkSession, lake: str, dataset: str) -> str | None:
+    """Name of the dataset's latest complete load, be it an empty one."""
+    path = dataset_path(lake, dataset)
+    return next((x for x in reversed(subfolders(spark, path)) if x.startswith("load=") and complete(spark, f"{path}/{x}")), None)
+
+
 def has_load(spark: SparkSession, lake: str, dataset: str) -> bool:
     """Whether any load of the dataset is complete, be it an empty one."""
-    path = dataset_path(lake, dataset)
-    return any(x.startswith("load=") and complete(spark, f"{path}/{x}") for x in subfolders(spark, path))
+    return last_load(spark, lake, dataset) is not None
 
 
 def write_load(rows: DataFrame, lake: str, dataset: str, replaces: list[int] | str | None = None,
@@ -219,7 +224,8 @@ def _qualified(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(jvm_path)).rstrip("/")
 
 
-def register_lake_tables(spark: SparkSession, lake: str, prefix: str = "lake_") -> DataFrame:
+def register_lake_tables(spark: SparkSession, lake: str, prefix: str = "lake_",
+                         datasets: list[str] | None = None) -> DataFrame:
     """Expose each lake dataset as a named table read in place, partitioned by load and season.
 
     The tables point at the lake folders (nothing is copied); re-running picks
@@ -227,10 +233,11 @@ def register_lake_tables(spark: SparkSession, lake: str, prefix: str = "lake_")
     each table shows per season.
     """
     out = spark.createDataFrame([], "dataset string, season bigint, rows bigint")
-    for dataset in DATASETS:
+    for dataset in datasets or DATASETS:
         path = dataset_path(lake, dataset)
-        if not (seasons := season_folders(spark, lake, dataset)):
+        if not has_load(spark, lake, dataset):
             continue
+        seasons = season_folders(spark, lake, dataset)
         name = f"{prefix}{dataset}"
         if spark.catalog.tableExists(name):
             about = _about_table(spark, name)
@@ -238,16 +245,16 @@ def register_lake_tables(spark: SparkSession, lake: str, prefix: str = "lake_")
                 raise ValueError(f"{name} is a table of its own, not one of a lake")
             if about["Location"].rstrip("/") != _qualified(spark, path):
                 # it shows another lake; dropping an external table removes only its catalog entry
-                spark.sql(f"DROP TABLE {name}")
+                spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(lake_schema(dataset))}, load string) "
                   f"USING parquet PARTITIONED BY (load, season) LOCATION '{path}'")
         shown = {r["partition"] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
         current = {f"load={load}/season={year}" for parts in seasons.values() for load, year in parts}
-        for change, parts in (("ADD", current - shown), ("DROP", shown - current)):
+        for change, parts in (("ADD IF NOT EXISTS", current - shown), ("DROP IF EXISTS", shown - current)):
             specs = [f"PARTITION (load='{load[5:]}', season={season[7:]})"
                      for load, season in (p.split("/") for p in sorted(parts))]
             if specs:
-                spark.sql(f"ALTER TABLE {name} {change} {(', ' if change == 'DROP' else ' ').join(specs)}")
+                spark.sql(f"ALTER TABLE {name} {change} {(', ' if change.startswith('DROP') else ' ').join(specs)}")
         spark.catalog.refreshTable(name)
         out = out.unionByName(spark.table(name).groupBy("season").agg(F.count(F.lit(1)).alias("rows"))
                               .select(F.lit(dataset).alias("dataset"), "season", "rows"))

@@ -18,13 +18,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from huddle.functions.expressions import nan_to_null
+from huddle.functions.expressions import moment, nan_to_null
 from huddle.operators import quality, teams
+from huddle.operators.credits import DEFENSIVE_CREDITS
+from huddle.operators.fantasy import play_credits
 from huddle.schemas import PLAYS, PLAY_REVISIONS
 from huddle.sources import lake as lk
 
@@ -145,43 +147,6 @@ def scoreboard_updates(stream: DataFrame) -> DataFrame:
         F.max("loaded_at").alias("last_loaded_at"))
 
 
-def _z(name: str) -> Column:
-    return F.coalesce(nan_to_null(name), F.lit(0.0))
-
-
-def play_credits(plays: DataFrame) -> DataFrame:
-    """(game_id, player_id, points) per regular-season play and credited player.
-
-    A play credits its passer and receiver (when ``pass`` = 1) and its rusher
-    (when ``rush`` = 1) with their PPR terms; a player in two roles of the same
-    play gets one row carrying both credits, so row counts count plays.
-    """
-    td = F.when(F.col("td_player_id").isNotNull(), F.lit(1.0)).otherwise(F.lit(0.0))
-    fl = _z("fumble_lost") * -2
-    passer = F.when(F.col("pass") == 1, F.col("passer_player_id"))
-    rusher = F.when(F.col("rush") == 1, F.col("rusher_player_id"))
-    receiver = F.when(F.col("pass") == 1, F.col("receiver_player_id"))
-    pass_pts = _z("passing_yards") / 25 + td * 4 + _z("interception") * -2 + fl
-    rush_pts = _z("rushing_yards") / 10 + td * 6 + fl
-    rec_pts = _z("receiving_yards") / 10 + _z("complete_pass") + td * 6 + fl
-    credits = [(passer, pass_pts), (rusher, rush_pts), (receiver, rec_pts)]
-    entries = []
-    for i, (pid, pts) in enumerate(credits):
-        total = pts
-        for j, (other, other_pts) in enumerate(credits):
-            if j > i:
-                total = total + F.when(other.eqNullSafe(pid), other_pts).otherwise(F.lit(0.0))
-        first_time = F.lit(True)
-        for j in range(i):
-            first_time = first_time & ~F.coalesce(credits[j][0] == pid, F.lit(False))
-        entries.append(F.when(pid.isNotNull() & first_time,
-                              F.struct(pid.alias("player_id"), total.alias("points"))))
-    return (plays.where(F.col("season_type") == "REG")
-            .select("game_id", F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull()))
-                    .alias("c"))
-            .select("game_id", "c.player_id", "c.points"))
-
-
 def player_points_updates(stream: DataFrame) -> DataFrame:
     return (play_credits(stream).groupBy("game_id", "player_id")
             .agg(F.sum("points").alias("points"), F.count(F.lit(1)).alias("plays")))
@@ -192,9 +157,7 @@ HOURLY_KEYS = ["window_start", "game_id"]
 
 def hourly_updates(stream: DataFrame, late_hours: float = 48.0) -> DataFrame:
     """Per (UTC hour of play time, game): rows and rows delivered late."""
-    # without a date, Spark would take a time as one of today
-    dated = F.col("time_of_day").rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}")
-    event = F.when(dated, F.col("time_of_day").try_cast("timestamp"))
+    event = moment("time_of_day")
     late = F.col("loaded_at") > event + F.make_dt_interval(hours=F.lit(int(late_hours)))
     return (stream.where(event.isNotNull())
             .groupBy(F.window(event, "1 hour").start.alias("window_start"), "game_id")
@@ -212,6 +175,22 @@ def team_totals_updates(stream: DataFrame) -> DataFrame:
     return teams.team_play_totals(stream)
 
 
+def credited_play_updates(plays: DataFrame, credits: DataFrame) -> DataFrame:
+    """Each play with its defensive credits, both in their latest versions, whichever stream comes first.
+
+    Either half is NULL until it arrives. The state holds whole rows, because these decide between versions
+    of the same time.
+    """
+    version = lambda rows: F.struct("loaded_at", F.struct(*rows.columns).alias("row"))
+    none = lambda rows: F.lit(None).cast(rows.select(version(rows).alias("v")).schema["v"].dataType)
+    both = (plays.select(*quality.PLAY_KEY, version(plays).alias("play"), none(credits).alias("credit"))
+            .unionAll(credits.select(*quality.PLAY_KEY, none(plays).alias("play"), version(credits).alias("credit"))))
+    latest = both.groupBy(*quality.PLAY_KEY).agg(F.max("play").alias("play"), F.max("credit").alias("credit"))
+    named = [c for c, *_ in DEFENSIVE_CREDITS if c in credits.columns]
+    return latest.select(*quality.PLAY_KEY, *[f"play.row.{c}" for c in ("season_type", "season", "week", "interception_player_id")],
+                         *[f"credit.row.{c}" for c in named])
+
+
 # ----------------------------------------------------------- corrections
 
 def start_revisions(stream: DataFrame, lake: str, checkpoint: str,

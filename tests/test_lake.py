@@ -264,3 +264,45 @@ def test_many_mixed_files_are_sorted_by_tasks(spark, scratch):
     groups = files_by_type(spark, files, files_per_task=5)
     assert len(groups) == 3 and sorted(sum(groups, [])) == sorted(files)
     assert all(len({spark.read.parquet(f).schema.json() for f in g[:3]}) == 1 for g in groups)
+
+
+def test_deliveries_in_steps_equal_one_run(spark, small_dir, scratch):
+    from huddle.operators import deliveries, quality
+    from huddle.sources import lake as lk
+    plays = read_feed(spark, small_dir, "plays")
+    day = deliveries._utc_day("loaded_at")
+    middle = plays.select(F.percentile_approx(F.unix_date(day), 0.5)).first()[0]
+    whole, steps = os.path.join(scratch, "whole"), os.path.join(scratch, "steps")
+    at_once = spark_rows(deliveries.load_deliveries(plays, whole))
+    # the later days come first, and one of the earlier ones comes in two parts
+    deliveries.load_deliveries(plays.where((F.unix_date(day) > middle)
+                                           | (F.unix_date(day) == middle) & (F.col("play_id") % 2 == 0)), steps)
+    assert spark_rows(deliveries.load_deliveries(plays, steps)) == at_once
+    wanted = spark_rows(lk.prepare(quality.dedupe_plays(plays), "plays"))
+    assert spark_rows(lk.read_lake(spark, steps, "plays")) == spark_rows(lk.read_lake(spark, whole, "plays")) == wanted
+    # a run that stored the plays but not their deliveries is repeated without doubles
+    stopped = os.path.join(scratch, "stopped")
+    lk.write_load(lk.prepare(quality.dedupe_plays(plays), "plays"), stopped, "plays")
+    assert spark_rows(deliveries.load_deliveries(plays, stopped)) == at_once
+    loads = lk.subfolders(spark, f"{steps}/plays")
+    assert spark_rows(deliveries.load_deliveries(plays, steps)) == at_once
+    assert lk.subfolders(spark, f"{steps}/plays") == loads
+
+
+def test_dashboard_agrees_and_follows_its_feeds(spark, small_dir, scratch):
+    from huddle.plans import jobs, storage_jobs
+    for name in ("plays", "rosters"):
+        read_feed(spark, small_dir, name).write.parquet(f"{scratch}/{name}.parquet")
+    first = spark_rows(storage_jobs.refresh_dashboard(spark, scratch, "board_"))
+    for name in storage_jobs.DASHBOARD:
+        assert spark_rows(spark.table(f"board_{name}").select(getattr(jobs, name)(spark, scratch).columns)) == \
+            spark_rows(getattr(jobs, name)(spark, scratch))
+    sums = {}
+    for table, season, _, points in first:
+        sums.setdefault(season, []).append(points)
+    assert all(len(p) == 5 and len({round(x, 4) for x in p if x is not None}) == 1 for p in sums.values())
+    assert spark_rows(storage_jobs.refresh_dashboard(spark, scratch, "board_")) == first
+    read_feed(spark, small_dir, "plays").where("week < 3").write.mode("append").parquet(f"{scratch}/plays.parquet")
+    second = spark_rows(storage_jobs.refresh_dashboard(spark, scratch, "board_"))
+    changed = {row[0] for row in set(second) - set(first)}
+    assert changed == {"player_game_kpis", *storage_jobs.DASHBOARD}

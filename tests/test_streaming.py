@@ -139,3 +139,20 @@ def test_hourly_volume_after_restart_equals_one_run(spark, small_dir, scratch):
     assert spark_rows(resumed) == spark_rows(fresh) == spark_rows(again)
     timed = plays.where(F.col("time_of_day").try_cast("timestamp").isNotNull()).count()
     assert resumed.agg(F.sum("plays")).first()[0] == timed
+
+
+def test_live_defence_equals_batch_in_any_order(spark, small_dir, scratch):
+    from huddle.operators import credits
+    plays, named = (read_feed(spark, small_dir, t) for t in ("plays", "play_credits"))
+    halves = {n: split_feed(spark, df, os.path.join(scratch, n), 3) for n, df in (("p", plays), ("c", named))}
+    landing = {n: os.path.join(scratch, f"{n}-landing") for n in halves}
+    run = lambda: stream_jobs.live_defensive_player_games(
+        spark, small_dir, os.path.join(scratch, "work"), landing["p"], landing["c"])
+    os.makedirs(landing["p"])
+    land(halves["c"], landing["c"], 2)  # credits arrive before any play
+    assert run().isEmpty()
+    land(halves["p"], landing["p"], 3)
+    run()
+    land(halves["c"], landing["c"], 3)
+    wanted = spark_rows(credits.defensive_player_games(quality.dedupe_plays(plays), quality.dedupe_plays(named)))
+    assert spark_rows(run()) == wanted == spark_rows(run())
