@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.llm.common import read_table, stored, tokenizer_text
+from huddle.llm.common import ROW, read_table, stored, tokenizer_text
 from huddle.llm.exact_duplicates import drop_exact_duplicates
 from huddle.llm.language_id import UNKNOWN, fit_language_model, identify_language
 from huddle.llm.mixing import take_mix
@@ -58,8 +58,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table of documents; each result is stored before the next one reads it."""
+    """Apply all stages to the table of documents; each result is stored before the next one reads it.
+
+    Rows are numbered as they are stored, so that no stage has to write the texts again to tell them apart.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
-    return docs
+        kept = stage(spark, docs, sf_dir).withColumn(ROW, F.monotonically_increasing_id())
+        docs = stored(kept, name.replace(" ", "-"))
+    return docs.drop(ROW)
