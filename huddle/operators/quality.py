@@ -6,6 +6,9 @@ Struct ordering compares field by field with NULL lowest, which is exactly
 "latest wins, then the greater row wins". Being an ordinary aggregate, it is
 computed partially on the map side, so exact repeats and superseded versions
 collapse before the shuffle even when one key is very hot.
+
+Such an aggregate sorts and moves whole rows. Most plays are delivered once, so
+those are told first by a count over their keys' hashes, and stay where they are.
 """
 
 from __future__ import annotations
@@ -28,9 +31,28 @@ def _latest(df: DataFrame, keys: list[str], order: list[Column], columns: list[s
             .select(*[F.col(f"_w.`{c}`").alias(c) for c in columns]))
 
 
+#: Hashes of repeated keys are cut to this range, so that every task can hold all of them.
+REPEAT_MARKS = 1 << 23
+
+
+def _latest_plays(rows: DataFrame, order: list[Column], columns: list[str]) -> DataFrame:
+    """``_latest`` per play, where only rows that may share their play with others are compared.
+
+    A play whose mark equals that of a repeated one is compared, too, which changes nothing.
+    """
+    key_hash = F.xxhash64(*PLAY_KEY)
+    mark = F.pmod(key_hash, F.lit(REPEAT_MARKS))
+    repeated = (rows.groupBy(key_hash.alias("_hash")).agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
+                .select(F.pmod("_hash", F.lit(REPEAT_MARKS)).alias("_mark")).distinct())
+    marks = F.broadcast(repeated)
+    single = rows.join(marks, mark == F.col("_mark"), "left_anti")
+    several = rows.join(marks, mark == F.col("_mark"), "left_semi")
+    return single.select(*[F.col(f"`{c}`") for c in columns]).unionAll(_latest(several, PLAY_KEY, order, columns))
+
+
 def dedupe_plays(plays: DataFrame) -> DataFrame:
     """One row per (game_id, play_id): the latest delivered version, values as delivered."""
-    return _latest(plays, PLAY_KEY, [F.col("loaded_at")], plays.columns)
+    return _latest_plays(plays, [F.col("loaded_at")], plays.columns)
 
 
 def merge_play_revisions(plays: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -49,7 +71,7 @@ def merge_play_revisions(plays: DataFrame, revisions: DataFrame) -> DataFrame:
     both = base.unionByName(revs)
     order = [F.col("loaded_at"), F.col("_rev"),
              F.coalesce(F.col("change_type") == "delete", F.lit(False))]
-    won = _latest(both, PLAY_KEY, order, plays.columns + ["change_type"])
+    won = _latest_plays(both, order, plays.columns + ["change_type"])
     return (won.where(F.col("change_type").isNull() | (F.col("change_type") != "delete"))
             .drop("change_type"))
 
@@ -57,20 +79,9 @@ def merge_play_revisions(plays: DataFrame, revisions: DataFrame) -> DataFrame:
 def apply_revisions(unique_plays: DataFrame, revisions: DataFrame) -> DataFrame:
     """``merge_play_revisions`` for plays already reduced to one row per key.
 
-    Only plays whose key appears among the revisions take part in the merge;
-    the rest pass through untouched. The key set is usually small next to the
-    plays, so adaptive execution can broadcast it, and the plays are not
-    re-shuffled as a whole. Keys compare null-safely, exactly as the grouping
-    in the full merge does.
+    Only plays that the revisions name are moved and compared; the rest pass through untouched.
     """
-    keys = revisions.select(*PLAY_KEY).distinct()
-    cond = (F.col("game_id").eqNullSafe(F.col("_k_game_id"))
-            & F.col("play_id").eqNullSafe(F.col("_k_play_id")))
-    renamed = keys.select(F.col("game_id").alias("_k_game_id"),
-                          F.col("play_id").alias("_k_play_id"))
-    untouched = unique_plays.join(renamed, cond, "left_anti")
-    touched = unique_plays.join(renamed, cond, "left_semi")
-    return untouched.unionByName(merge_play_revisions(touched, revisions))
+    return merge_play_revisions(unique_plays, revisions)
 
 
 def play_output(df: DataFrame) -> DataFrame:

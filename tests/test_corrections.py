@@ -33,6 +33,15 @@ def test_corrections_change_the_stored_facts_once(spark, small_dir, scratch):
     assert spark_rows(storage_jobs.read_player_facts(spark, lake)) == stored
 
 
+def test_plays_that_share_a_mark_stay_apart(spark, small_dir, monkeypatch):
+    feeds = Feeds(spark, small_dir)
+    unique = lambda: [spark_rows(quality.dedupe_plays(feeds.plays())),
+                      spark_rows(quality.merge_play_revisions(feeds.plays(), feeds.play_revisions()))]
+    found = unique()
+    monkeypatch.setattr(quality, "REPEAT_MARKS", 2)
+    assert unique() == found and len(found[0]) == feeds.plays().select(*quality.PLAY_KEY).distinct().count()
+
+
 def test_players_are_matched_through_chains_of_ids(spark):
     rows = [(2001, "A. One", "g1", "e1", None, "y1", None), (2002, "A. One", " ", "e1", "s1", None, "f1"),
             (2003, "Al One", None, "", "s1", "y1", None), (2003, "Al One", None, "", "s1", "y1", None),

@@ -47,6 +47,16 @@ def test_hot_key_queries_combine_before_the_shuffle(spark, small_dir):
     assert "keys=[stadium_id" in venue and "partial_count" in venue
 
 
+def test_only_repeated_plays_are_shuffled(spark, small_dir):
+    from huddle.operators import quality
+    plays, revisions = read_feed(spark, small_dir, "plays"), read_feed(spark, small_dir, "play_revisions")
+    for unique in (quality.dedupe_plays(plays), quality.merge_play_revisions(plays, revisions),
+                   quality.apply_revisions(plays, revisions)):
+        single, *compared = plan_text(unique).split("SortAggregate")
+        assert "LeftAnti, BuildRight" in single and "hashpartitioning(game_id" not in single
+        assert compared and "SortMergeJoin" not in "".join(compared)
+
+
 def test_reports_on_unique_plays_read_only_their_columns(spark, small_dir):
     from huddle.plans import jobs
     for report in (jobs.team_scoring_games, jobs.team_defense_games, jobs.defensive_player_games,
