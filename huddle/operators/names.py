@@ -40,15 +40,17 @@ def match_misspelt_names(listed: DataFrame, rosters: DataFrame, edits: int = 2)
     An edit adds, drops or replaces one character; case doesn't matter. Names that need more than
     ``edits`` don't match, and all that tie do. Of a name cut into ``edits`` + 1 parts, one part stays
     whole within so many edits, near its old place. So only names that share such a part are compared.
+    Names take little space but many comparisons, so both they and their parts are dealt to a fixed number of tasks.
     """
+    tasks = int(rosters.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     known = rosters.where(F.col("full_name").isNotNull()).groupBy("full_name").agg(
         F.array_sort(F.collect_set("gsis_id")).alias("player_ids"))
-    wanted = listed.where(F.col("listed_name").isNotNull()).select("listed_name").distinct()
+    wanted = listed.where(F.col("listed_name").isNotNull()).select("listed_name").repartition(tasks, "listed_name").distinct()
     parts = known.select("full_name", F.explode(_own_parts(F.lower("full_name"), edits)).alias("shared"))
     asked = wanted.select("listed_name", F.explode(_possible_parts(F.lower("listed_name"), edits)).alias("shared"))
-    pairs = asked.join(parts, "shared").select("listed_name", "full_name").distinct()
-    near = pairs.withColumn("edits", F.levenshtein(F.lower("listed_name"), F.lower("full_name"))).where(
-        F.col("edits") <= edits)
+    pairs = asked.repartition(tasks, "shared").join(parts.repartition(tasks, "shared"), "shared")
+    needed = F.levenshtein(F.lower("listed_name"), F.lower("full_name"), edits)  # -1 if there are more
+    near = pairs.select("listed_name", "full_name", needed.alias("edits")).where(F.col("edits") >= 0).distinct()
     best = near.groupBy("listed_name").agg(F.min(F.struct("edits")).alias("least"), F.collect_list(
         F.struct("edits", "full_name")).alias("found"))
     ties = F.filter("found", lambda f: f["edits"] == F.col("least.edits"))

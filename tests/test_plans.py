@@ -65,3 +65,10 @@ def test_reports_on_unique_plays_read_only_their_columns(spark, small_dir):
         read = [part.split("\n")[0] for part in text.split("ReadSchema: ")[1:]]
         assert read and all("weather" not in x and "headshot_url" not in x and "stadium_id" not in x for x in read)
         assert "partial_max(struct(_o0" not in text and "unique-plays-" in text
+
+
+def test_name_comparisons_are_dealt_to_all_tasks(spark):
+    from huddle.operators import names
+    rosters = spark.createDataFrame([(f"Player {i}", f"id{i}") for i in range(300)], "full_name string, gsis_id string")
+    text = plan_text(names.match_misspelt_names(rosters.select(rosters.full_name.alias("listed_name")), rosters))
+    assert "hashpartitioning(listed_name" in text and text.count("REPARTITION_BY_NUM") == 3
