@@ -138,24 +138,25 @@ def shared_lake(feeds: Feeds, sources: list[str], label: str) -> str:
     return f"{shared_dir(feeds.spark)}/{label}-{lk.files_version(feeds.spark, *map(feeds.path, sources))}"
 
 
-def built_once(spark: SparkSession, lake: str, dataset: str, build: Callable[[], DataFrame]) -> DataFrame:
+def built_once(spark: SparkSession, lake: str, dataset: str, build: Callable[[], DataFrame],
+               in_place: bool = False) -> DataFrame:
     """The dataset as ``lake`` holds it, built in full if it holds none.
 
     Jobs that start together may each build it; all of them then read one of these tables.
     """
     if not lk.has_load(spark, lake, dataset):
-        lk.write_load(build(), lake, dataset, replaces=lk.ALL)
+        lk.write_load(build(), lake, dataset, replaces=lk.ALL, in_place=in_place)
     return lk.read_lake(spark, lake, dataset)
 
 
 def shared_table(spark: SparkSession, data_dir: str, dataset: str, sources: list[str],
-                 build: Callable[[Feeds], DataFrame], label: str) -> DataFrame:
+                 build: Callable[[Feeds], DataFrame], label: str, in_place: bool = False) -> DataFrame:
     """A table derived from a folder of feeds, stored by season for all jobs that need it.
 
     It is built anew whenever a file of the feeds ``sources`` has changed.
     """
     feeds = Feeds(spark, data_dir)
-    return built_once(spark, shared_lake(feeds, sources, label), dataset, lambda: build(feeds))
+    return built_once(spark, shared_lake(feeds, sources, label), dataset, lambda: build(feeds), in_place)
 
 
 FACT_SOURCES, FACT_LAKE = ["plays", "rosters"], "player-facts"
@@ -170,13 +171,13 @@ def player_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def unique_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored latest version of each play."""
     return shared_table(spark, data_dir, "plays", ["plays"],
-                        lambda feeds: quality.dedupe_plays(feeds.plays()), "unique-plays")
+                        lambda feeds: quality.dedupe_plays(feeds.plays()), "unique-plays", in_place=True)
 
 
 def unique_play_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored latest version of each play's credits."""
     return shared_table(spark, data_dir, "play_credits", ["play_credits"],
-                        lambda feeds: quality.dedupe_plays(feeds.play_credits()), "unique-credits")
+                        lambda feeds: quality.dedupe_plays(feeds.play_credits()), "unique-credits", in_place=True)
 
 
 def refresh_season(spark: SparkSession, lake: str, rosters: DataFrame, season: int,

@@ -6,9 +6,11 @@ import os
 import shutil
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from huddle.plans import storage_jobs
+from huddle.plans import jobs, storage_jobs
 from huddle.sources import lake as lk
 from huddle.sources.feeds import files_by_type, read_feed
 
@@ -306,3 +308,25 @@ def test_dashboard_agrees_and_follows_its_feeds(spark, small_dir, scratch):
     second = spark_rows(storage_jobs.refresh_dashboard(spark, scratch, "board_"))
     changed = {row[0] for row in set(second) - set(first)}
     assert changed == {"player_game_kpis", *storage_jobs.DASHBOARD}
+
+
+@pytest.mark.parametrize("job", [jobs.draft_value_board])
+def test_plays_are_stored_without_moving_all_of_them(spark, small_dir, scratch, monkeypatch, job):
+    stored, write = [], DataFrameWriter.parquet
+
+    def told(writer, path, *args, **options):
+        stored.append((path, writer._df._jdf.queryExecution().executedPlan().toString()))
+        return write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", told)
+    job(spark, copied_feeds(small_dir, scratch)).count()
+    plans = [plan for path, plan in stored if "/plays/load=" in path or "/play_credits/load=" in path]
+    assert plans and not any("REBALANCE" in plan for plan in plans)
+
+
+def test_rows_written_in_place_keep_a_file_per_task_and_season(spark, scratch):
+    rows = spark.range(100).select((F.col("id") % 2 + 2022).alias("season"), F.col("id").cast("string").alias("full_name"))
+    lk.write_load(rows.repartition(3), scratch, "rosters", in_place=True)
+    back = lk.read_lake(spark, scratch, "rosters")
+    assert len(back.inputFiles()) == 6
+    assert spark_rows(back.select("season", "full_name")) == spark_rows(rows)
