@@ -310,7 +310,7 @@ def test_dashboard_agrees_and_follows_its_feeds(spark, small_dir, scratch):
     assert changed == {"player_game_kpis", *storage_jobs.DASHBOARD}
 
 
-@pytest.mark.parametrize("job", [jobs.draft_value_board])
+@pytest.mark.parametrize("job", [jobs.draft_value_board, jobs.defensive_player_games])
 def test_plays_are_stored_without_moving_all_of_them(spark, small_dir, scratch, monkeypatch, job):
     stored, write = [], DataFrameWriter.parquet
 
