@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from huddle.plans import jobs, storage_jobs
+from huddle.plans import jobs, storage_jobs, stream_jobs
 from huddle.sources import lake as lk
 from huddle.sources.feeds import files_by_type, read_feed
 
@@ -310,7 +310,8 @@ def test_dashboard_agrees_and_follows_its_feeds(spark, small_dir, scratch):
     assert changed == {"player_game_kpis", *storage_jobs.DASHBOARD}
 
 
-@pytest.mark.parametrize("job", [jobs.draft_value_board, jobs.defensive_player_games])
+@pytest.mark.parametrize("job", [
+    jobs.draft_value_board, jobs.defensive_player_games, stream_jobs.stream_apply_revisions, jobs.special_teams_games])
 def test_plays_are_stored_without_moving_all_of_them(spark, small_dir, scratch, monkeypatch, job):
     stored, write = [], DataFrameWriter.parquet
 
