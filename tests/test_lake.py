@@ -311,7 +311,8 @@ def test_dashboard_agrees_and_follows_its_feeds(spark, small_dir, scratch):
 
 
 @pytest.mark.parametrize("job", [
-    jobs.draft_value_board, jobs.defensive_player_games, stream_jobs.stream_apply_revisions, jobs.special_teams_games])
+    jobs.draft_value_board, jobs.defensive_player_games, stream_jobs.stream_apply_revisions, jobs.special_teams_games,
+    storage_jobs.apply_stat_corrections])
 def test_plays_are_stored_without_moving_all_of_them(spark, small_dir, scratch, monkeypatch, job):
     stored, write = [], DataFrameWriter.parquet
 
