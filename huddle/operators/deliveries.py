@@ -38,7 +38,7 @@ def load_deliveries(plays: DataFrame, lake: str) -> DataFrame:
     touched = fresh.select("season").union(stored.join(fresh, PLAY_KEY, "left_semi").select("season")).distinct()
     if seasons := [r["season"] for r in touched.collect()]:
         both = lk.read_lake(spark, lake, "plays", seasons).unionByName(fresh.select(plays.columns))
-        lk.write_load(lk.prepare(dedupe_plays(both), "plays"), lake, "plays", replaces=seasons)
+        lk.write_load(lk.prepare(dedupe_plays(both), "plays"), lake, "plays", replaces=seasons, in_place=True)
         brought = fresh.groupBy(*PLAY_KEY, "season", "load_day").agg(F.count("*").alias("rows"))
         before = lk.read_lake(spark, lake, INDEX, seasons).join(F.broadcast(days), "load_day", "left_anti")
         lk.write_load(before.select(brought.columns).unionAll(brought), lake, INDEX, replaces=seasons)
