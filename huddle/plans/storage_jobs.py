@@ -101,10 +101,10 @@ def merge_play_revisions(spark: SparkSession, data_dir: str, lake: str | None =
     feeds = Feeds(spark, data_dir)
     lake, revisions = lake or fresh_path(spark, "merged_plays"), feeds.play_revisions()
     if not lk.has_load(spark, lake, "plays"):
-        lk.write_load(quality.merge_play_revisions(feeds.plays(), revisions), lake, "plays", replaces=lk.ALL)
+        lk.write_load(quality.merge_play_revisions(feeds.plays(), revisions), lake, "plays", replaces=lk.ALL, in_place=True)
     elif seasons := [r["season"] for r in revisions.select("season").distinct().collect()]:
         merged = quality.apply_revisions(lk.read_lake(spark, lake, "plays", seasons), revisions)
-        lk.write_load(merged, lake, "plays", replaces=seasons)
+        lk.write_load(merged, lake, "plays", replaces=seasons, in_place=True)
     return quality.play_output(lk.read_lake(spark, lake, "plays"))
 
 

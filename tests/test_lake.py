@@ -312,7 +312,7 @@ def test_dashboard_agrees_and_follows_its_feeds(spark, small_dir, scratch):
 
 @pytest.mark.parametrize("job", [
     jobs.draft_value_board, jobs.defensive_player_games, stream_jobs.stream_apply_revisions, jobs.special_teams_games,
-    storage_jobs.apply_stat_corrections, storage_jobs.load_daily_deliveries])
+    storage_jobs.apply_stat_corrections, storage_jobs.load_daily_deliveries, storage_jobs.merge_play_revisions])
 def test_plays_are_stored_without_moving_all_of_them(spark, small_dir, scratch, monkeypatch, job):
     stored, write = [], DataFrameWriter.parquet
 
