@@ -31,22 +31,30 @@ def _latest(df: DataFrame, keys: list[str], order: list[Column], columns: list[s
             .select(*[F.col(f"_w.`{c}`").alias(c) for c in columns]))
 
 
-#: Hashes of repeated keys are cut to this range, so that every task can hold all of them.
-REPEAT_MARKS = 1 << 23
+#: Hashes of repeated keys are cut to this range. Each is one bit, and 64 of them lie in one row, so that
+#: every task can hold all of them.
+REPEAT_MARKS = 1 << 29
 
 
-def _latest_plays(rows: DataFrame, order: list[Column], columns: list[str]) -> DataFrame:
-    """``_latest`` per play, where only rows that may share their play with others are compared.
+def split_repeated(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows whose play comes once, rows that may share their play with others).
 
-    A play whose mark equals that of a repeated one is compared, too, which changes nothing.
+    A row whose mark equals that of a repeated play is among the second, too. The range of marks is wide, so
+    that these stay few when plays grow.
     """
-    key_hash = F.xxhash64(*PLAY_KEY)
-    mark = F.pmod(key_hash, F.lit(REPEAT_MARKS))
-    repeated = (rows.groupBy(key_hash.alias("_hash")).agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
-                .select(F.pmod("_hash", F.lit(REPEAT_MARKS)).alias("_mark")).distinct())
-    marks = F.broadcast(repeated)
-    single = rows.join(marks, mark == F.col("_mark"), "left_anti")
-    several = rows.join(marks, mark == F.col("_mark"), "left_semi")
+    group = lambda key_hash: F.shiftright(F.pmod(key_hash, F.lit(REPEAT_MARKS)), 6)
+    place = lambda key_hash: F.pmod(key_hash, F.lit(64)).cast("int")
+    key_hash, one = F.xxhash64(*PLAY_KEY), F.lit(1).cast("long")
+    repeated = rows.groupBy(key_hash.alias("_hash")).agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
+    marks = F.broadcast(repeated.groupBy(group(F.col("_hash")).alias("_group")).agg(
+        F.bit_or(F.call_function("shiftleft", one, place(F.col("_hash")))).alias("_marks")))
+    marked = (group(key_hash) == F.col("_group")) & (F.getbit("_marks", place(key_hash)) == 1)
+    return rows.join(marks, marked, "left_anti"), rows.join(marks, marked, "left_semi")
+
+
+def _latest_plays(rows: DataFrame, order: list[Column], columns: list[str]) -> DataFrame:
+    """``_latest`` per play, where only rows that may share their play with others are compared."""
+    single, several = split_repeated(rows)
     return single.select(*[F.col(f"`{c}`") for c in columns]).unionAll(_latest(several, PLAY_KEY, order, columns))
 
 

@@ -57,6 +57,18 @@ def test_only_repeated_plays_are_shuffled(spark, small_dir):
         assert compared and "SortMergeJoin" not in "".join(compared)
 
 
+def test_few_single_plays_are_compared_when_many_repeat(spark):
+    from pyspark.sql import functions as F
+
+    from huddle.operators import quality
+    play = lambda number: (F.concat(F.lit("game "), F.floor(number / 150)).alias("game_id"), (number % 150).cast("double").alias("play_id"))
+    rows = spark.range(400_000).select(*play(F.col("id"))).unionAll(spark.range(100_000).select(*play(F.col("id"))))
+    single, several = quality.split_repeated(rows)
+    compared = several.count()
+    assert 200_000 <= compared < 200_500 and single.count() == 500_000 - compared
+    assert single.join(several, quality.PLAY_KEY, "left_semi").isEmpty()
+
+
 def test_reports_on_unique_plays_read_only_their_columns(spark, small_dir):
     from huddle.plans import jobs
     for report in (jobs.team_scoring_games, jobs.team_defense_games, jobs.defensive_player_games,
