@@ -42,8 +42,9 @@ def split_repeated(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     A row whose mark equals that of a repeated play is among the second, too. The range of marks is wide, so
     that these stay few when plays grow.
     """
-    group = lambda key_hash: F.shiftright(F.pmod(key_hash, F.lit(REPEAT_MARKS)), 6)
-    place = lambda key_hash: F.pmod(key_hash, F.lit(64)).cast("int")
+    mark = lambda key_hash: F.pmod(key_hash, F.lit(REPEAT_MARKS))
+    group = lambda key_hash: F.shiftright(mark(key_hash), 6)
+    place = lambda key_hash: F.pmod(mark(key_hash), F.lit(64)).cast("int")
     key_hash, one = F.xxhash64(*PLAY_KEY), F.lit(1).cast("long")
     repeated = rows.groupBy(key_hash.alias("_hash")).agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
     marks = F.broadcast(repeated.groupBy(group(F.col("_hash")).alias("_group")).agg(
