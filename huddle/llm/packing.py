@@ -11,16 +11,18 @@ from __future__ import annotations
 
 import re
 import zlib
+from codecs import charmap_decode
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huddle.llm.common import free_kept, kept, pieces, prepare_python, stored
+from huddle.llm.common import free_kept, kept, prepare_python, stored
 
 PIECE = ("id string, start long, length long, ids_crc32 long, doc_tokens long, "
          "sequence_id long, offset long")
@@ -30,7 +32,19 @@ TOKENS = "id string, row long, tokens binary, terms array<int>, held array<long>
 #: Latin letters, and the signs that may follow them. Each of both is a token or several of its own.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
-_WIDE = re.compile(r"[^\x00-\xff]")
+
+def id_type(terms: int) -> str:
+    """The type of token ids below ``terms``: two bytes each if that is enough, else four."""
+    return "<u2" if terms <= 1 << 16 else "<u4"
+
+
+def _byte_letters() -> str:
+    """The letter that stands for each byte in the vocabulary of a tokenizer that works on bytes."""
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    letters = set(ByteLevel.alphabet())
+    others = iter(sorted(c for c in letters if ord(c) > 255))
+    return "".join(chr(b) if chr(b) in letters else next(others) for b in range(256))
 
 
 class WordTokenizer:
@@ -40,69 +54,86 @@ class WordTokenizer:
     those of its words in turn. It must also keep letters and signs apart.
     """
 
-    def __init__(self, definition: str, most_chars: int = 1 << 20):
+    def __init__(self, definition: str, most_chars: int = 1 << 22):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.plain = Tokenizer.from_str(definition), False
-        if suffix := getattr(self.tokenizer.model, "end_of_word_suffix", None):
-            self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
-            self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
-            self.normalizer, letters = self.tokenizer.normalizer, "".join(filter(_PLAIN.fullmatch, map(chr, range(256))))
-            self.plain = bool(self.normalizer) and self.normalizer.normalize_str(letters) == letters.lower()
+        self.tokenizer, self.letters = Tokenizer.from_str(definition), _byte_letters()
+        self.kind = id_type(self.tokenizer.get_vocab_size())
+        letters = "".join(filter(_PLAIN.fullmatch, map(chr, range(256))))
+        normalizer, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.plain = (bool(normalizer and cut) and normalizer.normalize_str(letters) == letters.lower()
+                      and [w for w, _ in cut.pre_tokenize_str(letters.lower())] == [self._as_bytes(letters.lower())])
         self.most_chars, self.chars, self.known, self.before = most_chars, 0, {}, {}
 
-    def __call__(self, texts: Iterable[str], batch_chars: int = 1 << 20) -> Iterator[np.ndarray]:
+    def __call__(self, texts: Iterable[str], batch_chars: int = 1 << 22) -> Iterator[np.ndarray]:
         waiting, chars = [], 0
         for text in texts:
-            if self.plain and not _WIDE.search(text):
-                text = text.lower()  # as the tokenizer does, and so fewer words are new
-            waiting.append([p.replace("\n", " ").split(" ") for p in pieces(text)])
+            waiting.append(text.replace("\n", " "))
             chars += len(text)
             if chars > batch_chars:
                 yield from self._ids(waiting)
                 waiting, chars = [], 0
         yield from self._ids(waiting)
 
-    def _ids(self, texts: list[list[list[str]]]) -> Iterator[np.ndarray]:
+    def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Only distinct words are looked up; Arrow finds them and puts their ids in place."""
+        split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        words = split.flatten().dictionary_encode()
+        ids = pa.array(self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        _, ends, data = ids.take(words.indices).buffers()
+        if texts:
+            ends = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()] // np.dtype(self.kind).itemsize
+            yield from np.split(np.frombuffer(data, self.kind, ends[-1]), ends[1:-1])
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
         if self.chars > self.most_chars:
             self.known, self.before, self.chars = {}, self.known, 0  # words in use come back from there
-        new = set().union(*chain.from_iterable(texts)).difference(self.known)
-        self.known.update((w, self.before[w]) for w in new & self.before.keys())
-        self.chars += sum(map(len, new))
-        new.difference_update(self.before)
-        parts = {w: m.groups() for w in new if (m := _PLAIN.fullmatch(w))}
-        self._learn_letters({letters for letters, _ in parts.values()}.difference(self.known))
-        self._learn(new.difference(parts).union(signs for _, signs in parts.values()).difference(self.known))
-        self.known.update((w, self.known[letters] + self.known[signs]) for w, (letters, signs) in parts.items() if signs)
-        for text in texts:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, chain.from_iterable(text))), "<u4")
-
-    def _keep(self, words: list[str], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        data = ids.astype("<u4").tobytes()
-        self.known.update(zip(words, map(data.__getitem__, map(slice, (4 * starts).tolist(), (4 * ends).tolist()))))
-
-    def _learn(self, words: set[str]) -> None:
-        if words := list(words):
+        known, before = self.known, self.before
+        found = list(map(known.get, words))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        letters, others, parts = set(), set(), []
+        for i in missing:
+            word = words[i]
+            self.chars += len(word)
+            if word in before:
+                known[word] = before[word]
+            elif self.plain and (match := _PLAIN.fullmatch(word)):
+                start, signs = match.groups()
+                start = start.lower()
+                letters.add(start)
+                if start != word:
+                    others.add(signs)
+                    parts.append((word, start, signs))
+            else:
+                others.add(word)
+        self._learn_letters(list(letters.difference(known)))
+        self._learn(list(others.difference(known)))
+        for word, start, signs in parts:
+            known[word] = known[start] + known[signs]
+        for i in missing:
+            found[i] = known[words[i]]
+        return found
+
+    def _keep(self, words: list[str], ids: list[int], ends: list[int]) -> None:
+        size = np.dtype(self.kind).itemsize
+        data, ends = np.array(ids, self.kind).tobytes(), [size * end for end in ends]
+        self.known.update(zip(words, map(data.__getitem__, map(slice, [0, *ends], ends))))
+
+    def _learn(self, words: list[str]) -> None:
+        if words:
             found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ends = np.bincount(found.word_ids, minlength=len(words)).cumsum()
-            self._keep(words, np.array(found.ids), np.concatenate([[0], ends[:-1]]), ends)
+            self._keep(words, found.ids, np.bincount(found.word_ids, minlength=len(words)).cumsum().tolist())
 
-    def _learn_letters(self, words: set[str]) -> None:
-        """Encode many words of letters as one text, which is faster than word by word.
+    def _as_bytes(self, word: str) -> str:
+        return word if word.isascii() else charmap_decode(word.encode(), "strict", self.letters)[0]
 
-        It takes a tokenizer that marks the last token of each word and only lower-cases such words.
-        """
-        if not self.plain:
-            return self._learn(words)
-        words = list(words)
-        self.tokenizer.normalizer = None
-        for at in range(0, len(words), 4096):
-            some = words[at:at + 4096]
-            text = " ".join(some).lower()
-            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
-            ends = np.flatnonzero(self.closes[ids]) + 1
-            self._keep(some, ids, np.concatenate([[0], ends[:-1]]), ends)
-        self.tokenizer.normalizer = self.normalizer
+    def _learn_letters(self, words: list[str]) -> None:
+        """Encode words of small letters. They are ready for the model, which is faster than encoding a text."""
+        ids, ends, encode = [], [], self.tokenizer.model.tokenize
+        for word in words:
+            ids += [token.id for token in encode(self._as_bytes(word))]
+            ends.append(len(ids))
+        self._keep(words, ids, ends)
 
 
 def term_rarity(held: np.ndarray, docs: int) -> np.ndarray:
@@ -202,24 +233,26 @@ def pack_shard(docs: list[np.ndarray], window: int, rarity: np.ndarray | None =
         yield part
 
 
-def tokenize(docs: DataFrame, tokenizer: str, end_id: int, text_col: str, id_col: str) -> DataFrame:
-    """The tokens of each document, and rows without tokens that say how many documents hold a term."""
+def tokenize(docs: DataFrame, tokenizer: str, terms: int, end_id: int, text_col: str, id_col: str) -> DataFrame:
+    """The tokens of each document, and rows without tokens that say how many documents hold a term.
+
+    terms: how many there can be; it decides the type of the stored ids.
+    """
     prepare_python(docs.sparkSession)
-    sent = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    sent, kind = docs.sparkSession.sparkContext.broadcast(tokenizer), id_type(terms)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = kept(WordTokenizer, sent.value), np.array([end_id], "<u4")
-        row, held = TaskContext.get().partitionId() << 40, np.zeros(0, np.int64)
+        encode, end = kept(WordTokenizer, sent.value), np.array([end_id], kind)
+        row, held = TaskContext.get().partitionId() << 40, np.zeros(terms, np.int64)
         for batch in batches:
-            found = [np.concatenate([ids, end]) for ids in encode(batch["text"].fillna(""))]
-            new = np.bincount(np.concatenate([end[:0], *map(np.unique, found)]), minlength=len(held))
-            new[:len(held)] += held
-            held = new
+            found = [np.concatenate([ids, end], dtype=kind) for ids in encode(batch["text"].fillna(""))]
+            for ids in found:
+                held[ids] += 1  # once for a term that the document repeats
             yield pd.DataFrame({"id": batch["id"], "row": np.arange(row, row + len(found)),
                                 "tokens": [ids.tobytes() for ids in found], "terms": None, "held": None})
             row += len(found)
-        terms = np.flatnonzero(held)
-        yield pd.DataFrame({"id": [None], "row": [row], "tokens": [None], "terms": [terms], "held": [held[terms]]})
+        some = np.flatnonzero(held)
+        yield pd.DataFrame({"id": [None], "row": [row], "tokens": [None], "terms": [some], "held": [held[some]]})
 
     return docs.select(F.col(id_col).cast("string").alias("id"),
                        F.col(text_col).alias("text")).mapInPandas(read, TOKENS)
@@ -234,13 +267,13 @@ def order_by_terms(tokens: DataFrame, held: np.ndarray, rarity: np.ndarray, seed
     """
     place = -np.log(1 - np.random.default_rng(seed).random(len(rarity))) / rarity
     place[held < 2] = np.inf
-    sent = tokens.sparkSession.sparkContext.broadcast(place)
+    sent, kind = tokens.sparkSession.sparkContext.broadcast(place), id_type(len(held))
 
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for ids in batch:
-                places = sent.value[np.frombuffer(ids, "<u4")]
+                places = sent.value[np.frombuffer(ids, kind)]
                 first = places.min()
                 out.append((first, places.min(where=places > first, initial=np.inf)))
             yield pd.DataFrame(out, columns=["first", "second"])
@@ -260,11 +293,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int
     or null id are packed like any other. A shard holds about ``shard_tokens`` tokens, or one longer
     document. Documents can meet in a sequence if they are in the same shard (see order_by_terms).
     """
-    read = stored(tokenize(docs, tokenizer, end_id, text_col, id_col), "tokens")
+    from tokenizers import Tokenizer
+
+    terms = max(Tokenizer.from_str(tokenizer).get_vocab_size(), end_id + 1)
+    kind = id_type(terms)
+    read = stored(tokenize(docs, tokenizer, terms, end_id, text_col, id_col), "tokens")
     tokens = read.where("tokens is not null")
     counts = (read.where("tokens is null").select(F.explode(F.arrays_zip("terms", "held")).alias("x"))
               .groupBy("x.terms").agg(F.sum("x.held").alias("held")).collect())
-    held = np.zeros(max((r["terms"] for r in counts), default=-1) + 1, np.int64)
+    held = np.zeros(terms, np.int64)
     for r in counts:
         held[r["terms"]] = r["held"]
     rarity = term_rarity(held, tokens.count())
@@ -281,7 +318,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int
             for pieces_ in pack_shard(held, window, sent.value):
                 offset = 0
                 for i, start, length in pieces_:
-                    check = zlib.crc32(held[i][start:start + length].tobytes())
+                    check = zlib.crc32(held[i][start:start + length].astype("<u4").tobytes())
                     out.append((ids[i], start, length, check, len(held[i]), sequence, offset))
                     offset += length
                 sequence += 1
@@ -290,7 +327,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int
         for batch in batches:
             for doc, found in zip(batch["id"], batch["tokens"]):
                 ids.append(doc)
-                held.append(np.frombuffer(found, "<u4"))
+                held.append(np.frombuffer(found, kind))
                 size += len(held[-1])
                 if size >= shard_tokens:
                     yield packed()

@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from huddle.llm.common import tokenizer_text
+from huddle.llm import packing
+from huddle.llm.common import stored, tokenizer_text
 from huddle.llm.packing import Bm25Index, WordTokenizer, pack_documents, pack_shard
 
 DEFINITION = tokenizer_text("word_bpe_49k.json")
@@ -70,6 +71,16 @@ def test_odd_rows(odd_docs, no_docs):
     assert pack_documents(no_docs, DEFINITION).count() == 0
 
 
+def test_tokens_are_stored_in_as_few_bytes_as_their_ids_need(odd_docs, monkeypatch):
+    tables = []
+    monkeypatch.setattr(packing, "stored", lambda df, label: tables.append(stored(df, label)) or tables[-1])
+    for end_id, size in ((1, 2), (70_000, 4)):
+        rows = pack_documents(odd_docs, DEFINITION, end_id=end_id).collect()
+        assert tables.pop().selectExpr("sum(length(tokens))").first()[0] == size * sum(r["length"] for r in rows)
+        empty = np.array([end_id], "<u4").tobytes()
+        assert {r["ids_crc32"] for r in rows if r["doc_id"] in (2, 3)} == {zlib.crc32(empty)}
+
+
 def test_window_is_filled_with_the_documents_most_alike():
     rng = np.random.default_rng(0)
     topics = [rng.integers(100 * t + 10, 100 * t + 100, (8, 64)).astype("<u4") for t in range(5)]
