@@ -1,6 +1,6 @@
 """From crawled documents to packed training sequences, stage by stage.
 
-Each stage takes (spark, docs, sf_dir) and reads what the one before it kept.
+Each stage takes (spark, docs, sf_dir) and reads what the one before it kept, which is a stored table.
 """
 
 from __future__ import annotations
@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.llm.common import ROW, read_table, stored, tokenizer_text
+from huddle.llm.common import number_by_file, read_table, stored, tokenizer_text
 from huddle.llm.exact_duplicates import drop_exact_duplicates
 from huddle.llm.language_id import UNKNOWN, fit_language_model, identify_language
 from huddle.llm.mixing import take_mix
@@ -30,17 +30,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each distinct text."""
-    return drop_exact_duplicates(docs)
+    return drop_exact_duplicates(number_by_file(docs))
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near copies."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(number_by_file(docs))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    return take_mix(docs)
+    return take_mix(number_by_file(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,12 +58,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table of documents; each result is stored before the next one reads it.
-
-    Rows are numbered as they are stored, so that no stage has to write the texts again to tell them apart.
-    """
+    """Apply all stages to the table of documents; each result is stored before the next one reads it."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        kept = stage(spark, docs, sf_dir).withColumn(ROW, F.monotonically_increasing_id())
-        docs = stored(kept, name.replace(" ", "-"))
-    return docs.drop(ROW)
+        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    return docs

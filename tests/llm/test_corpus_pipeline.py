@@ -3,7 +3,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from huddle.llm.common import stored
+from huddle.llm import common
+from huddle.llm.common import ROW, number_by_file, stored
 
 
 def test_stages_pass_on_documents(spark, small_dir):
@@ -32,3 +33,13 @@ def test_unlabelled_documents_stay_if_they_have_letters(spark, odd_docs):
     stay = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
     assert stay.columns == odd_docs.columns
     assert sorted(r["doc_id"] or 0 for r in stay.collect()) == [0, 1, 1, 6, 7, 8, 9]
+
+
+def test_stages_number_rows_without_another_copy_of_the_texts(spark, odd_docs, monkeypatch):
+    docs, labels = stored(odd_docs, "docs"), []
+    assert len(docs.inputFiles()) > 1
+    assert number_by_file(docs).select(ROW).distinct().count() == docs.count()
+    monkeypatch.setattr(common, "stored", lambda df, label: labels.append(label) or stored(df, label))
+    for _, stage in corpus_pipeline.STAGES[1:4]:
+        stage(spark, docs, "")
+    assert labels and "rows" not in labels
